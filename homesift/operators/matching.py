@@ -229,7 +229,7 @@ def requests_without_match(requests: DataFrame, candidates: DataFrame, ids: list
     req, sets = criteria_sets(requests, with_budget=True)
     matched_sets = match_sets(sets, candidates, price_floor).select("set_key").distinct()
     matched = req.join(matched_sets, "set_key", "left_semi").select(*ids)
-    return requests.join(matched, list(ids), "left_anti")
+    return requests.join(matched, list(ids), "left_anti").select(*ids, *CRITERIA)
 
 
 def distinct_address_matches(requests: DataFrame, candidates: DataFrame,
