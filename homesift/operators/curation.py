@@ -54,18 +54,19 @@ def recency(day: Column, snapshot_id: Column) -> Column:
     return F.struct(day.alias("day"), snapshot_id.alias("snapshot_id"))
 
 
-def latest_per_pid(df: DataFrame, columns: list[str]) -> DataFrame:
+def latest_per_pid(df: DataFrame, columns: list[str], group_with: list[str] = ()) -> DataFrame:
     """For each non-null ``pid`` the row with the greatest ``recency``, as ``pid`` + columns.
 
     ``df`` must carry ``pid``, ``day``, ``snapshot_id`` and ``columns``. Repeated rows share a
-    snapshot_id and are identical, so they cannot change the pick.
+    snapshot_id and are identical, so they cannot change the pick. ``group_with`` names
+    columns that are functions of pid (such as its hash bucket) to group by as well.
     """
-    carried = [c for c in columns if c != "pid"]
+    carried = [c for c in columns if c != "pid" and c not in group_with]
     return (
         df.where(F.col("pid").isNotNull())
-        .groupBy("pid")
+        .groupBy(*group_with, "pid")
         .agg(F.max_by(F.struct(*carried), recency(F.col("day"), F.col("snapshot_id"))).alias("kept"))
-        .select("pid", *[F.col("kept")[c].alias(c) for c in carried])
+        .select(*group_with, "pid", *[F.col("kept")[c].alias(c) for c in carried])
     )
 
 

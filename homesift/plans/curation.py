@@ -139,3 +139,36 @@ def curate_listings_as_of(spark: SparkSession, source_dir: str, day: str | dt.da
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     return C.curate(listings(spark, source_dir).where(ingested_before(day)))
+
+
+def ingest_day():
+    """UTC calendar day of ``ingested_at``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets: int = 32,
+                         days_per_merge: int = 1) -> DataFrame:
+    """Merge ``raw`` into the store at ``root`` one UTC ingestion day at a time, in order.
+
+    Each day is a batch recorded in the store's ledger, so a rerun after a failure resumes
+    where it stopped and a day merged twice changes nothing. A catch-up run over a long
+    history may merge up to ``days_per_merge`` consecutive pending days in one pass, which
+    leaves the same table as merging them one by one. Returns the curated table.
+    """
+    from homesift.operators.curated_store import CuratedStore
+
+    store = CuratedStore(spark, root, buckets)
+    dated = raw.withColumn("_batch", F.concat(F.lit("day="), ingest_day().cast("string")))
+    days = [r[0] for r in dated.select("_batch").distinct().orderBy("_batch").collect()]
+    for start in range(0, len(days), days_per_merge):
+        store.merge_many(dated, "_batch", days[start:start + days_per_merge])
+    return store.curated()
+
+
+def curate_listings_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curated listings built by upserting daily batches instead of one pass over all history.
+
+    Replaying the whole history here merges pending days a month at a time.
+    """
+    root = T.fresh_dir(spark, "curated-store")
+    return curate_incrementally(spark, listings(spark, source_dir), root, days_per_merge=31)

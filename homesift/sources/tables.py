@@ -79,17 +79,36 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(source_dir, name)), SCHEMAS[name])
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created itself in the same run."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one of the known tables as a file stream with its declared schema.
 
-    ``source_dir/<name>.parquet`` may be a single file or a folder of part files; new files
-    that land in a folder are picked up by later micro-batches.
+    ``source_dir/<name>.parquet`` may be a folder of part files, where files that land later
+    are picked up by later micro-batches, or a single file, which is then one micro-batch.
     """
     path = table_path(source_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
 def workspace_dir(spark: SparkSession) -> str:
