@@ -224,3 +224,15 @@ def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def answer_messages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     read = read_replies(spark, source_dir).join(free_standing(spark, source_dir), "request_id", "left_semi")
     return answers(R.preferences(read, "strict"), curated_rows(spark, source_dir), strict=True)
+
+
+# ---- reading criteria without a model ------------------------------------------------------
+
+def detect_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    from homesift.operators import offline as O
+    return O.detect_cities(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir)))
+
+
+def extract_preferences_offline(spark: SparkSession, source_dir: str) -> DataFrame:
+    from homesift.operators import offline as O
+    return O.extract_offline(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir)))
