@@ -236,3 +236,29 @@ def detect_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_preferences_offline(spark: SparkSession, source_dir: str) -> DataFrame:
     from homesift.operators import offline as O
     return O.extract_offline(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir)))
+
+
+# ---- asking a chat model -------------------------------------------------------------------
+
+def prompts_with_recorded_replies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.build_prompts(messages(spark, source_dir)).join(
+        assembled(spark, source_dir).select("request_id", F.col("reply_text").alias("recorded_reply")),
+        "request_id")
+
+
+def complete_prompts(spark: SparkSession, source_dir: str, client_factory=None) -> DataFrame:
+    """Ask the model for every message's prompt; the replies are written and read back.
+
+    Without a client factory, the recorded replies are replayed (offline mode).
+    """
+    from homesift.operators.inference import RecordedReplies, complete_prompts as ask
+    factory = client_factory or RecordedReplies
+    replies = ask(prompts_with_recorded_replies(spark, source_dir), factory)
+    return _workspace_table(replies, "model_replies")
+
+
+def extract_preferences(spark: SparkSession, source_dir: str, client_factory=None) -> DataFrame:
+    """Free text to typed criteria: prompt, ask, assemble, strip, cut and parse the reply."""
+    from homesift.operators.inference import replies_as_text
+    texts = replies_as_text(complete_prompts(spark, source_dir, client_factory))
+    return R.preferences(R.read_replies(texts), "lenient")
