@@ -42,10 +42,14 @@ def shortlist_text(shortlists: DataFrame, ids=("request_id",)) -> DataFrame:
     )
 
 
-def shortlist_text_for_all(keys: DataFrame, shortlists: DataFrame, ids=("request_id",)) -> DataFrame:
-    """``shortlist_text`` for every key of ``keys``: no lines and '' when it has no shortlist."""
-    return keys.select(*ids).join(shortlist_text(shortlists, ids), list(ids), "left").select(
-        *ids,
+def shortlist_text_for_all(keys: DataFrame, shortlists: DataFrame, ids=("request_id",),
+                           keep=()) -> DataFrame:
+    """``shortlist_text`` for every key of ``keys``: no lines and '' when it has no shortlist.
+
+    ``keep`` names further columns of ``keys`` to carry along.
+    """
+    return keys.select(*ids, *keep).join(shortlist_text(shortlists, ids), list(ids), "left").select(
+        *ids, *keep,
         F.coalesce("lines", F.lit(0)).cast("int").alias("lines"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
@@ -62,10 +66,11 @@ def shortlist_details(shortlists: DataFrame, ids=("request_id",)) -> DataFrame:
     )
 
 
-def compose_responses(texts: DataFrame, ids=("request_id",), invite: bool = True) -> DataFrame:
+def compose_responses(texts: DataFrame, ids=("request_id",), invite: bool = True,
+                      keep=()) -> DataFrame:
     """The answer to each search from its shortlist text (see ``shortlist_text_for_all``)."""
     return texts.select(
-        *ids,
+        *ids, *keep,
         (F.col("lines") > 0).alias("found"),
         search_response(F.col("lines"), F.col("text"), invite=invite).alias("response"),
     )

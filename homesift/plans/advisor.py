@@ -50,7 +50,8 @@ def distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def request_shortlists(spark: SparkSession, source_dir: str, k: int = SHORTLIST_SIZE) -> DataFrame:
-    return M.curated_shortlists(requests(spark, source_dir), curated_rows(spark, source_dir), k=k)
+    curated = T.materialize(curated_rows(spark, source_dir))
+    return M.curated_shortlists(requests(spark, source_dir), curated, k=k)
 
 
 def top_k_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def compose_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-generation answers: the listing text without the address invitation."""
     texts = P.shortlist_text_for_all(requests(spark, source_dir), request_shortlists(spark, source_dir))
-    return P.compose_responses(texts, invite=False).join(texts, "request_id").select(
+    return P.compose_responses(texts, invite=False, keep=["lines"]).select(
         "request_id", F.col("lines").alias("matches"), "response")
 
 
@@ -186,12 +187,14 @@ def message_shortlists_of(prefs: DataFrame, curated: DataFrame, strict: bool = F
 
 
 def message_shortlists(spark: SparkSession, source_dir: str) -> DataFrame:
-    return message_shortlists_of(parse_preferences(spark, source_dir), curated_rows(spark, source_dir))
+    return message_shortlists_of(T.materialize(parse_preferences(spark, source_dir)),
+                                 T.materialize(curated_rows(spark, source_dir)))
 
 
 def match_present_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict-mode pairs: a key present with a NULL value is applied and matches nothing."""
-    prefs = R.criteria_for_matching(parse_preferences_strict(spark, source_dir), apply_present_nulls=True)
+    prefs = R.criteria_for_matching(T.materialize(parse_preferences_strict(spark, source_dir)),
+                                    apply_present_nulls=True)
     cand = M.curated_candidates(curated_rows(spark, source_dir))
     return M.match_pairs(prefs, cand).select("request_id", "pid", "address", "price")
 
@@ -199,13 +202,9 @@ def match_present_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def answers(prefs: DataFrame, curated: DataFrame, strict: bool) -> DataFrame:
     """(request_id, parse_status, shortlist_size, response) for every row of ``prefs``."""
     lists = message_shortlists_of(prefs, curated, strict=strict)
-    texts = P.shortlist_text_for_all(prefs, lists)
-    return (
-        P.compose_responses(texts, invite=not strict)
-        .join(texts.select("request_id", "lines"), "request_id")
-        .join(prefs.select("request_id", "parse_status"), "request_id")
-        .select("request_id", "parse_status", F.col("lines").alias("shortlist_size"), "response")
-    )
+    texts = P.shortlist_text_for_all(prefs, lists, keep=["parse_status"])
+    return P.compose_responses(texts, invite=not strict, keep=["parse_status", "lines"]).select(
+        "request_id", "parse_status", F.col("lines").alias("shortlist_size"), "response")
 
 
 def free_standing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,16 +213,19 @@ def free_standing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answers to free-standing messages; the responses and the rejected replies are written."""
-    curated = curated_rows(spark, source_dir)
-    read = read_replies(spark, source_dir).join(free_standing(spark, source_dir), "request_id", "left_semi")
+    curated = T.materialize(curated_rows(spark, source_dir))
+    read = T.materialize(read_replies(spark, source_dir).join(
+        free_standing(spark, source_dir), "request_id", "left_semi"))
     _workspace_table(R.rejected_replies(read), "rejected_replies")
     return _workspace_table(answers(R.preferences(read, "lenient"), curated, strict=False),
                             "message_responses")
 
 
 def answer_messages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
-    read = read_replies(spark, source_dir).join(free_standing(spark, source_dir), "request_id", "left_semi")
-    return answers(R.preferences(read, "strict"), curated_rows(spark, source_dir), strict=True)
+    read = T.materialize(read_replies(spark, source_dir).join(
+        free_standing(spark, source_dir), "request_id", "left_semi"))
+    return answers(R.preferences(read, "strict"), T.materialize(curated_rows(spark, source_dir)),
+                   strict=True)
 
 
 # ---- reading criteria without a model ------------------------------------------------------

@@ -18,6 +18,7 @@ from homesift.operators import sessions as X
 from homesift.plans.advisor import answers, assembled, read_replies
 from homesift.plans.curation import curated_rows
 from homesift.sources import tables as T
+from homesift.sources.tables import materialize
 
 TURN_KEY = list(X.TURN_KEY)
 
@@ -26,12 +27,6 @@ def turns(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.distinct_turns(T.read_table(spark, source_dir, "session_turns"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    T.workspace_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def turn_preferences(turn_rows: DataFrame, prefs: DataFrame) -> DataFrame:
     """Criteria of each turn's message; a turn without a readable message has no reply."""
     return turn_rows.select(*TURN_KEY, "request_id").join(prefs, "request_id", "left").withColumn(
@@ -50,7 +45,9 @@ class Replay:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.turns = turns(spark, source_dir)
         prefs = R.preferences(read_replies(spark, source_dir), "lenient")
-        self.lists = materialize(turn_lists_of(self.turns, prefs, curated_rows(spark, source_dir)))
+        crit = materialize(R.criteria_for_matching(turn_preferences(self.turns, prefs)))
+        curated = materialize(curated_rows(spark, source_dir))
+        self.lists = materialize(M.curated_shortlists(crit, curated, ids=TURN_KEY))
         self.routed = materialize(X.route(self.turns, self.lists))
 
     def responses(self) -> DataFrame:
@@ -102,8 +99,9 @@ def answer_sessions_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     kept = turns_until_quit(spark, source_dir).select(*TURN_KEY).join(
         turns(spark, source_dir), TURN_KEY)
     prefs = R.preferences(read_replies(spark, source_dir), "strict")
-    crit = turn_preferences(kept, prefs).withColumn(
-        "request_id", F.concat_ws(":", "session_id", "turn_no"))
-    out = answers(crit.drop("session_id", "turn_no"), curated_rows(spark, source_dir), strict=True)
+    crit = materialize(turn_preferences(kept, prefs).withColumn(
+        "request_id", F.concat_ws(":", "session_id", "turn_no")))
+    out = answers(crit.drop("session_id", "turn_no"), materialize(curated_rows(spark, source_dir)),
+                  strict=True)
     return crit.select(*TURN_KEY, "request_id").join(out, "request_id").select(
         *TURN_KEY, "parse_status", "shortlist_size", "response")

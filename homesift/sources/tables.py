@@ -131,6 +131,17 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return f"{workspace_dir(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a job reads an expensive intermediate (curated listings, parsed replies)
+    more than once: it is computed a single time and its lineage is cut, so a lost executor
+    re-reads the copy instead of recomputing the whole chain.
+    """
+    workspace_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_database(spark: SparkSession, catalog: str, schema: str) -> None:
     location = f"{workspace_dir(spark)}/catalog/{catalog}/{schema}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog}`.`{schema}` LOCATION '{location}'")
