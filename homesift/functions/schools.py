@@ -44,6 +44,11 @@ def parse_schools(text: Column, *fields: str) -> Column:
     return F.when(text.rlike(_ARRAY_START), F.from_json(text, schema))
 
 
+def has_elements(text: Column) -> Column:
+    """True when the text is a JSON array with at least one element ('[{}]', '[null]' too)."""
+    return F.coalesce(F.json_array_length(text) > 0, F.lit(False))
+
+
 def schools_status(text: Column, schools: Column) -> Column:
     """'schools' when there is at least one element, else 'no_schools' or 'bad_schools'."""
     return (

@@ -37,7 +37,7 @@ def _with_figures(latest: DataFrame) -> DataFrame:
     schools = S.parse_schools(F.col("great_schools_rating"), "rating", "distance")
     return (
         latest.withColumn("_schools", schools)
-        .withColumn("curated", F.coalesce(F.size("_schools") > 0, F.lit(False)))
+        .withColumn("curated", S.has_elements(F.col("great_schools_rating")))
         .withColumn("max_rating", S.max_rating(F.col("_schools")))
         .withColumn("min_distance", S.min_distance(F.col("_schools")))
         .withColumn("min_distance_num", S.min_distance_num(F.col("_schools")))

@@ -94,9 +94,11 @@ def curate_latest(latest: DataFrame) -> DataFrame:
     ``min_distance_num`` compares distances read as numbers.
     """
     schools = S.parse_schools(F.col("great_schools_rating"), "rating", "distance")
+    # The element count comes from a light scan of the text; filtering on the parsed array
+    # instead would make Catalyst parse each text twice (in the filter and the projection).
     return (
-        latest.withColumn("_schools", schools)
-        .where(F.size("_schools") > 0)
+        latest.where(S.has_elements(F.col("great_schools_rating")))
+        .withColumn("_schools", schools)
         .select(
             *[F.col("day").alias("date") if c == "date" else F.col(c) for c in LISTING_COLUMNS],
             S.max_rating(F.col("_schools")).alias("max_rating"),
