@@ -12,8 +12,9 @@ least the price floor. Unset criteria must not turn the match into a nested-loop
 
 Shortlists rank by price first, so a budget only cuts a prefix off a ranking: shortlists are
 computed per criteria set *without* the budget, and each request then keeps the prefix
-within its budget. A listing's long text columns never travel through the match; they are
-joined back to the at most ``k`` rows per set at the end.
+within its budget. Per set only a short prefix of the ranking is kept, limited map-side
+(see ``top_distinct_addresses``), so matched pairs are never shuffled. A listing's long text
+columns never travel through the match; they are joined back to the kept rows at the end.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import PRICE_FLOOR, SHORTLIST_SIZE
+from homesift.sources.tables import materialize
 
 EQUALITY_KEYS = ("state", "city", "beds", "baths")
 CRITERIA = ("budget", "state", "city", "beds", "baths", "sqft")
@@ -100,26 +102,69 @@ def match_pairs(requests: DataFrame, candidates: DataFrame, ids: list[str] | tup
     return req.select(*ids, "set_key").join(pairs, "set_key").drop("set_key")
 
 
-def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[Column],
-                      carry: list[str], ids: list[str] | tuple[str, ...] = ("request_id",), k: int = SHORTLIST_SIZE,
-                      price_floor: int = PRICE_FLOOR) -> DataFrame:
+def top_distinct_addresses(pairs: DataFrame, order: list[Column], carry: list[str], k: int,
+                           first_limit: int | None = None) -> DataFrame:
+    """Per ``set_key`` the first ``k`` rows with distinct addresses by the sort ``order``.
+
+    The first k distinct addresses of a ranking all lie in its shortest prefix that holds k
+    distinct addresses. So each round keeps only the first ``limit`` rows per set — a
+    ``row_number() <= limit`` window, which Spark limits map-side before the shuffle, so
+    the pairs themselves never cross the network — and a set is settled when that prefix
+    holds k distinct addresses or is its whole ranking. Unsettled sets (many repeats of
+    one address near the top) go round again with a four times longer prefix.
+    """
+    limit = first_limit or 2 * k
+    rank = list(order)
+    settled_parts = []
+    pending = None
+    while True:
+        cand = pairs if pending is None else pairs.join(pending, "set_key", "left_semi")
+        top = materialize(
+            cand.withColumn("_r", F.row_number().over(Window.partitionBy("set_key").orderBy(*rank)))
+            .where(F.col("_r") <= limit)
+        )
+        stats = top.groupBy("set_key").agg(
+            F.count(F.lit(1)).alias("_n"),
+            (F.count_distinct("address") + F.max(F.col("address").isNull().cast("int"))).alias("_d"),
+        )
+        open_sets = stats.where((F.col("_n") >= limit) & (F.col("_d") < k)).select("set_key")
+        settled_parts.append(top.join(open_sets, "set_key", "left_anti"))
+        if open_sets.isEmpty():
+            break
+        pending = materialize(open_sets)
+        limit *= 4
+    top = reduce(DataFrame.unionByName, settled_parts)
+    firsts = top.withColumn(
+        "_a", F.row_number().over(Window.partitionBy("set_key", "address").orderBy(*rank))
+    ).where(F.col("_a") == 1)
+    return (
+        firsts.withColumn("position", F.row_number().over(Window.partitionBy("set_key").orderBy(*rank)))
+        .where(F.col("position") <= k)
+        .select("set_key", F.col("position").cast("int").alias("position"), *carry)
+    )
+
+
+def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[str],
+                      carry: list[str], ids: list[str] | tuple[str, ...] = ("request_id",),
+                      k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
     """Per request, up to ``k`` matching candidates with distinct addresses, ranked by ``order``.
 
-    ``order`` must start with price ascending and end with a unique candidate key. Within an
-    address the first candidate by ``order`` is kept (NULL addresses are one address). Output:
-    ``ids``, ``position`` (1-based, no gaps) and the ``carry`` columns.
+    ``order`` names candidate columns, must start with price (ascending) and end with a
+    unique candidate key; a column written ``-name`` sorts descending, ``name?`` puts NULLs
+    first. Within an address the first candidate by ``order`` is kept (NULL addresses are
+    one address). Output: ``ids``, ``position`` (1-based, no gaps) and the ``carry`` columns.
     """
     req, sets = criteria_sets(requests, with_budget=False)
     pairs = match_sets(sets, candidates, price_floor)
-    rank_key = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], *carry)
-    best = pairs.groupBy("set_key", "address").agg(F.min(rank_key).alias("_best"))
-    top = (
-        best.withColumn("position", F.row_number().over(
-            Window.partitionBy("set_key").orderBy(F.col("_best"))))
-        .where(F.col("position") <= k)
-        .select("set_key", F.col("position").cast("int").alias("position"),
-                *[F.col("_best")[c].alias(c) for c in carry])
-    )
+    names = []
+    for i, spec in enumerate(order):
+        col = F.col(spec.lstrip("-").rstrip("?"))
+        pairs = pairs.withColumn(f"_o{i}", col)
+        key = F.col(f"_o{i}")
+        key = key.desc_nulls_last() if spec.startswith("-") else (
+            key.asc_nulls_first() if spec.endswith("?") else key.asc_nulls_last())
+        names.append(key)
+    top = top_distinct_addresses(pairs, names, carry, k)
     budget = F.col("budget")
     return (
         req.select(*ids, "set_key", "budget")
@@ -137,7 +182,7 @@ def curated_shortlists(requests: DataFrame, curated: DataFrame, ids: list[str] |
                        k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
     """Shortlists over curated listings, ranked by price then pid, with display columns."""
     top = ranked_shortlists(
-        requests, curated_candidates(curated), [F.col("price"), F.col("pid")],
+        requests, curated_candidates(curated), ["price", "pid"],
         ["pid", "price"], ids=ids, k=k, price_floor=price_floor,
     )
     details = curated.select("pid", "address", "city", "state", "beds", "baths", "sqft", "description")
@@ -155,7 +200,7 @@ def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame, ids: list[str
                         k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
     """Shortlists over raw snapshots (one row per snapshot_id), ranked by price, pid with
     NULL first, then newer snapshot_id first."""
-    order = [F.col("price"), F.col("pid"), -F.col("snapshot_id")]
+    order = ["price", "pid?", "-snapshot_id"]
     top = ranked_shortlists(
         requests, snapshot_candidates(snapshots), order, ["snapshot_id", "price"],
         ids=ids, k=k, price_floor=price_floor,
