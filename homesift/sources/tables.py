@@ -143,7 +143,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, catalog: str, schema: str) -> None:
-    location = f"{workspace_dir(spark)}/catalog/{catalog}/{schema}.db"
+    """Create the database if the catalog lacks it, with its folder in the shared workspace.
+
+    The folder is named after the Spark application that creates the database: a session
+    catalog that does not outlive its application (the in-memory one) then never meets
+    folders of managed tables left by an earlier application, which Spark refuses to reuse.
+    A persistent catalog keeps the folder it recorded first.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{workspace_dir(spark)}/catalog/{app}/{catalog}/{schema}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog}`.`{schema}` LOCATION '{location}'")
 
 
