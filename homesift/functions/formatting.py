@@ -31,10 +31,20 @@ def show_integer(value: Column) -> Column:
 def show_float(value: Column) -> Column:
     """Shortest decimal that reads back to the value, '.0' for whole numbers (2.0, 0.75).
 
-    Spark writes doubles below 1e-3 or from 1e7 up in E notation; bathroom counts lie well
-    inside that range, where the plain text equals the shortest round-trip form.
+    Spark's double-to-text is that shortest form between 1e-3 and 1e7 and switches to E
+    notation outside; there the same digits are written out in plain decimal instead.
     """
-    return F.coalesce(value.cast("string"), _none())
+    size = F.abs(value)
+    plain = value.cast("string").try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
+    text = (
+        F.when(F.isnan(value), F.lit("nan"))
+        .when(value == float("inf"), F.lit("inf"))
+        .when(value == float("-inf"), F.lit("-inf"))
+        .when((size >= 1e-3) & (size < 1e7) | (value == 0), value.cast("string"))
+        .otherwise(F.coalesce(plain, value.cast("string")))
+    )
+    return F.coalesce(text, _none())
 
 
 def listing_line(address: Column, city: Column, state: Column, price: Column, beds: Column,

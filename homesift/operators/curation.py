@@ -9,7 +9,7 @@ no explode, no second aggregation and no join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift.functions import schools as S
@@ -199,3 +199,26 @@ def latest_day_ties(listings_daily: DataFrame) -> DataFrame:
 def town_vocabulary(curated: DataFrame) -> DataFrame:
     """Distinct (state, city) pairs of the curated listings with their listing counts."""
     return curated.groupBy("state", "city").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def price_changes(listings_daily: DataFrame) -> DataFrame:
+    """Each priced day on which a property's price differs from its previous priced day's.
+
+    A day's price is that of its greatest snapshot_id (the snapshot curation would keep that
+    day). One aggregate per (pid, day) combined map-side, then a ``lag`` over each
+    property's days: the window holds at most one row per calendar day of a property.
+    """
+    daily = (
+        priced(listings_daily)
+        .where(F.col("pid").isNotNull() & F.col("day").isNotNull())
+        .groupBy("pid", "day")
+        .agg(F.max_by("price", "snapshot_id").alias("price"))
+    )
+    w = Window.partitionBy("pid").orderBy("day")
+    return (
+        daily.withColumn("previous_day", F.lag("day").over(w))
+        .withColumn("previous_price", F.lag("price").over(w))
+        .where(F.col("previous_day").isNotNull() & (F.col("price") != F.col("previous_price")))
+        .select("pid", "day", "previous_day", "previous_price", "price",
+                (F.col("price") - F.col("previous_price")).alias("change"))
+    )

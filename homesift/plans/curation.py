@@ -172,3 +172,8 @@ def curate_listings_incremental(spark: SparkSession, source_dir: str) -> DataFra
     """
     root = T.fresh_dir(spark, "curated-store")
     return curate_incrementally(spark, listings(spark, source_dir), root, days_per_merge=31)
+
+
+def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price moves between consecutive priced days of every property (price-drop alerts)."""
+    return C.price_changes(listings(spark, source_dir))

@@ -105,6 +105,17 @@ SELECT d.pid, d.day, count(DISTINCT snapshot_id) AS snapshots, count(DISTINCT pr
 FROM dated d JOIN top t ON t.pid = d.pid AND t.day = d.day
 GROUP BY d.pid, d.day HAVING count(DISTINCT snapshot_id) >= 2"""
 
+PRICE_CHANGES = f"""WITH {_SNAPSHOTS},
+daily AS (
+  SELECT pid, day, arg_max(price, snapshot_id) AS price
+  FROM priced WHERE pid IS NOT NULL AND day IS NOT NULL GROUP BY pid, day),
+moves AS (
+  SELECT pid, day, lag(day) OVER (PARTITION BY pid ORDER BY day) AS previous_day,
+         lag(price) OVER (PARTITION BY pid ORDER BY day) AS previous_price, price
+  FROM daily)
+SELECT pid, day, previous_day, previous_price, price, price - previous_price AS change
+FROM moves WHERE previous_day IS NOT NULL AND price <> previous_price"""
+
 TOWN_VOCABULARY = f"""WITH {_SNAPSHOTS}
 SELECT state, city, count(*) AS listings FROM curated GROUP BY state, city"""
 
