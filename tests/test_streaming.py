@@ -94,3 +94,20 @@ def test_answer_messages_stream(spark, folder):
     got = spark_rows(A.answers_from_stream(spark, paths))
     want = spark_rows(advisor.answer_messages(spark, src))
     assert got == want, diff(got, want)
+
+
+def test_incremental_store_skips_merged_batches_and_equals_curation(spark):
+    from homesift.operators.curated_store import CuratedStore
+    src = data_dir("odd")
+    raw = curation.listings(spark, src)
+    root = tempfile.mkdtemp(prefix="store-")
+    half = curation.curate_incrementally(spark, raw.where("ingested_at < '2025-09-01'"), root,
+                                         days_per_merge=45)
+    assert spark_rows(half) == spark_rows(curation.curate_listings_as_of(spark, src, "2025-08-31"))
+    # A restart over the whole input resumes after the days already recorded.
+    full = curation.curate_incrementally(spark, raw, root, days_per_merge=60)
+    assert spark_rows(full) == spark_rows(curation.curated_rows(spark, src))
+    store = CuratedStore(spark, root)
+    before = spark_rows(store.curated())
+    assert store.merge(raw.limit(50), "day=2025-03-01") is False
+    assert spark_rows(store.curated()) == before
