@@ -88,7 +88,8 @@ def _number(text: Column, pattern: str) -> Column:
 def _budget(text: Column) -> Column:
     amount = _number(text, BUDGET_PATTERN)
     thousands = F.regexp_extract(text, BUDGET_PATTERN, 2) != ""
-    return F.floor(F.when(thousands, amount * 1000).otherwise(amount)).cast("bigint")
+    # Amounts are not negative, so truncation is the floor; out-of-range text gives NULL.
+    return F.when(thousands, amount * 1000).otherwise(amount).try_cast("bigint")
 
 
 def _state(text: Column) -> Column:
@@ -113,9 +114,9 @@ def extract_offline(messages: DataFrame, town_table: DataFrame) -> DataFrame:
         "request_id", "utterance",
         _budget(utt).alias("budget"),
         _state(utt).alias("state"),
-        F.floor(_number(utt, BEDS_PATTERN)).cast("int").alias("beds"),
+        _number(utt, BEDS_PATTERN).try_cast("int").alias("beds"),
         _number(utt, BATHS_PATTERN).alias("baths"),
-        F.floor(_number(utt, SQFT_PATTERN)).cast("int").alias("sqft"),
+        _number(utt, SQFT_PATTERN).try_cast("int").alias("sqft"),
     )
     named = detect_cities(messages, town_table).join(
         messages.select("request_id", "utterance"), "request_id")
