@@ -60,3 +60,17 @@ def test_criteria_that_are_unset_or_null_text(spark):
     ], "request_id long, budget long, state string, city string, beds int, baths double, sqft int")
     got = sorted((r.request_id, r.pid) for r in match_pairs(requests, listings).collect())
     assert got == [(1, "p1"), (1, "p3"), (1, "p4"), (2, "p1"), (3, "p1"), (5, "p3")]
+
+
+def test_shortlists_ignore_input_order_and_partitioning(spark):
+    from homesift.operators.curation import curate
+    from homesift.operators.matching import curated_shortlists
+    from tests.support import data_dir, spark_rows
+    src = data_dir("odd")
+    listings = spark.read.parquet(f"{src}/listings_daily.parquet")
+    requests = spark.read.parquet(f"{src}/buyer_requests.parquet")
+    base = spark_rows(curated_shortlists(requests, curate(listings)))
+    for seed, parts in ((1, 3), (2, 11)):
+        shuffled = listings.orderBy(F.rand(seed)).repartition(parts)
+        reqs = requests.orderBy(F.rand(seed + 10)).repartition(parts + 1)
+        assert spark_rows(curated_shortlists(reqs, curate(shuffled))) == base
