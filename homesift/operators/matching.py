@@ -193,20 +193,32 @@ def curated_shortlists(requests: DataFrame, curated: DataFrame, ids: list[str] |
 
 
 def snapshot_candidates(snapshots: DataFrame) -> DataFrame:
-    return snapshots.select("snapshot_id", "pid", "address", "price", "sqft", *EQUALITY_KEYS)
+    """Match columns of raw snapshots, one row per snapshot_id (copies are identical).
+
+    Only these narrow columns are de-duplicated, so long text never crosses that shuffle.
+    """
+    return (snapshots.select("snapshot_id", "pid", "address", "price", "sqft", *EQUALITY_KEYS)
+            .dropDuplicates(["snapshot_id"]))
 
 
-def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
+def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame,
+                        ids: list[str] | tuple[str, ...] = ("request_id",),
                         k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
-    """Shortlists over raw snapshots (one row per snapshot_id), ranked by price, pid with
-    NULL first, then newer snapshot_id first."""
+    """Shortlists over raw snapshots (repeated rows count once), ranked by price, pid with
+    NULL first, then newer snapshot_id first. Detail columns are read back only for the
+    snapshots kept."""
     order = ["price", "pid?", "-snapshot_id"]
     top = ranked_shortlists(
-        requests, snapshot_candidates(snapshots), order, ["snapshot_id", "price"],
-        ids=ids, k=k, price_floor=price_floor,
+        requests, snapshot_candidates(snapshots.where(F.col("price") >= F.lit(price_floor))),
+        order, ["snapshot_id", "price"], ids=ids, k=k, price_floor=price_floor,
+    )
+    kept = top.select("snapshot_id").distinct()
+    details = (
+        snapshots.select("snapshot_id", "pid", "address", "city", "state", "beds", "baths", "sqft",
+                         "description")
+        .join(kept, "snapshot_id", "left_semi")
+        .dropDuplicates(["snapshot_id"])
     )
-    details = snapshots.select("snapshot_id", "pid", "address", "city", "state", "beds", "baths",
-                               "sqft", "description")
     return top.join(details, "snapshot_id").select(
         *ids, "position", "snapshot_id", "pid", "address", "city", "state", "price", "beds",
         "baths", "sqft", "description",

@@ -75,14 +75,13 @@ def requests_without_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def search_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    snaps = C.dedupe_snapshots(listings(spark, source_dir))
-    return M.snapshot_shortlists(requests(spark, source_dir), snaps)
+    return M.snapshot_shortlists(requests(spark, source_dir), listings(spark, source_dir))
 
 
 def stale_snapshot_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request matches on a snapshot that is not its property's latest priced one."""
     raw = listings(spark, source_dir)
-    snaps = M.snapshot_candidates(C.dedupe_snapshots(raw.where(F.col("pid").isNotNull())))
+    snaps = M.snapshot_candidates(raw.where(F.col("pid").isNotNull()))
     pairs = M.match_pairs(requests(spark, source_dir), snaps)
     latest = C.latest_snapshot(raw).select(
         "pid", F.col("snapshot_id").alias("latest_id"), F.col("price").alias("latest_price"))
