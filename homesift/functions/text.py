@@ -11,8 +11,12 @@ _SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing white space; inner white space stays. NULL stays NULL."""
-    return F.regexp_replace(text, rf"^{_SPACE}+|{_SPACE}+\z", "")
+    """Remove leading and trailing white space; inner white space stays. NULL stays NULL.
+
+    The trailing branch may only start where a run of white space starts (look-behind) and
+    never backtracks (possessive), so a long inner run costs linear, not quadratic, time.
+    """
+    return F.regexp_replace(text, rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def json_strict(stripped: Column) -> Column:
