@@ -99,7 +99,8 @@ def entry_two_bed_under_400k(spark: SparkSession, source_dir: str) -> DataFrame:
         "request_id bigint, budget bigint, state string, city string, beds int, baths double, sqft int",
     )
     return M.curated_shortlists(one, curated_rows(spark, source_dir)).select(
-        "position", "pid", "address", "city", "state", "price", "beds", "baths", "sqft")
+        "position", "pid", "address", "city", "state", "price", "beds", "baths", "sqft"
+    ).orderBy("position")
 
 
 def format_listing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
