@@ -98,20 +98,29 @@ def route(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
 
 
 def route_responses(routed: DataFrame, turns: DataFrame, turn_lists: DataFrame,
-                    search_texts: DataFrame) -> DataFrame:
+                    search_texts: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The reply of each routed turn: a search's composed answer or a lookup's detail text.
 
-    ``search_texts`` holds (session_id, turn_no, response) for every turn as if it searched.
+    ``search_texts`` holds (session_id, turn_no, response) for every turn as if it searched;
+    ``descriptions`` (pid, description) is read only for the listings that lookups print, so
+    shortlists need not carry long texts.
     """
     from homesift.operators.responses import details_of
 
-    detail = turn_lists.select(
-        "session_id", F.col("turn_no").alias("state_turn_before"),
-        F.col("position").alias("detail_position"), details_of(turn_lists).alias("detail_text"))
+    picked = (
+        routed.where(F.col("action") == "detail")
+        .select("session_id", "turn_no", "state_turn_before", "detail_position")
+        .join(turn_lists.select("session_id", F.col("turn_no").alias("state_turn_before"),
+                                F.col("position").alias("detail_position"), "pid", "address",
+                                "city", "state", "price", "beds", "baths", "sqft"),
+              ["session_id", "state_turn_before", "detail_position"])
+        .join(descriptions, "pid", "left")
+    )
+    detail = picked.select(*TURN_KEY, details_of(picked).alias("detail_text"))
     return (
         routed.join(turns.select(*TURN_KEY, "request_id"), list(TURN_KEY))
         .join(search_texts, list(TURN_KEY), "left")
-        .join(detail, ["session_id", "state_turn_before", "detail_position"], "left")
+        .join(detail, list(TURN_KEY), "left")
         .select(
             *TURN_KEY, "action",
             F.when(F.col("action") == "search", F.col("request_id")).alias("request_id"),

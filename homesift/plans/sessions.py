@@ -47,13 +47,14 @@ class Replay:
         prefs = R.preferences(read_replies(spark, source_dir), "lenient")
         crit = materialize(R.criteria_for_matching(turn_preferences(self.turns, prefs)))
         curated = materialize(curated_rows(spark, source_dir))
-        self.lists = materialize(M.curated_shortlists(crit, curated, ids=TURN_KEY))
+        self.descriptions = curated.select("pid", "description")
+        self.lists = materialize(M.curated_shortlists(crit, curated, ids=TURN_KEY).drop("description"))
         self.routed = materialize(X.route(self.turns, self.lists))
 
     def responses(self) -> DataFrame:
         texts = P.shortlist_text_for_all(self.turns, self.lists, ids=TURN_KEY)
         search_texts = P.compose_responses(texts, ids=TURN_KEY).select(*TURN_KEY, "response")
-        return X.route_responses(self.routed, self.turns, self.lists, search_texts)
+        return X.route_responses(self.routed, self.turns, self.lists, search_texts, self.descriptions)
 
 
 def route_turns(spark: SparkSession, source_dir: str) -> DataFrame:
