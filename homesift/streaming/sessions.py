@@ -4,12 +4,13 @@ Per request the candidate shortlist (what a search with that message's criteria
 its answer text and its detail texts are computed once as a static table. The turn stream
 joins it, then ``applyInPandasWithState`` per session routes turns in ``turn_no`` order:
 
-* state: the next turn_no to answer, the shortlist in force (at most k addresses with
-  their detail texts) and turns that arrived ahead of a missing lower turn;
+* state: the next turn_no to answer, the shortlist in force (at most k addresses and
+  pids) and turns that arrived ahead of a missing lower turn;
 * a turn at or below an answered turn_no is a redelivery and is dropped;
 * turns wait until every lower turn_no of the session has been answered.
 
-The sink is a Parquet file sink whose commits are tied to the checkpoint, so a restart
+A lookup's detail text is joined from the static curated listings by pid after routing,
+so state never holds long texts. The sink is a Parquet file sink whose commits are tied to the checkpoint, so a restart
 neither loses nor repeats an answered turn.
 """
 
@@ -31,29 +32,29 @@ from homesift.plans.curation import curated_rows
 from homesift.sources import tables as T
 from homesift.streaming.common import StreamPaths, run_until_caught_up
 
-OUTPUT_SCHEMA = (
+ROUTED_SCHEMA = (
     "session_id bigint, turn_no int, action string, request_id bigint, address string, "
-    "shortlist_size int, response string"
+    "shortlist_size int, response string, detail_pid string"
 )
 STATE_SCHEMA = (
     "next_turn int, addresses_lc array<string>, addresses array<string>, "
-    "details array<string>, pending string"
+    "pids array<string>, pending string"
 )
 
 
 def search_outcomes(prefs: DataFrame, curated: DataFrame) -> DataFrame:
-    """Per request: the addresses and detail texts its search lists, and its answer text."""
+    """Per request: the addresses and pids its search lists, and its answer text."""
     crit = R.criteria_for_matching(prefs)
     lists = curated_shortlists(crit, curated)
     texts = P.shortlist_text_for_all(crit, lists)
     answer = P.compose_responses(texts).select("request_id", "response")
     arrays = (
-        lists.select("request_id", F.struct("position", "address", P.details_of(lists).alias("d")).alias("e"))
+        lists.select("request_id", F.struct("position", "address", "pid").alias("e"))
         .groupBy("request_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
         .select("request_id",
                 F.transform("es", lambda e: F.lower(e["address"])).alias("cand_lc"),
                 F.transform("es", lambda e: e["address"]).alias("cand_addr"),
-                F.transform("es", lambda e: e["d"]).alias("cand_details"))
+                F.transform("es", lambda e: e["pid"]).alias("cand_pids"))
     )
     return answer.join(arrays, "request_id", "left")
 
@@ -73,11 +74,11 @@ def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) ->
 def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (session_id,) = key
     if state.exists:
-        next_turn, cur_lc, cur_addr, cur_details, pending_text = state.get
-        cur_lc, cur_addr, cur_details = list(cur_lc or []), list(cur_addr or []), list(cur_details or [])
+        next_turn, cur_lc, cur_addr, cur_pids, pending_text = state.get
+        cur_lc, cur_addr, cur_pids = list(cur_lc or []), list(cur_addr or []), list(cur_pids or [])
         pending = {int(k): v for k, v in json.loads(pending_text or "{}").items()}
     else:
-        next_turn, cur_lc, cur_addr, cur_details, pending = 1, [], [], [], {}
+        next_turn, cur_lc, cur_addr, cur_pids, pending = 1, [], [], [], {}
     for pdf in frames:
         for row in pdf.to_dict("records"):
             turn = int(row["turn_no"])
@@ -88,22 +89,23 @@ def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
                     "response": row["response"],
                     "cand_lc": list(row["cand_lc"]) if row["cand_lc"] is not None else [],
                     "cand_addr": list(row["cand_addr"]) if row["cand_addr"] is not None else [],
-                    "cand_details": list(row["cand_details"]) if row["cand_details"] is not None else [],
+                    "cand_pids": list(row["cand_pids"]) if row["cand_pids"] is not None else [],
                 }
     out = []
     while next_turn in pending:
         turn = pending.pop(next_turn)
         hit = next((i for i, a in enumerate(cur_lc) if a is not None and a.startswith(turn["typed_lc"])), -1)
         if hit >= 0:
-            out.append((session_id, next_turn, "detail", None, cur_addr[hit], len(cur_lc), cur_details[hit]))
+            out.append((session_id, next_turn, "detail", None, cur_addr[hit], len(cur_lc), None,
+                        cur_pids[hit]))
         else:
-            cur_lc, cur_addr, cur_details = turn["cand_lc"], turn["cand_addr"], turn["cand_details"]
+            cur_lc, cur_addr, cur_pids = turn["cand_lc"], turn["cand_addr"], turn["cand_pids"]
             out.append((session_id, next_turn, "search", turn["request_id"], None, len(cur_lc),
-                        turn["response"]))
+                        turn["response"], None))
         next_turn += 1
-    state.update((next_turn, cur_lc, cur_addr, cur_details, json.dumps({str(k): v for k, v in pending.items()})))
+    state.update((next_turn, cur_lc, cur_addr, cur_pids, json.dumps({str(k): v for k, v in pending.items()})))
     frame = pd.DataFrame(out, columns=["session_id", "turn_no", "action", "request_id", "address",
-                                       "shortlist_size", "response"])
+                                       "shortlist_size", "response", "detail_pid"])
     frame["request_id"] = frame["request_id"].astype("Int64")
     yield frame
 
@@ -114,7 +116,7 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     turns = T.read_stream(spark, source_dir, "session_turns", max_files)
     known = by_request.select(
         "request_id", F.lit(True).alias("_known"), F.col("response").alias("_r"),
-        F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"), F.col("cand_details").alias("_d"))
+        F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"), F.col("cand_pids").alias("_p"))
     joined = (
         turns.select("session_id", "turn_no", "utterance", "request_id")
         .join(known, "request_id", "left")
@@ -127,12 +129,16 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
         F.when(pick, F.col("_r")).otherwise(F.col("response")).alias("response"),
         F.when(pick, F.col("_lc")).otherwise(F.col("cand_lc")).alias("cand_lc"),
         F.when(pick, F.col("_a")).otherwise(F.col("cand_addr")).alias("cand_addr"),
-        F.when(pick, F.col("_d")).otherwise(F.col("cand_details")).alias("cand_details"),
+        F.when(pick, F.col("_p")).otherwise(F.col("cand_pids")).alias("cand_pids"),
     )
     routed = routed_in.groupBy("session_id").applyInPandasWithState(
-        _route_session, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _route_session, ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    details = curated.select(F.col("pid").alias("detail_pid"), P.details_of(curated).alias("_details"))
+    answered = routed.join(details, "detail_pid", "left").select(
+        "session_id", "turn_no", "action", "request_id", "address", "shortlist_size",
+        F.coalesce("response", "_details").alias("response"))
     return (
-        routed.writeStream.format("parquet").outputMode("append")
+        answered.writeStream.format("parquet").outputMode("append")
         .option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
