@@ -16,8 +16,7 @@ CASES = [
     ("ties", curation.latest_day_ties, Q.LATEST_DAY_TIES),
     ("towns", curation.town_vocabulary, Q.TOWN_VOCABULARY),
     ("price_changes", curation.price_changes, Q.PRICE_CHANGES),
-    ("details", curation.format_listing_details if hasattr(curation, "format_listing_details")
-     else advisor.format_listing_details, Q.LISTING_DETAILS),
+    ("details", advisor.format_listing_details, Q.LISTING_DETAILS),
     ("pairs", advisor.match_requests, Q.REQUEST_PAIRS),
     ("addresses", advisor.distinct_addresses, Q.REQUEST_ADDRESSES),
     ("top_k", advisor.top_k_per_request, Q.REQUEST_SHORTLISTS),
