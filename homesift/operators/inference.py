@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homesift.sources.tables import ship_package
+
 MAX_REPLY_TOKENS = 256
 
 REPLY_SCHEMA = "request_id bigint, reply string, chunks array<string>"
@@ -51,6 +53,7 @@ def complete_prompts(prompts: DataFrame, client_factory: Callable[[], ChatClient
             pieces = [list(a) if isinstance(a, (list, tuple)) else None for a in answers]
             yield pd.DataFrame({"request_id": batch["request_id"], "reply": whole, "chunks": pieces})
 
+    ship_package(prompts.sparkSession)
     return prompts.mapInPandas(run, REPLY_SCHEMA)
 
 

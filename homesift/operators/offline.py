@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homesift.functions.states import STATE_CODES
+from homesift.sources.tables import ship_package
 
 _WORD_CHAR = r"[\p{L}\p{N}]"
 _NON_WORD_RUN = r"[^\p{L}\p{N}]+"
@@ -39,6 +40,7 @@ def _words(folded: Column) -> Column:
 
 def detect_cities(messages: DataFrame, town_table: DataFrame, max_words: int = 6) -> DataFrame:
     """(request_id, city) for every known town the utterance names as a whole-word phrase."""
+    ship_package(messages.sparkSession)
     dictionary = (
         town_table.withColumn("folded", casefold(F.col("city")))
         .withColumn("gram", F.array_join(_words(F.col("folded")), " "))

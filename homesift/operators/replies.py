@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from homesift.functions.criteria import criteria_from_json
 from homesift.functions.prompts import SYSTEM_MESSAGE, extraction_prompt
 from homesift.functions.text import json_lenient, json_strict, strip_space
+from homesift.sources.tables import ship_package
 
 STATUS_REJECTED = ("no_object", "invalid_json", "invalid_value")
 
@@ -104,6 +105,7 @@ def read_replies(assembled: DataFrame) -> DataFrame:
     lenient cut is the same text; the strict result is therefore the lenient one wherever
     the strict rule found text.
     """
+    ship_package(assembled.sparkSession)
     stripped = strip_space(F.col("reply_text"))
     return (
         assembled.select(

@@ -89,6 +89,9 @@ def candidate_arrays(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
 def route(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
     """Route every distinct turn (see module doc). ``turn_lists`` holds, per turn, the
     shortlist a search at that turn produces (session_id, turn_no, position, address, ...)."""
+    from homesift.sources.tables import ship_package
+
+    ship_package(turns.sparkSession)
     arrays = candidate_arrays(turns, turn_lists)
     return (
         arrays.repartition("session_id")

@@ -192,3 +192,38 @@ def replace_table(df: DataFrame, catalog: str, schema: str, table: str, partitio
     name = qualified(catalog, schema, table)
     writer.saveAsTable(name)
     return name
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Jobs that run Python on executors (pandas UDFs, mapInPandas, applyInPandasWithState)
+    need ``homesift`` there. Once per application the package is zipped into the shared
+    workspace and added with ``addPyFile``; where executors already have it installed, the
+    shipped copy is the same code.
+    """
+    import io
+    import os as _os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_TO:
+        return
+    package_dir = _os.path.dirname(_os.path.dirname(_os.path.abspath(__file__)))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _dirs, files in _os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = _os.path.join(folder, name)
+                    archive.write(full, _os.path.relpath(full, _os.path.dirname(package_dir)))
+    target = f"{workspace_dir(spark)}/python/{sc.applicationId}/homesift.zip"
+    hpath, fs = _hadoop_path(spark, target)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(buffer.getvalue()))
+    stream.close()
+    sc.addPyFile(target)
+    _SHIPPED_TO.add(sc.applicationId)

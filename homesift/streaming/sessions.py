@@ -112,6 +112,7 @@ def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, curated: DataFrame,
                       max_files: int | None = None):
+    T.ship_package(spark)
     by_request, default = outcome_tables(spark, source_dir, curated)
     turns = T.read_stream(spark, source_dir, "session_turns", max_files)
     known = by_request.select(
