@@ -264,3 +264,31 @@ def extract_preferences(spark: SparkSession, source_dir: str, client_factory=Non
     from homesift.operators.inference import replies_as_text
     texts = replies_as_text(complete_prompts(spark, source_dir, client_factory))
     return R.preferences(R.read_replies(texts), "lenient")
+
+
+# ---- one buyer at a time -------------------------------------------------------------------
+
+def search_listings(listings: DataFrame, budget: int | None = None, state: str | None = None,
+                    city: str | None = None, beds: int | None = None, baths: float | None = None,
+                    sqft: int | None = None, k: int = SHORTLIST_SIZE) -> DataFrame:
+    """One buyer's shortlist over curated ``listings``, by the same rules as the table jobs.
+
+    Unset criteria are skipped and the city text 'null' means no city. Returns position,
+    pid, address, city, state, price, beds, baths, sqft and description, in position order.
+    """
+    one = listings.sparkSession.createDataFrame(
+        [(1, budget, state, city, beds, None if baths is None else float(baths), sqft)],
+        "request_id bigint, budget bigint, state string, city string, beds int, baths double, sqft int")
+    return M.curated_shortlists(one, listings, k=k).drop("request_id").orderBy("position")
+
+
+def describe_address(shortlist: DataFrame, typed: str) -> DataFrame:
+    """The detail text of the first shortlisted listing whose address starts with ``typed``.
+
+    Case is ignored and nothing is trimmed; no row when no address matches.
+    """
+    from homesift.functions.text import starts_with_ignoring_case
+    hits = shortlist.where(F.col("address").isNotNull()
+                           & starts_with_ignoring_case(F.col("address"), F.lit(typed)))
+    first = hits.orderBy("position").limit(1)
+    return first.select("position", "address", P.details_of(first).alias("details"))
