@@ -9,6 +9,7 @@ projection reaches the Parquet scan (only the named columns are read).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -114,12 +115,18 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files: int
 def workspace_dir(spark: SparkSession) -> str:
     """The shared folder where jobs write their tables, state and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when a session has none (a local
-    test session) is a fresh folder made for it and recorded in the session.
+    It is the cluster's ``spark.checkpoint.dir``, else the checkpoint folder set on the Spark
+    context. Only a local session may have neither; it gets a fresh folder, recorded in the
+    session. On a cluster a machine's own temporary folder would not reach the executors, so
+    there a missing setting is an error.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        conf = tempfile.mkdtemp(prefix="homesift-")
+        conf = spark.sparkContext.getCheckpointDir()
+        if not conf:
+            if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            conf = tempfile.mkdtemp(prefix="homesift-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
@@ -132,14 +139,17 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet in the shared workspace and continue from the written copy.
 
     Used where a job reads an expensive intermediate (curated listings, parsed replies)
     more than once: it is computed a single time and its lineage is cut, so a lost executor
-    re-reads the copy instead of recomputing the whole chain.
+    re-reads the copy instead of recomputing the whole chain. Later steps read only the
+    columns that they use.
     """
-    workspace_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ensure_database(spark: SparkSession, catalog: str, schema: str) -> None:
