@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -56,9 +57,11 @@ def _finder(terms: tuple[str, ...]) -> ahocorasick.Automaton:
     return finder
 
 
-def find_terms(text: str, terms: tuple[str, ...]) -> Counter:
-    """How often each term, by number, stands in the text."""
-    return Counter(k for _, k in _finder(terms).iter(_spaced(text))) if terms else Counter()
+def find_terms(texts: pd.Series, terms: tuple[str, ...]) -> Iterator[dict[int, int]]:
+    """How often each term, by number, stands in each of the texts."""
+    finder = _finder(terms) if terms else None
+    for text in texts:
+        yield dict(Counter(k for _, k in finder.iter(_spaced(text)))) if finder else {}
 
 
 class BlockMaxIndex:
@@ -156,16 +159,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rate = (k + 1) / (n + 2)
     terms = tuple(_sure_terms(sample, rate)) if 0 < k < n else ()
     counts = np.zeros(len(terms))
-    found = F.pandas_udf(lambda s: s.map(lambda t: dict(find_terms(t, terms))), "map<int, int>")
-    total = 0
+    found = F.pandas_udf(lambda s: pd.Series(list(find_terms(s, terms))), "map<int, int>")
     if terms:
-        present = texts.select(F.map_keys(found("text")).alias("terms"))
-        whole = present.select(F.explode_outer("terms").alias("term"), F.lit(1).alias("one"))
-        for r in whole.groupBy("term").count().collect():
-            total += r["count"]
-            if r["term"] is not None:
-                counts[r["term"]] = r["count"]
-    weights = np.log1p(max(total, 1) / np.maximum(counts, 1))
+        # Every text counts for the terms that it holds, and once for term -1.
+        held = F.array_append(F.map_keys(found("text")), F.lit(-1))
+        totals = {r["term"]: r["count"] for r in texts.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
+        counts = totals[-1] / np.array([totals.get(k, 1) for k in range(len(terms))])
+    weights = np.log1p(counts)
     rows = sample.select("id", "toxic", found("text").alias("found")).orderBy("id").toPandas() if n else pd.DataFrame(
         {"id": [], "toxic": [], "found": []})
     model = ToxicityModel(terms, weights, None, None, None, rate, rate)
@@ -192,7 +192,7 @@ def score_toxicity(docs: DataFrame, model: Broadcast, text_col: str = "text") ->
     @F.pandas_udf("score double, predicted int, evidence array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
         known = model.value
-        rows = [known.score(find_terms(t, known.terms)) for t in texts]
+        rows = [known.score(found) for found in find_terms(texts, known.terms)]
         return pd.DataFrame({"score": [s for s, _ in rows], "predicted": [int(s >= 0.5) for s, _ in rows],
                              "evidence": [e for _, e in rows]})
 
