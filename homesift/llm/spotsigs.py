@@ -46,18 +46,9 @@ def signatures(text: str) -> np.ndarray:
     return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(c) for c in chains), np.uint64, len(chains)))
 
 
-def fingerprint(text: Column) -> Column:
-    """The signatures of a text as hexadecimal digits, 16 each, in ascending order. Null counts as empty."""
-
-    @F.pandas_udf("string")
-    def written(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: signatures(t).astype(">u8").tobytes().hex())
-
-    return written(F.coalesce(text, F.lit("")))
-
-
-def _read(digits: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(digits), ">u8")
+def written(own: np.ndarray) -> str:
+    """Signatures as hexadecimal digits, 16 each, in ascending order."""
+    return own.astype(">u8").tobytes().hex()
 
 
 def jaccard(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
@@ -76,11 +67,20 @@ def jaccard(one: np.ndarray, other: np.ndarray, least: float = 0.0) -> float:
     return share if share >= least else 0.0
 
 
-def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
-    """Likeness of two fingerprints, 0 to 1; below ``least`` it may be given as 0."""
+def compare_texts(text: Column, *others: Column) -> Column:
+    """``fingerprint`` of a text, and under ``others`` each other text's ``fingerprint`` and ``likeness``.
+
+    Null counts as empty. The likeness runs from 0 to 1; equal texts have equal fingerprints and
+    likeness 1. Fingerprints never leave the task that compares them unless they are selected.
+    """
+    other = "struct<fingerprint: string, likeness: double>"
 
-    @F.pandas_udf("double")
-    def compared(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([1.0 if a == b else jaccard(_read(a), _read(b), least) for a, b in zip(ones, others)])
+    @F.pandas_udf(f"fingerprint string, others array<{other}>")
+    def compared(*texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for row in zip(*texts):
+            own, *rest = map(signatures, row)
+            rows.append((written(own), [{"fingerprint": written(r), "likeness": jaccard(own, r)} for r in rest]))
+        return pd.DataFrame(rows, columns=["fingerprint", "others"])
 
-    return compared(one, other)
+    return compared(*[F.coalesce(c, F.lit("")) for c in (text, *others)])

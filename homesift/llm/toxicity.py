@@ -34,6 +34,7 @@ TERMS = 4_000  # terms kept, the surest first
 BEGINNINGS = range(4, 8)  # lengths of word beginnings that may be terms
 NEIGHBOURS = 25
 BLOCK = 64  # examples in a block of the index
+BACKGROUND = 3.0  # weight of all other words together, beside which one chance find counts little
 RESULTS = ["score", "predicted", "evidence"]
 _BETWEEN = re.compile(r"[\W_]+")
 
@@ -110,7 +111,7 @@ class ToxicityModel:
     rate_without: float  # of toxic texts among those without a term
 
     def vector(self, found: dict[int, int]) -> dict[int, float]:
-        own = {k: (1 + math.log(n)) * self.weights[k] for k, n in found.items()}
+        own = {k: (1 + math.log(n)) * self.weights[k] for k, n in found.items()} | {len(self.terms): BACKGROUND}
         length = math.sqrt(sum(w * w for w in own.values()))
         return {k: w / length for k, w in own.items()}
 
@@ -138,7 +139,10 @@ def _sure_terms(texts: DataFrame, rate: float) -> list[str]:
     sure = F.col("n") * (share * F.log(share / rate) + less)
     tried = max(counts.count(), 2)
     found = counts.where(share > rate).withColumn("sure", sure).where(F.col("sure") > math.log(tried))
-    return [r["term"] for r in found.orderBy(F.desc("sure"), "term").limit(TERMS).collect()]
+    texts_with = {r["term"]: r["n"] for r in found.orderBy(F.desc("sure"), "term").limit(TERMS).collect()}
+    # A beginning found in the same texts as a longer one says nothing more.
+    repeated = {t[:k] for t, n in texts_with.items() for k in range(2, len(t)) if texts_with.get(t[:k]) == n}
+    return [t for t in texts_with if t not in repeated]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Broadcast:
@@ -172,9 +176,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     held = [bool(f) for f in rows["found"]]
     vectors = [model.vector(dict(f)) for f in rows["found"] if f]
     # Examples with the same main term lie together, which makes the bounds of blocks tight.
-    order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
+    order = sorted(range(len(vectors)), key=lambda i: (max(list(vectors[i])[:-1], key=vectors[i].get), i))
     with_terms, rest = rows[held], rows[[not h for h in held]]
-    model.index = BlockMaxIndex([vectors[i] for i in order], len(terms))
+    model.index = BlockMaxIndex([vectors[i] for i in order], len(terms) + 1)
     model.labels = with_terms["toxic"].to_numpy(float)[order]
     model.ids = with_terms["id"].to_numpy()[order]
     model.rate_without = (float(rest["toxic"].sum()) + rate) / (len(rest) + 1)
