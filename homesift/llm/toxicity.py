@@ -173,11 +173,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rows = sample.select("id", "toxic", found("text").alias("found")).orderBy("id").toPandas() if n else pd.DataFrame(
         {"id": [], "toxic": [], "found": []})
     model = ToxicityModel(terms, weights, None, None, None, rate, rate)
-    held = [bool(f) for f in rows["found"]]
+    held = np.array([bool(f) for f in rows["found"]], bool)
     vectors = [model.vector(dict(f)) for f in rows["found"] if f]
     # Examples with the same main term lie together, which makes the bounds of blocks tight.
     order = sorted(range(len(vectors)), key=lambda i: (max(list(vectors[i])[:-1], key=vectors[i].get), i))
-    with_terms, rest = rows[held], rows[[not h for h in held]]
+    with_terms, rest = rows[held], rows[~held]
     model.index = BlockMaxIndex([vectors[i] for i in order], len(terms) + 1)
     model.labels = with_terms["toxic"].to_numpy(float)[order]
     model.ids = with_terms["id"].to_numpy()[order]
