@@ -44,6 +44,11 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+def _whole(digits: str) -> int | float:
+    """A whole number; one too large for any criterion, or for a double, reads as infinite."""
+    return int(digits) if len(digits) <= 300 else math.copysign(math.inf, -1 if digits[0] == "-" else 1)
+
+
 def _number(value):
     """A JSON number, or a string holding one, as a Python number; anything else is invalid."""
     if isinstance(value, bool):
@@ -51,7 +56,7 @@ def _number(value):
     if isinstance(value, (int, float)):
         return value
     if isinstance(value, str) and _NUMBER_TEXT.fullmatch(value):
-        return float(value) if any(c in value for c in ".eE") else int(value)
+        return float(value) if any(c in value for c in ".eE") else _whole(value)
     raise _Invalid
 
 
@@ -79,7 +84,10 @@ def _real(value):
 
 
 def _text(value):
-    if value is None or isinstance(value, str):
+    if isinstance(value, str):
+        # Half of a surrogate pair is legal in JSON but no character.
+        return value.encode("utf-8", "replace").decode()
+    if value is None:
         return value
     raise _Invalid
 
@@ -90,7 +98,7 @@ def read_criteria(text: str | None) -> dict | None:
         return None
     empty = {"status": None, "present_keys": []}
     try:
-        obj = json.loads(text, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant, parse_int=_whole)
     except (ValueError, RecursionError):
         return {**empty, "status": "invalid_json"}
     if not isinstance(obj, dict):

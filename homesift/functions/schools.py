@@ -4,49 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
-
-# The twelve fields a school object may carry, as the listing feed declares them.
-SCHOOL_FIELDS = [
-    ("distance", StringType()),
-    ("name", StringType()),
-    ("rating", IntegerType()),
-    ("level", StringType()),
-    ("studentsPerTeacher", StringType()),
-    ("assigned", StringType()),
-    ("grades", StringType()),
-    ("link", StringType()),
-    ("type", StringType()),
-    ("size", StringType()),
-    ("totalCount", StringType()),
-    ("isAssigned", StringType()),
-]
-SCHOOLS_SCHEMA = ArrayType(StructType([StructField(n, t) for n, t in SCHOOL_FIELDS]))
-
-# JSON text that opens an array (JSON white space allowed before the bracket).
-_ARRAY_START = r"^[ \t\n\r]*\["
-
-
-def schools_schema(*fields: str) -> ArrayType:
-    """The schools schema narrowed to ``fields``: the JSON reader skips the others."""
-    kept = [StructField(n, t) for n, t in SCHOOL_FIELDS if n in fields]
-    return ArrayType(StructType(kept))
+
+# What is read of a school: JSON type and SQL type. Values of another JSON type read as NULL.
+SCHOOL_FIELDS = {
+    "name": ("STRING", "string"),
+    "level": ("STRING", "string"),
+    "rating": ("BIGINT", "int"),
+    "distance": ("STRING", "string"),
+}
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
+
+def _elements(text: Column) -> Column:
+    """The elements of a JSON array; NULL unless the whole text is one.
+
+    The reader stops after the first value, so the text is read inside brackets, where anything
+    that follows the array is an error or a second value.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"texts":['), text, F.lit("]}")))
+    arrays = F.try_variant_get(inside, "$.texts", "array<array<variant>>")
+    return F.when(F.size(arrays) == 1, F.get(arrays, F.lit(0)))
+
+
+def _school_field(school: Column, name: str) -> Column:
+    json_type, sql_type = SCHOOL_FIELDS[name]
+    value = F.try_variant_get(school, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(school, f"$.{name}", sql_type)).alias(name)
 
 
 def parse_schools(text: Column, *fields: str) -> Column:
     """Schools as ``array<struct>``; NULL unless the text is a readable JSON array.
 
     NULL text, cut-off or non-JSON text and a bare object all give NULL; '[]' gives an empty
-    array; '[{}]' and '[null]' give one element whose fields are NULL. A rating that is not a
-    JSON integer ('NR', 7.5, "7") reads as NULL without losing the element's other fields.
+    array. Every element counts, whatever it is: '[{}]', '[null]' and '[1]' give one whose
+    fields are NULL. A rating that is not a JSON integer ('NR', 7.5, "7") or a distance that is
+    not a JSON string reads as NULL without losing the element's other fields.
     """
-    schema = schools_schema(*fields) if fields else SCHOOLS_SCHEMA
-    return F.when(text.rlike(_ARRAY_START), F.from_json(text, schema))
+    return F.transform(_elements(text), lambda s: F.struct(*[_school_field(s, f) for f in fields or SCHOOL_FIELDS]))
 
 
 def has_elements(text: Column) -> Column:
     """True when the text is a JSON array with at least one element ('[{}]', '[null]' too)."""
-    return F.coalesce(F.json_array_length(text) > 0, F.lit(False))
+    return F.coalesce(F.size(_elements(text)) > 0, F.lit(False))
 
 
 def schools_status(text: Column, schools: Column) -> Column:
@@ -60,8 +59,8 @@ def schools_status(text: Column, schools: Column) -> Column:
 
 
 def distance_number(distance: Column) -> Column:
-    """A distance string read as a number; NULL when it is not numeric."""
-    return distance.try_cast("double")
+    """A distance string read as a decimal number; NULL when it is none ('NaN', '1.5d')."""
+    return F.when(F.trim(distance).rlike(_DECIMAL), distance.try_cast("double"))
 
 
 def max_rating(schools: Column) -> Column:

@@ -72,15 +72,18 @@ class CuratedStore:
         """Merge one batch of raw snapshot rows; False when it was merged before."""
         return bool(self.merge_many(batch.withColumn("_batch", F.lit(batch_id)), "_batch", [batch_id]))
 
-    def merge_many(self, rows: DataFrame, batch_col: str, batch_ids: list[str]) -> list[str]:
+    def merge_many(self, rows: DataFrame, batch_col: str, batch_ids: list[str],
+                   ledger_ids: dict[str, str] | None = None) -> list[str]:
         """Merge several pending batches in one pass; returns the ids merged now.
 
         ``rows`` carries the batch id of each row in ``batch_col``. Keeping the greatest
         (day, snapshot_id) per pid is associative and commutative, so one pass over several
         batches leaves the same table as merging them one after the other; each id is
-        still recorded, and ids merged before are left out.
+        still recorded, and ids merged before are left out. ``ledger_ids`` may name what a
+        batch holds, so that one that has grown since is merged again.
         """
-        pending = [b for b in batch_ids if not self.is_merged(b)]
+        recorded = {b: (ledger_ids or {}).get(b, b) for b in batch_ids}
+        pending = [b for b in batch_ids if not self.is_merged(recorded[b])]
         if not pending:
             return []
         batch = rows.where(F.col(batch_col).isin(pending)).drop(batch_col)
@@ -100,7 +103,7 @@ class CuratedStore:
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table))
             T.remove_own_dir(self.spark, staging)
         for batch_id in pending:
-            path, fs = self._marker(batch_id)
+            path, fs = self._marker(recorded[batch_id])
             fs.create(path, True).close()
         return pending
 

@@ -14,6 +14,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from homesift.functions.states import STATE_CODES
 from homesift.sources.tables import ship_package
@@ -22,7 +23,7 @@ _WORD_CHAR = r"[\p{L}\p{N}]"
 _NON_WORD_RUN = r"[^\p{L}\p{N}]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def casefold(texts: pd.Series) -> pd.Series:
     """Full Unicode case folding, with every run of white space made one space."""
     return texts.map(lambda t: None if t is None else re.sub(r"\s+", " ", t.casefold()))
@@ -38,15 +39,20 @@ def _words(folded: Column) -> Column:
     return F.filter(F.split(folded, _NON_WORD_RUN), lambda w: w != "")
 
 
-def detect_cities(messages: DataFrame, town_table: DataFrame, max_words: int = 6) -> DataFrame:
-    """(request_id, city) for every known town the utterance names as a whole-word phrase."""
+def detect_cities(messages: DataFrame, town_table: DataFrame) -> DataFrame:
+    """(request_id, city) for every known town the utterance names as a whole-word phrase.
+
+    Word sequences are looked up in the lengths that the known towns have. The text itself
+    stays out of the lookup and is joined to its few hits, to confirm their exact spelling.
+    """
     ship_package(messages.sparkSession)
     dictionary = (
         town_table.withColumn("folded", casefold(F.col("city")))
         .withColumn("gram", F.array_join(_words(F.col("folded")), " "))
         .withColumn("n", F.size(_words(F.col("folded"))))
-        .where((F.col("n") > 0) & (F.col("n") <= max_words))
+        .where(F.col("n") > 0)
     )
+    lengths = sorted(r["n"] for r in dictionary.select("n").distinct().collect())  # a handful of small numbers
     words = messages.select("request_id", casefold(F.col("utterance")).alias("text")).withColumn(
         "w", _words(F.col("text")))
     def starts(n):
@@ -54,12 +60,13 @@ def detect_cities(messages: DataFrame, town_table: DataFrame, max_words: int = 6
             F.array().cast("array<int>"))
     def gram_at(n):
         return lambda i: F.array_join(F.slice("w", i, n), " ")
-    grams = [F.transform(starts(n), gram_at(n)) for n in range(1, max_words + 1)]
-    candidates = words.select("request_id", "text", F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
+    grams = [F.transform(starts(n), gram_at(n)) for n in lengths] or [F.array().cast("array<string>")]
+    candidates = words.select("request_id", F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
     # Whole-word phrase: no letter or digit directly before or after the folded town.
     pattern = F.concat(F.lit(f"(?<!{_WORD_CHAR})\\Q"), F.col("folded"), F.lit(f"\\E(?!{_WORD_CHAR})"))
     return (
-        candidates.join(dictionary.select("gram", "city", "folded"), "gram")
+        candidates.join(dictionary.select("gram", "city", "folded"), "gram").drop("gram")
+        .join(words.select("request_id", "text"), "request_id")
         .where(F.rlike(F.col("text"), pattern))
         .select("request_id", "city")
         .distinct()
@@ -67,17 +74,21 @@ def detect_cities(messages: DataFrame, town_table: DataFrame, max_words: int = 6
 
 
 _AMOUNT = r"([0-9][0-9,]*(?:\.[0-9]+)?)"
+# An amount is no budget when it counts rooms or area.
+_NO_UNIT = r"(?![0-9,.]*\s*-?\s*(?:sq|bed|bath|bd\b|br\b|ba\b))"
 BUDGET_PATTERN = (
     r"(?i)\b(?:under|below|at\s+most|max(?:imum)?\s+budget(?:\s+of)?|budget(?:\s+of|\s+is)?|"
-    r"up\s+to|no\s+more\s+than|less\s+than)\s*\$?\s*" + _AMOUNT + r"\s*(k\b)?"
+    r"up\s+to|no\s+more\s+than|less\s+than)\s*\$?\s*" + _AMOUNT + _NO_UNIT + r"\s*(k\b)?"
 )
 BEDS_PATTERN = r"(?i)\b([0-9]+)\s*-?\s*(?:bedrooms?|beds?|bd|br)\b"
 BATHS_PATTERN = r"(?i)\b([0-9]+(?:\.[0-9]+)?)\s*-?\s*(?:bathrooms?|baths?|ba)\b"
 SQFT_PATTERN = r"(?i)\b([0-9][0-9,]*)\s*(?:sq\.?\s*ft\.?|sqft|square\s+feet)(?![\p{L}\p{N}])"
-CODE_PATTERN = r"\b(" + "|".join(sorted(STATE_CODES.values())) + r")\b"
-# Codes that are also everyday words in capitals: IN, HI, ME, OR, OK.
-SHOUTED_CODE_PATTERN = r"\b(" + "|".join(
-    sorted(set(STATE_CODES.values()) - {"IN", "HI", "ME", "OR", "OK"})) + r")\b"
+_WORDS = r"(?:IN|HI|ME|OR|OK)"
+_PLAIN_CODES = "|".join(sorted(set(STATE_CODES.values()) - {"IN", "HI", "ME", "OR", "OK"}))
+# A code that is also a word counts after a comma, or before a postal code, a stop or the end.
+CODE_PATTERN = rf"\b({_PLAIN_CODES}|(?<=,\s{{0,3}}){_WORDS}|{_WORDS}(?=\s*(?:[.,;!?]|[0-9]{{5}}|$)))\b"
+# In text written all in capitals, only the other codes are read.
+SHOUTED_CODE_PATTERN = rf"\b({_PLAIN_CODES})\b"
 NAME_PATTERN = r"(?i)\b(" + "|".join(
     n.lower().replace(" ", r"\s+") for n in sorted(STATE_CODES, key=len, reverse=True)) + r")\b"
 

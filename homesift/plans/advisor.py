@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import SHORTLIST_SIZE
+from homesift.functions.formatting import UNKNOWN_ADDRESS
 from homesift.operators import curation as C
 from homesift.operators import matching as M
 from homesift.operators import replies as R
@@ -216,7 +217,7 @@ def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     curated = T.materialize(curated_rows(spark, source_dir))
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
-    _workspace_table(R.rejected_replies(read), "rejected_replies")
+    _workspace_table(R.rejected_replies(read), "message_rejects")
     return _workspace_table(answers(R.preferences(read, "lenient"), curated, strict=False),
                             "message_responses")
 
@@ -285,10 +286,13 @@ def search_listings(listings: DataFrame, budget: int | None = None, state: str |
 def describe_address(shortlist: DataFrame, typed: str) -> DataFrame:
     """The detail text of the first shortlisted listing whose address starts with ``typed``.
 
-    Case is ignored and nothing is trimmed; no row when no address matches.
+    Case is ignored and nothing is trimmed. When no address matches, the one row holds the typed
+    text and a message that says so.
     """
     from homesift.functions.text import starts_with_ignoring_case
     hits = shortlist.where(F.col("address").isNotNull()
                            & starts_with_ignoring_case(F.col("address"), F.lit(typed)))
-    first = hits.orderBy("position").limit(1)
-    return first.select("position", "address", P.details_of(first).alias("details"))
+    found = hits.select("position", "address", P.details_of(hits).alias("details"))
+    miss = shortlist.sparkSession.range(1).select(
+        F.lit(None).cast("int").alias("position"), F.lit(typed).alias("address"), F.lit(UNKNOWN_ADDRESS).alias("details"))
+    return found.unionByName(miss).orderBy(F.col("position").asc_nulls_last()).limit(1)

@@ -159,9 +159,11 @@ def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets
 
     store = CuratedStore(spark, root, buckets)
     dated = raw.withColumn("_batch", F.concat(F.lit("day="), ingest_day().cast("string")))
-    days = [r[0] for r in dated.select("_batch").distinct().orderBy("_batch").collect()]
+    # A day is done with the rows it had; when more of it arrives, it is merged again.
+    counts = {r["_batch"]: f"{r['_batch']},rows={r['count']}" for r in dated.groupBy("_batch").count().orderBy("_batch").collect()}
+    days = list(counts)
     for start in range(0, len(days), days_per_merge):
-        store.merge_many(dated, "_batch", days[start:start + days_per_merge])
+        store.merge_many(dated, "_batch", days[start:start + days_per_merge], counts)
     return store.curated()
 
 

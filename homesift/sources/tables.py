@@ -86,6 +86,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, by which two spellings of one place compare equal."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
@@ -176,7 +182,7 @@ def register_external_table(spark: SparkSession, catalog: str, schema: str, tabl
     if spark.catalog.tableExists(f"{catalog}.{schema}.{table}"):
         located = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
-        if located and located[0][1].rstrip("/").endswith(path.rstrip("/")):
+        if located and _qualified_path(spark, located[0][1]) == _qualified_path(spark, path):
             return name
         if not kind or kind[0][1] != "EXTERNAL":
             raise ValueError(f"{catalog}.{schema}.{table} exists and is not an external table")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from homesift.operators.curated_store import CuratedStore
@@ -15,13 +17,13 @@ def start_curation_stream(spark: SparkSession, source_dir: str, store_root: str,
 
     The merge keeps the greatest (day, snapshot_id) per pid, so redelivered rows count once
     and a late, older snapshot never displaces a newer one, whatever the micro-batch split.
-    A micro-batch replayed after a restart finds its id in the store's ledger and is skipped;
-    merging it again would change nothing either.
+    A micro-batch replayed after a restart is merged again, which changes nothing, so the store
+    never has to tell the batches of one checkpoint from those of another.
     """
     store = CuratedStore(spark, store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"micro-batch={batch_id}")
+        store.merge(batch, f"micro-batch={batch_id},merge={uuid.uuid4().hex}")
 
     stream = T.read_stream(spark, source_dir, "listings_daily", max_files)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
