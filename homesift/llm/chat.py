@@ -70,12 +70,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     parents = nodes.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id"))
     leaves = jumps[-1].where("up is null").join(parents, ["tree_id", "message_id"], "left_anti")
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("steps")).desc(), "message_id")
-    path = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
-        "tree_id", "branch", "message_id", (F.col("steps") - 1).alias("place"))
+    path = materialize(leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
+        "tree_id", "branch", "message_id", (F.col("steps") - 1).alias("place")))
     for k, jump in enumerate(jumps[:-1]):
         higher = jump.where("up is not null").select("tree_id", "message_id", "up")
-        path = path.unionByName(path.join(higher, ["tree_id", "message_id"]).select(
-            "tree_id", "branch", F.col("up").alias("message_id"), (F.col("place") - (1 << k)).alias("place")))
+        # Each step uses the path twice, so it is written to keep the plan from doubling.
+        path = materialize(path.unionByName(path.join(higher, ["tree_id", "message_id"]).select(
+            "tree_id", "branch", F.col("up").alias("message_id"), (F.col("place") - (1 << k)).alias("place"))))
     return path
 
 
