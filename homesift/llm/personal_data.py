@@ -60,7 +60,7 @@ def known_entities(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of everything that the rules find, in this order."""
     found = [(a, 0, b) for a, b in _emails(text)]
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _digits(m[0]) if m.end() - m.start() >= 14 else ""
         if 14 <= len(digits) <= 19 and passes_luhn(digits):
