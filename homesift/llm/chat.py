@@ -55,25 +55,28 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     nodes = materialize(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
     ids = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     # up: the ancestor 2 ** k steps above; steps and total: messages and score passed on the way.
-    jumps = [materialize(nodes.join(ids, ["tree_id", "parent_id"], "left").select(
+    level = materialize(nodes.join(ids, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"),
-        F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")))]
-    size = nodes.count()
-    while (1 << len(jumps) - 1) <= size and not jumps[-1].where("up is not null").isEmpty():
-        last = jumps[-1]
-        above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
-                            F.col("steps").alias("more_steps"), F.col("total").alias("more"))
-        jumps.append(materialize(last.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"),
-            (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))))
+        F.lit(1).cast("long").alias("steps"), F.col("score").alias("total")))
+    at_root, below = level.where("up is null"), level.where("up is not null")
+    size, jumps = nodes.count(), []
+    # Messages that have reached their root leave the joins, so long paths alone pay for more of them.
+    while (1 << len(jumps)) <= size and not below.isEmpty():
+        jumps.append(below)
+        above = at_root.unionByName(below).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
+            F.col("steps").alias("more_steps"), F.col("total").alias("more"))
+        level = materialize(below.join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("steps") + F.col("more_steps")).alias("steps"),
+            (F.col("total") + F.col("more")).alias("total")))
+        at_root, below = at_root.unionByName(level.where("up is null")), level.where("up is not null")
     parents = nodes.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id"))
-    leaves = jumps[-1].where("up is null").join(parents, ["tree_id", "message_id"], "left_anti")
+    leaves = at_root.join(parents, ["tree_id", "message_id"], "left_anti")
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("steps")).desc(), "message_id")
     path = materialize(leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
         "tree_id", "branch", "message_id", (F.col("steps") - 1).alias("place")))
-    for k, jump in enumerate(jumps[:-1]):
-        higher = jump.where("up is not null").select("tree_id", "message_id", "up")
+    for k, jump in enumerate(jumps):
+        higher = jump.select("tree_id", "message_id", "up")
         # Each step uses the path twice, so it is written to keep the plan from doubling.
         path = materialize(path.unionByName(path.join(higher, ["tree_id", "message_id"]).select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("place") - (1 << k)).alias("place"))))
