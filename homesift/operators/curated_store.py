@@ -1,36 +1,38 @@
 """Keep curated listings current by merging batches of new snapshots into a stored table.
 
 The store holds, for every property seen with a price, its latest priced snapshot together
-with the curated figures, in a Parquet table partitioned by a hash bucket of ``pid``. A
-batch touches only the buckets of the properties it carries:
+with the curated figures, in Parquet folders by hash bucket of ``pid``. A manifest, one small
+file, names the folder that is live for each bucket. A batch touches only the buckets of the
+properties it carries:
 
 1. the batch is reduced to its latest priced snapshot per pid (map-side combined);
-2. the stored rows of the touched buckets are read (partition pruning) and combined with
-   it, keeping per pid the greater (day, snapshot_id), so a late, older snapshot never
-   displaces a newer one;
-3. the merged buckets are written to a fresh staging folder, then replace their partitions
-   of the table (dynamic partition overwrite): inserts, updates and, through the
+2. the stored rows of the touched buckets are read and combined with it, keeping per pid the
+   greater (day, snapshot_id), so a late, older snapshot never displaces a newer one;
+3. the merged buckets are written to new folders: inserts, updates and, through the
    ``curated`` flag, deletes;
-4. a marker file records the batch as merged, so a restart skips it.
+4. a new manifest makes them live, all at once;
+5. a marker file records the batch as merged, so a restart skips it.
 
-Every step is idempotent: merging a batch twice gives the same table, so a crash between
-steps 3 and 4 is repaired by running the batch again. The curated table is the stored rows
-whose latest priced snapshot lists at least one school.
+A crash before step 4 leaves the store as it was, and merging a batch twice gives the same
+table, so running the batch again repairs a crash at any point. One process merges at a time.
+The curated table is the stored rows whose latest priced snapshot lists at least one school.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.functions import schools as S
-from homesift.operators.curation import CURATED_COLUMNS, latest_listing_rows, latest_per_pid
+from homesift.operators.curation import CURATED_COLUMNS, latest_listing_rows, latest_per_pid, priced
 from homesift.sources import tables as T
 from homesift.sources.tables import LISTING_COLUMNS
 
 _KEPT = LISTING_COLUMNS + ["snapshot_id", "day"]
+PIECES = 64  # parts of a bucket that different tasks may merge; small ones share a task
 
 
 def _with_figures(latest: DataFrame) -> DataFrame:
@@ -46,14 +48,21 @@ def _with_figures(latest: DataFrame) -> DataFrame:
 
 
 class CuratedStore:
-    """A curated-listings table under ``root`` that batches of raw snapshots are merged into."""
+    """A curated-listings table under ``root`` that batches of raw snapshots are merged into.
+
+    ``buckets`` counts for a new store; an existing one keeps the number it was made with.
+    Folders that a merge replaces stay for one more merge, for those who still read them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.table = f"{self.root}/latest"
+        self.data = f"{self.root}/data"
+        self.manifests = f"{self.root}/manifests"
         self.ledger = f"{self.root}/merged_batches"
+        self._written: set[str] = set()  # folders of buckets that this object made
+        self._replaced: list[str] = []
+        self.buckets, _ = self._state() if self.exists() else (buckets, {})
 
     def _bucket(self):
         return F.pmod(F.xxhash64("pid"), F.lit(self.buckets)).cast("int")
@@ -65,8 +74,33 @@ class CuratedStore:
         path, fs = self._marker(batch_id)
         return fs.exists(path)
 
+    def _versions(self) -> list[int]:
+        path, fs = T._hadoop_path(self.spark, self.manifests)
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json"))
+
     def exists(self) -> bool:
-        return T.is_directory(self.spark, self.table)
+        return bool(self._versions())
+
+    def _state(self) -> tuple[int, dict[int, str]]:
+        """The number of buckets, and the live folder of each bucket that has rows."""
+        newest = f"{self.manifests}/{self._versions()[-1]}.json"
+        state = json.loads(self.spark.read.text(newest, wholetext=True).first()[0])
+        return state["buckets"], {int(b): folder for b, folder in state["live"].items()}
+
+    def _publish(self, live: dict[int, str]) -> None:
+        """Make ``live`` the contents of the store by renaming a complete manifest into place."""
+        version = max(self._versions(), default=0) + 1
+        draft, fs = T._hadoop_path(self.spark, f"{self.manifests}/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps({"buckets": self.buckets, "live": live}).encode()))
+        out.close()
+        final, _ = T._hadoop_path(self.spark, f"{self.manifests}/{version}.json")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another process is merging into {self.root}")
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.data).parquet(*[f"{self.data}/{f}" for f in folders])
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw snapshot rows; False when it was merged before."""
@@ -87,21 +121,24 @@ class CuratedStore:
         if not pending:
             return []
         batch = rows.where(F.col(batch_col).isin(pending)).drop(batch_col)
-        new = latest_listing_rows(batch).withColumn("bucket", self._bucket())
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most `buckets`
+        new = latest_listing_rows(batch).withColumn("bucket", self._bucket()).select(*_KEPT, "bucket")
+        touched = [r[0] for r in priced(batch).where("pid is not null").select(self._bucket()).distinct().collect()]
         if touched:
-            merged_rows = new.select(*_KEPT, "bucket")
-            if self.exists():
-                old = self.spark.read.parquet(self.table).where(F.col("bucket").isin(touched))
-                merged_rows = merged_rows.unionByName(old.select(*_KEPT, "bucket"))
-            # One shuffle, on the bucket: it also serves the per-pid pick inside each bucket.
-            merged = _with_figures(
-                latest_per_pid(merged_rows.repartition("bucket"), _KEPT + ["bucket"], ["bucket"]))
-            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-            merged.write.parquet(staging)
-            (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table))
-            T.remove_own_dir(self.spark, staging)
+            live = self._state()[1] if self.exists() else {}
+            old = [live[b] for b in touched if b in live]
+            if old:
+                new = new.unionByName(self._stored(old).select(*_KEPT, "bucket"))
+            # One shuffle, on parts of buckets: it also serves the per-pid pick inside each part.
+            parts = new.withColumn("piece", F.pmod(F.xxhash64("pid", F.lit(1)), F.lit(PIECES))).repartition("bucket", "piece")
+            latest = latest_per_pid(parts, _KEPT + ["bucket", "piece"], ["bucket", "piece"]).drop("piece")
+            merge = f"merge=m{uuid.uuid4().hex}"
+            _with_figures(latest).write.partitionBy("bucket").parquet(f"{self.data}/{merge}")
+            fresh = {b: f"{merge}/bucket={b}" for b in touched}
+            self._publish(live | fresh)
+            for folder in self._replaced:
+                T.remove_own_dir(self.spark, f"{self.data}/{folder}")
+            self._replaced = [f for f in old if f in self._written]
+            self._written = (self._written - set(old)) | set(fresh.values())
         for batch_id in pending:
             path, fs = self._marker(recorded[batch_id])
             fs.create(path, True).close()
@@ -111,7 +148,7 @@ class CuratedStore:
         """The curated listings: stored rows whose latest priced snapshot lists a school."""
         if not self.exists():
             return self.spark.createDataFrame([], _curated_schema(self.spark))
-        stored = self.spark.read.parquet(self.table).where(F.col("curated"))
+        stored = self._stored(list(self._state()[1].values())).where(F.col("curated"))
         return stored.select(*[F.col("day").alias("date") if c == "date" else F.col(c)
                                for c in CURATED_COLUMNS])
 

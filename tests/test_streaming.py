@@ -111,3 +111,25 @@ def test_incremental_store_skips_merged_batches_and_equals_curation(spark):
     before = spark_rows(store.curated())
     assert store.merge(raw.limit(50), "day=2025-03-01") is False
     assert spark_rows(store.curated()) == before
+
+
+def test_stopped_merge_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    from homesift.operators.curated_store import CuratedStore
+    raw = curation.listings(spark, data_dir("odd"))
+    store = CuratedStore(spark, str(tmp_path / "store"), buckets=3)
+    assert store.curated().count() == 0
+    early = raw.where("ingested_at < '2025-09-01'")
+    assert store.merge(early, "early")
+    before = spark_rows(store.curated())
+
+    def stop(live):
+        raise InterruptedError
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(store, "_publish", stop)
+        store.merge(raw, "all")
+    # A store opened anew keeps its number of buckets, whatever is asked for.
+    again = CuratedStore(spark, str(tmp_path / "store"), buckets=5)
+    assert again.buckets == 3 and not again.is_merged("all") and spark_rows(again.curated()) == before
+    assert again.merge(raw, "all") and again.merge(early, "late copy") and again.merge(early, "later copy")
+    assert spark_rows(again.curated()) == spark_rows(curation.curated_rows(spark, data_dir("odd")))
