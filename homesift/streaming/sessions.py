@@ -20,7 +20,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -59,7 +59,7 @@ def search_outcomes(prefs: DataFrame, curated: DataFrame) -> DataFrame:
     return answer.join(arrays, "request_id", "left")
 
 
-def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) -> tuple[DataFrame, DataFrame]:
+def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) -> tuple[DataFrame, Row]:
     """(outcomes by request_id, the single outcome of a turn without a readable message)."""
     prefs = R.preferences(read_replies(spark, source_dir), "lenient")
     by_request = search_outcomes(prefs, curated)
@@ -67,8 +67,7 @@ def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) ->
         [(0, None, None, None, None, None, None, [], "no_reply")],
         "request_id bigint, budget bigint, state string, city string, beds int, baths double, "
         "sqft int, present_keys array<string>, parse_status string")
-    default = search_outcomes(nothing, curated).drop("request_id").withColumn("_one", F.lit(1))
-    return by_request, default
+    return by_request, search_outcomes(nothing, curated).first()
 
 
 def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -118,19 +117,20 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     known = by_request.select(
         "request_id", F.lit(True).alias("_known"), F.col("response").alias("_r"),
         F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"), F.col("cand_pids").alias("_p"))
-    joined = (
-        turns.select("session_id", "turn_no", "utterance", "request_id")
-        .join(known, "request_id", "left")
-        .withColumn("_one", F.lit(1))
-        .join(default, "_one", "left")
-    )
+    joined = turns.select("session_id", "turn_no", "utterance", "request_id").join(known, "request_id", "left")
+
+    def listed(name: str) -> Column:
+        """The default's shortlist, a single one for all turns, as a constant."""
+        values = F.array(*[F.lit(v) for v in default[name]]) if default[name] is not None else F.lit(None)
+        return values.cast("array<string>")
+
     pick = F.coalesce(F.col("_known"), F.lit(False))
     routed_in = joined.select(
         "session_id", "turn_no", F.lower("utterance").alias("typed_lc"), "request_id",
-        F.when(pick, F.col("_r")).otherwise(F.col("response")).alias("response"),
-        F.when(pick, F.col("_lc")).otherwise(F.col("cand_lc")).alias("cand_lc"),
-        F.when(pick, F.col("_a")).otherwise(F.col("cand_addr")).alias("cand_addr"),
-        F.when(pick, F.col("_p")).otherwise(F.col("cand_pids")).alias("cand_pids"),
+        F.when(pick, F.col("_r")).otherwise(F.lit(default["response"])).alias("response"),
+        F.when(pick, F.col("_lc")).otherwise(listed("cand_lc")).alias("cand_lc"),
+        F.when(pick, F.col("_a")).otherwise(listed("cand_addr")).alias("cand_addr"),
+        F.when(pick, F.col("_p")).otherwise(listed("cand_pids")).alias("cand_pids"),
     )
     routed = routed_in.groupBy("session_id").applyInPandasWithState(
         _route_session, ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
