@@ -109,7 +109,9 @@ def test_incremental_store_skips_merged_batches_and_equals_curation(spark):
     assert spark_rows(full) == spark_rows(curation.curated_rows(spark, src))
     store = CuratedStore(spark, root)
     before = spark_rows(store.curated())
-    assert store.merge(raw.limit(50), "day=2025-03-01") is False
+    # A day is recorded with the number of rows that it had.
+    rows = raw.where(curation.ingest_day() == "2025-03-01").count()
+    assert store.merge(raw.limit(50), f"day=2025-03-01,rows={rows}") is False
     assert spark_rows(store.curated()) == before
 
 
