@@ -109,3 +109,9 @@ def test_patterns_discover_what_no_rule_knows(spark):
 def test_rules_read_long_runs_in_one_pass(text):
     assert personal_data.known_entities(text) == []
     list(personal_data.other_identifiers(text, []))
+
+
+def test_address_parts_may_have_many_leading_zeros():
+    zeros = "0" * 5000
+    found = personal_data.known_entities(f"{zeros}1.2.3.{zeros} 1.2.3.256")
+    assert [kind for _, kind, _ in found] == [1]
