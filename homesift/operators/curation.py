@@ -78,15 +78,13 @@ def latest_snapshot(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_listing_rows(df: DataFrame) -> DataFrame:
-    """Latest priced snapshot per pid with all listing columns, ``snapshot_id`` and ``day``."""
-    return latest_per_pid(
-        priced(df).select("snapshot_id", *LISTING_COLUMNS, "day"),
-        LISTING_COLUMNS + ["snapshot_id", "day"],
-    )
+def latest_listing_rows(df: DataFrame, columns: list[str] = LISTING_COLUMNS) -> DataFrame:
+    """Latest priced snapshot per pid with the listing ``columns``, ``snapshot_id`` and ``day``."""
+    carried = ["pid", *[c for c in columns if c != "pid"]]
+    return latest_per_pid(priced(df).select("snapshot_id", *carried, "day"), [*carried, "snapshot_id", "day"])
 
 
-def curate_latest(latest: DataFrame) -> DataFrame:
+def curate_latest(latest: DataFrame, columns: list[str] = CURATED_COLUMNS) -> DataFrame:
     """Curated rows from per-pid latest snapshots: keep those with at least one school.
 
     ``date`` becomes the day; ``max_rating`` counts JSON-integer ratings only;
@@ -94,23 +92,26 @@ def curate_latest(latest: DataFrame) -> DataFrame:
     ``min_distance_num`` compares distances read as numbers.
     """
     schools = S.parse_schools(F.col("great_schools_rating"), "rating", "distance")
+    figures = {"date": F.col("day"), "max_rating": S.max_rating(F.col("_schools")),
+               "min_distance": S.min_distance(F.col("_schools")),
+               "min_distance_num": S.min_distance_num(F.col("_schools"))}
     # The element count comes from a light scan of the text; filtering on the parsed array
     # instead would make Catalyst parse each text twice (in the filter and the projection).
     return (
         latest.where(S.has_elements(F.col("great_schools_rating")))
         .withColumn("_schools", schools)
-        .select(
-            *[F.col("day").alias("date") if c == "date" else F.col(c) for c in LISTING_COLUMNS],
-            S.max_rating(F.col("_schools")).alias("max_rating"),
-            S.min_distance(F.col("_schools")).alias("min_distance"),
-            S.min_distance_num(F.col("_schools")).alias("min_distance_num"),
-        )
+        .select(*[figures[c].alias(c) if c in figures else F.col(c) for c in columns])
     )
 
 
-def curate(listings_daily: DataFrame) -> DataFrame:
-    """Curated listings: one row per pid whose latest priced snapshot lists a school."""
-    return curate_latest(latest_listing_rows(listings_daily))
+def curate(listings_daily: DataFrame, columns: list[str] = CURATED_COLUMNS) -> DataFrame:
+    """Curated listings: one row per pid whose latest priced snapshot lists a school.
+
+    The latest snapshot travels as one value, of which Spark can't leave out parts by itself:
+    name the ``columns`` that are needed, and only those are read and shuffled.
+    """
+    needed = [c for c in LISTING_COLUMNS if c in columns or c == "great_schools_rating"]
+    return curate_latest(latest_listing_rows(listings_daily, needed), columns)
 
 
 def explode_schools(listings_daily: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ least the price floor. Unset criteria must not turn the match into a nested-loop
 1. Requests are reduced to their distinct criteria sets; each set is matched once.
 2. Each set has a *mask* saying which equality criteria it uses. Each listing is projected
    once per mask in use (at most 16), with the keys outside the mask set to NULL.
-3. Sets and projected listings meet in a hash join on (mask, state, city, beds, baths);
-   budget and area are residual conditions of that join.
+3. Sets and projected listings meet in a hash join on their ``facts`` (the mask and the
+   keys under it); budget and area are residual conditions of that join.
+4. Listings are dealt into ``PARTS`` parts and every set visits each part. So the listings that
+   meet under one key, such as all of them for a request without equality criteria, are spread
+   over as many tasks.
 
 Shortlists rank by price first, so a budget only cuts a prefix off a ranking: shortlists are
 computed per criteria set *without* the budget, and each request then keeps the prefix
-within its budget. Per set only a short prefix of the ranking is kept, limited map-side
-(see ``top_distinct_addresses``), so matched pairs are never shuffled. A listing's long text
-columns never travel through the match; they are joined back to the kept rows at the end.
+within its budget. Each part ranks its own pairs where the join left them, and only its best
+few are shuffled (see ``top_distinct_addresses``). A listing's long text columns never travel
+through the match; they are joined back to the kept rows at the end.
 """
 
 from __future__ import annotations
@@ -25,10 +28,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import PRICE_FLOOR, SHORTLIST_SIZE
-from homesift.sources.tables import materialize
 
+PARTS = 16  # tasks that share the listings under one key
 EQUALITY_KEYS = ("state", "city", "beds", "baths")
 CRITERIA = ("budget", "state", "city", "beds", "baths", "sqft")
+MATCH_COLUMNS = ["pid", "address", "price", "sqft", *EQUALITY_KEYS]
+SHOWN_COLUMNS = [*MATCH_COLUMNS, "description"]
 
 
 def normalize_criteria(df: DataFrame) -> DataFrame:
@@ -67,31 +72,39 @@ def criteria_sets(requests: DataFrame, with_budget: bool) -> tuple[DataFrame, Da
     return req, sets
 
 
-def match_sets(sets: DataFrame, candidates: DataFrame, price_floor: int = PRICE_FLOOR) -> DataFrame:
+def match_sets(sets: DataFrame, candidates: DataFrame, price_floor: int = PRICE_FLOOR,
+               keep_places: bool = False) -> DataFrame:
     """All (set, candidate) pairs: ``set_key`` plus the candidate's columns.
 
-    ``candidates`` must carry price, sqft and the four equality keys. A NULL listing value
-    never meets a set criterion; bounds are inclusive.
+    ``candidates`` must carry pid, address, price, sqft and the four equality keys. A NULL
+    listing value never meets a set criterion; bounds are inclusive. With ``keep_places`` the
+    pairs also carry ``part`` and ``facts``, by which they are partitioned.
     """
     masks = sorted(r[0] for r in sets.select("mask").distinct().collect())  # at most 16
     cand = candidates.where(F.col("price") >= F.lit(price_floor))
-    if not masks:
-        return cand.limit(0).withColumn("set_key", F.lit(None).cast("string"))
-    cand_cols = cand.columns
-    cand = cand.withColumn("_mask", F.explode(F.array(*[F.lit(m) for m in masks])))
-    for i, k in enumerate(EQUALITY_KEYS):
-        cand = cand.withColumn(f"_k_{k}", F.when((F.col("_mask").bitwiseAND(1 << i)) != 0, F.col(k)))
-    q = sets.select(
-        "set_key", F.col("mask").alias("_q_mask"),
-        *[F.col(k).alias(f"_q_{k}") for k in EQUALITY_KEYS],
-        F.col("sqft").alias("_q_sqft"),
-        (F.col("budget") if "budget" in sets.columns else F.lit(None).cast("bigint")).alias("_q_budget"),
+    # Fields of a struct compare with NULL equal to NULL, so this stays a plain equality join. Spark
+    # rewrites floating-point join keys, which would hide how the rows are partitioned: baths are
+    # compared as text, in which adding 0.0 leaves no negative zero.
+    values = {k: F.col(k) for k in EQUALITY_KEYS} | {"baths": (F.col("baths") + F.lit(0.0)).cast("string")}
+    facts = F.struct("mask", *[
+        F.when((F.col("mask").bitwiseAND(1 << i)) != 0, values[k]).alias(k) for i, k in enumerate(EQUALITY_KEYS)])
+    dealt = (
+        cand.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
+        .withColumn("facts", facts)
+        .withColumn("part", F.pmod(F.xxhash64("pid", "address", "price"), F.lit(PARTS)).cast("int"))
     )
-    cond = [F.col("_mask") == F.col("_q_mask")]
-    cond += [F.col(f"_k_{k}").eqNullSafe(F.col(f"_q_{k}")) for k in EQUALITY_KEYS]
-    cond.append(F.col("_q_budget").isNull() | (F.col("price") <= F.col("_q_budget")))
-    cond.append(F.col("_q_sqft").isNull() | (F.col("sqft") >= F.col("_q_sqft")))
-    return cand.join(q, reduce(lambda a, b: a & b, cond), "inner").select("set_key", *cand_cols)
+    if keep_places:
+        dealt = dealt.repartition("part", "facts")
+    asked = sets.select(
+        "set_key", facts.alias("_facts"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"),
+        F.col("sqft").alias("_sqft"),
+        (F.col("budget") if "budget" in sets.columns else F.lit(None).cast("bigint")).alias("_budget"),
+    )
+    within = (F.col("_budget").isNull() | (F.col("price") <= F.col("_budget"))) & (
+        F.col("_sqft").isNull() | (F.col("sqft") >= F.col("_sqft")))
+    places = ["part", "facts"] if keep_places else []
+    return dealt.join(asked, (F.col("part") == F.col("_part")) & (F.col("facts") == F.col("_facts")) & within).select(
+        "set_key", *places, *candidates.columns)
 
 
 def match_pairs(requests: DataFrame, candidates: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
@@ -103,45 +116,21 @@ def match_pairs(requests: DataFrame, candidates: DataFrame, ids: list[str] | tup
 
 
 def top_distinct_addresses(pairs: DataFrame, order: list[Column], carry: list[str], k: int,
-                           first_limit: int | None = None) -> DataFrame:
+                           places: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Per ``set_key`` the first ``k`` rows with distinct addresses by the sort ``order``.
 
-    The first k distinct addresses of a ranking all lie in its shortest prefix that holds k
-    distinct addresses. So each round keeps only the first ``limit`` rows per set — a
-    ``row_number() <= limit`` window, which Spark limits map-side before the shuffle, so
-    the pairs themselves never cross the network — and a set is settled when that prefix
-    holds k distinct addresses or is its whole ranking. Unsettled sets (many repeats of
-    one address near the top) go round again with a four times longer prefix.
+    ``places`` names columns by which the pairs are partitioned already. An address among the
+    first k of the whole ranking is also among the first k where its best row lies, so each
+    place picks its own first k without a shuffle, and only those are gathered per set.
     """
-    limit = first_limit or 2 * k
-    rank = list(order)
-    settled_parts = []
-    pending = None
-    while True:
-        cand = pairs if pending is None else pairs.join(pending, "set_key", "left_semi")
-        top = materialize(
-            cand.withColumn("_r", F.row_number().over(Window.partitionBy("set_key").orderBy(*rank)))
-            .where(F.col("_r") <= limit)
-        )
-        stats = top.groupBy("set_key").agg(
-            F.count(F.lit(1)).alias("_n"),
-            (F.count_distinct("address") + F.max(F.col("address").isNull().cast("int"))).alias("_d"),
-        )
-        open_sets = stats.where((F.col("_n") >= limit) & (F.col("_d") < k)).select("set_key")
-        settled_parts.append(top.join(open_sets, "set_key", "left_anti"))
-        if open_sets.isEmpty():
-            break
-        pending = materialize(open_sets)
-        limit *= 4
-    top = reduce(DataFrame.unionByName, settled_parts)
-    firsts = top.withColumn(
-        "_a", F.row_number().over(Window.partitionBy("set_key", "address").orderBy(*rank))
-    ).where(F.col("_a") == 1)
-    return (
-        firsts.withColumn("position", F.row_number().over(Window.partitionBy("set_key").orderBy(*rank)))
-        .where(F.col("position") <= k)
-        .select("set_key", F.col("position").cast("int").alias("position"), *carry)
-    )
+    def first_k(rows: DataFrame, by: list[str]) -> DataFrame:
+        best = rows.withColumn("_a", F.row_number().over(
+            Window.partitionBy(*by, "set_key", "address").orderBy(*order))).where("_a = 1")
+        return best.withColumn("position", F.row_number().over(
+            Window.partitionBy(*by, "set_key").orderBy(*order))).where(F.col("position") <= k)
+
+    local = first_k(pairs, list(places)) if places else pairs
+    return first_k(local, []).select("set_key", F.col("position").cast("int").alias("position"), *carry)
 
 
 def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[str],
@@ -155,7 +144,7 @@ def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[st
     one address). Output: ``ids``, ``position`` (1-based, no gaps) and the ``carry`` columns.
     """
     req, sets = criteria_sets(requests, with_budget=False)
-    pairs = match_sets(sets, candidates, price_floor)
+    pairs = match_sets(sets, candidates, price_floor, keep_places=True)
     names = []
     for i, spec in enumerate(order):
         col = F.col(spec.lstrip("-").rstrip("?"))
@@ -164,7 +153,7 @@ def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[st
         key = key.desc_nulls_last() if spec.startswith("-") else (
             key.asc_nulls_first() if spec.endswith("?") else key.asc_nulls_last())
         names.append(key)
-    top = top_distinct_addresses(pairs, names, carry, k)
+    top = top_distinct_addresses(pairs, names, carry, k, ["part", "facts"])
     budget = F.col("budget")
     return (
         req.select(*ids, "set_key", "budget")
@@ -175,7 +164,7 @@ def ranked_shortlists(requests: DataFrame, candidates: DataFrame, order: list[st
 
 
 def curated_candidates(curated: DataFrame) -> DataFrame:
-    return curated.select("pid", "address", "price", "sqft", *EQUALITY_KEYS)
+    return curated.select(*MATCH_COLUMNS)
 
 
 def curated_shortlists(requests: DataFrame, curated: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
@@ -197,10 +186,23 @@ def snapshot_candidates(snapshots: DataFrame) -> DataFrame:
 
     Only these narrow columns are de-duplicated, so long text never crosses that shuffle.
     """
-    return (snapshots.select("snapshot_id", "pid", "address", "price", "sqft", *EQUALITY_KEYS)
+    return (snapshots.select("snapshot_id", *MATCH_COLUMNS)
             .dropDuplicates(["snapshot_id"]))
 
 
+def best_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Of the snapshots that agree in address and criteria columns, the one that ranks first.
+
+    The others match the same requests and can't win the address, so years of daily copies of a
+    listing leave one row for each set of facts it ever had. Combined map-side.
+    """
+    facts = ["address", "sqft", *EQUALITY_KEYS]
+    # The least struct: lowest price, then pid with NULL first, then the newest snapshot.
+    rank = F.struct("price", "pid", F.bitwise_not("snapshot_id").alias("age"))
+    return snapshots.groupBy(*facts).agg(F.min(rank).alias("b")).select(
+        F.bitwise_not("b.age").alias("snapshot_id"), "b.pid", "b.price", *facts)
+
+
 def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame,
                         ids: list[str] | tuple[str, ...] = ("request_id",),
                         k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
@@ -209,7 +211,7 @@ def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame,
     snapshots kept."""
     order = ["price", "pid?", "-snapshot_id"]
     top = ranked_shortlists(
-        requests, snapshot_candidates(snapshots.where(F.col("price") >= F.lit(price_floor))),
+        requests, best_snapshots(snapshots.where(F.col("price") >= F.lit(price_floor))),
         order, ["snapshot_id", "price"], ids=ids, k=k, price_floor=price_floor,
     )
     kept = top.select("snapshot_id").distinct()
@@ -253,28 +255,18 @@ def match_counts(requests: DataFrame, candidates: DataFrame, k: int = SHORTLIST_
 
 
 def approx_match_counts(requests: DataFrame, candidates: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
-                        exact_below: int = 200, rsd: float = 0.01,
-                        price_floor: int = PRICE_FLOOR) -> DataFrame:
-    """Estimated distinct matching addresses per request.
+                        log_size: int = 14, price_floor: int = PRICE_FLOOR) -> DataFrame:
+    """Estimated distinct matching addresses per request, from one pass over the listings.
 
-    A HyperLogLog++ sketch per criteria set (combined map-side, so no per-address shuffle)
-    gives the estimate; sets whose estimate is below ``exact_below`` are recounted exactly,
-    which keeps small answers exact at the cost of a shuffle over small sets only.
+    Each criteria set keeps a theta sketch of its addresses, combined map-side, so the addresses
+    themselves are never shuffled. A sketch is exact up to 2 ** ``log_size`` addresses; beyond
+    that its standard error is 1 / sqrt(2 ** ``log_size``), 0.8 % by default. Missing addresses count as one.
     """
     req, sets = criteria_sets(requests, with_budget=True)
-    pairs = match_sets(sets, candidates, price_floor)
-    approx = pairs.groupBy("set_key").agg(
-        (F.approx_count_distinct("address", rsd)
-         + F.max(F.col("address").isNull().cast("int"))).alias("approx")
-    )
-    small = approx.where(F.col("approx") < exact_below).select("set_key")
-    exact = (
-        pairs.join(small, "set_key", "left_semi")
-        .groupBy("set_key", "address").agg(F.lit(1).alias("_one"))
-        .groupBy("set_key").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    per_set = approx.join(exact, "set_key", "left").select(
-        "set_key", F.coalesce("exact", "approx").alias("estimate"))
+    # Sketches skip empty text, so every address gets a mark in front.
+    address = F.coalesce(F.concat(F.lit("="), "address"), F.lit("none"))
+    per_set = match_sets(sets, candidates, price_floor).groupBy("set_key").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(address, log_size)).alias("estimate"))
     everyone = requests.select(*ids).join(req.select(*ids, "set_key"), list(ids), "left")
     return everyone.join(per_set, "set_key", "left").select(
         *ids, F.coalesce("estimate", F.lit(0)).cast("bigint").alias("addresses_approx"))

@@ -40,18 +40,18 @@ def _workspace_table(df: DataFrame, name: str) -> DataFrame:
 # ---- requests against curated listings ---------------------------------------------------
 
 def match_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.match_pairs(requests(spark, source_dir), cand).select(
         "request_id", "pid", "address", "price")
 
 
 def distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.distinct_address_matches(requests(spark, source_dir), cand)
 
 
 def request_shortlists(spark: SparkSession, source_dir: str, k: int = SHORTLIST_SIZE) -> DataFrame:
-    curated = T.materialize(curated_rows(spark, source_dir))
+    curated = T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
     return M.curated_shortlists(requests(spark, source_dir), curated, k=k)
 
 
@@ -61,17 +61,17 @@ def top_k_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def request_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.match_counts(requests(spark, source_dir), cand)
 
 
 def approx_request_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.approx_match_counts(requests(spark, source_dir), cand)
 
 
 def requests_without_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.requests_without_match(requests(spark, source_dir), cand)
 
 
@@ -99,7 +99,7 @@ def entry_two_bed_under_400k(spark: SparkSession, source_dir: str) -> DataFrame:
         [(1, 400000, None, None, 2, None, None)],
         "request_id bigint, budget bigint, state string, city string, beds int, baths double, sqft int",
     )
-    return M.curated_shortlists(one, curated_rows(spark, source_dir)).select(
+    return M.curated_shortlists(one, T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))).select(
         "position", "pid", "address", "city", "state", "price", "beds", "baths", "sqft"
     ).orderBy("position")
 
@@ -117,7 +117,7 @@ def shortlist_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def format_listing_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.format_listing_details(curated_rows(spark, source_dir))
+    return P.format_listing_details(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
 
 
 def compose_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,14 +189,14 @@ def message_shortlists_of(prefs: DataFrame, curated: DataFrame, strict: bool = F
 
 def message_shortlists(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_shortlists_of(T.materialize(parse_preferences(spark, source_dir)),
-                                 T.materialize(curated_rows(spark, source_dir)))
+                                 T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS)))
 
 
 def match_present_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict-mode pairs: a key present with a NULL value is applied and matches nothing."""
     prefs = R.criteria_for_matching(T.materialize(parse_preferences_strict(spark, source_dir)),
                                     apply_present_nulls=True)
-    cand = M.curated_candidates(curated_rows(spark, source_dir))
+    cand = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
     return M.match_pairs(prefs, cand).select("request_id", "pid", "address", "price")
 
 
@@ -214,7 +214,7 @@ def free_standing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answers to free-standing messages; the responses and the rejected replies are written."""
-    curated = T.materialize(curated_rows(spark, source_dir))
+    curated = T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
     _workspace_table(R.rejected_replies(read), "message_rejects")
@@ -225,7 +225,7 @@ def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def answer_messages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
-    return answers(R.preferences(read, "strict"), T.materialize(curated_rows(spark, source_dir)),
+    return answers(R.preferences(read, "strict"), T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS)),
                    strict=True)
 
 
@@ -233,12 +233,12 @@ def answer_messages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def detect_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     from homesift.operators import offline as O
-    return O.detect_cities(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir)))
+    return O.detect_cities(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir, ["city"])))
 
 
 def extract_preferences_offline(spark: SparkSession, source_dir: str) -> DataFrame:
     from homesift.operators import offline as O
-    return O.extract_offline(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir)))
+    return O.extract_offline(messages(spark, source_dir), O.towns(curated_rows(spark, source_dir, ["city"])))
 
 
 # ---- asking a chat model -------------------------------------------------------------------

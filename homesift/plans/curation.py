@@ -38,9 +38,9 @@ def listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.read_table(spark, source_dir, "listings_daily")
 
 
-def curated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def curated_rows(spark: SparkSession, source_dir: str, columns: list[str] = C.CURATED_COLUMNS) -> DataFrame:
     """The curated listings as a lazy DataFrame, without writing any table."""
-    return C.curate(listings(spark, source_dir))
+    return C.curate(listings(spark, source_dir), columns)
 
 
 def register_source(spark: SparkSession, source_dir: str, names: CatalogNames = DEFAULT_NAMES) -> str:
@@ -117,15 +117,15 @@ def explode_schools(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def max_school_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.max_school_rating(curated_rows(spark, source_dir))
+    return C.max_school_rating(curated_rows(spark, source_dir, ["pid", "max_rating"]))
 
 
 def min_school_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.min_school_distance(curated_rows(spark, source_dir))
+    return C.min_school_distance(curated_rows(spark, source_dir, ["pid", "min_distance", "min_distance_num"]))
 
 
 def town_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.town_vocabulary(curated_rows(spark, source_dir))
+    return C.town_vocabulary(curated_rows(spark, source_dir, ["state", "city"]))
 
 
 def ingested_before(day: dt.date):

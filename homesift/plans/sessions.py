@@ -46,7 +46,7 @@ class Replay:
         self.turns = turns(spark, source_dir)
         prefs = R.preferences(read_replies(spark, source_dir), "lenient")
         crit = materialize(R.criteria_for_matching(turn_preferences(self.turns, prefs)))
-        curated = materialize(curated_rows(spark, source_dir))
+        curated = materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
         self.descriptions = curated.select("pid", "description")
         self.lists = materialize(M.curated_shortlists(crit, curated, ids=TURN_KEY).drop("description"))
         self.routed = materialize(X.route(self.turns, self.lists))
@@ -102,7 +102,7 @@ def answer_sessions_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     prefs = R.preferences(read_replies(spark, source_dir), "strict")
     crit = materialize(turn_preferences(kept, prefs).withColumn(
         "request_id", F.concat_ws(":", "session_id", "turn_no")))
-    out = answers(crit.drop("session_id", "turn_no"), materialize(curated_rows(spark, source_dir)),
+    out = answers(crit.drop("session_id", "turn_no"), materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS)),
                   strict=True)
     return crit.select(*TURN_KEY, "request_id").join(out, "request_id").select(
         *TURN_KEY, "parse_status", "shortlist_size", "response")

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from homesift.operators.matching import match_pairs, top_distinct_addresses
+from homesift.operators.matching import match_pairs, snapshot_shortlists, top_distinct_addresses
 
 
 def brute_top(rows, k):
@@ -27,22 +27,36 @@ pair_rows = st.lists(
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=pair_rows, k=st.integers(1, 4), first=st.integers(1, 3))
-def test_top_distinct_addresses(spark, rows, k, first):
+@given(rows=pair_rows, k=st.integers(1, 4), parts=st.integers(1, 3))
+def test_top_distinct_addresses(spark, rows, k, parts):
     df = spark.createDataFrame(rows, "set_key string, address string, price long, pid string")
+    df = df.withColumn("part", F.pmod(F.hash("pid"), F.lit(parts)))
     got = {(r.set_key, r.position): (r.pid, r.price) for r in top_distinct_addresses(
-        df, [F.col("price"), F.col("pid")], ["pid", "price"], k, first_limit=first).collect()}
+        df, [F.col("price"), F.col("pid")], ["pid", "price"], k, ["part"]).collect()}
     assert got == brute_top(rows, k)
 
 
-def test_widening_rounds_when_one_address_fills_the_top(spark):
-    # Made-up ranking: the 30 cheapest rows all carry one address.
-    rows = [("s", "same", 30000 + i, f"p{i:03d}") for i in range(30)]
+def test_one_address_fills_the_top(spark):
+    # Made-up ranking: the 3,000 cheapest rows all carry one address.
+    rows = [("s", "same", 30000 + i, f"p{i:04d}") for i in range(3000)]
     rows += [("s", f"other{i}", 40000 + i, f"q{i:03d}") for i in range(5)]
     df = spark.createDataFrame(rows, "set_key string, address string, price long, pid string")
+    df = df.withColumn("part", F.pmod(F.hash("pid"), F.lit(7)))
     got = [(r.position, r.pid) for r in top_distinct_addresses(
-        df, [F.col("price"), F.col("pid")], ["pid", "price"], 4, first_limit=2).orderBy("position").collect()]
-    assert got == [(1, "p000"), (2, "q000"), (3, "q001"), (4, "q002")]
+        df, [F.col("price"), F.col("pid")], ["pid", "price"], 4, ["part"]).orderBy("position").collect()]
+    assert got == [(1, "p0000"), (2, "q000"), (3, "q001"), (4, "q002")]
+
+
+def test_history_of_one_address_fills_the_top_of_a_snapshot_search(spark):
+    # Made-up history: 3,000 cheap snapshots of one address, in two sizes, then two other homes.
+    rows = [(i, "p1", "1 A St", 30000 + i % 1500, 900 + i % 2, "AL", "Xville", 2, 1.0, "old") for i in range(3000)]
+    rows += [(4000, None, "2 B St", 90000, 900, "AL", "Xville", 2, 1.0, "x"), (4001, "p3", None, 95000, None, "AL", "Xville", 2, 1.0, "y")]
+    snaps = spark.createDataFrame(rows + rows[:5], "snapshot_id long, pid string, address string, price long, sqft int, "
+                                  "state string, city string, beds int, baths double, description string")
+    asked = spark.createDataFrame([(1, None, "AL", None, None, None, None), (2, None, None, None, None, None, 901)],
+                                  "request_id long, budget long, state string, city string, beds int, baths double, sqft int")
+    got = sorted((r.request_id, r.position, r.snapshot_id) for r in snapshot_shortlists(asked, snaps).collect())
+    assert got == [(1, 1, 1500), (1, 2, 4000), (1, 3, 4001), (2, 1, 1501)]
 
 
 def test_criteria_that_are_unset_or_null_text(spark):

@@ -2,9 +2,6 @@
 
 import re
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
 from homesift.operators import curation as C
 from homesift.operators import matching as M
 from homesift.operators import replies as R
@@ -34,18 +31,27 @@ def test_matching_uses_hash_joins_only(spark):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_shortlist_prefix_is_limited_before_the_shuffle(spark):
-    pairs = spark.range(1000).select(
-        (F.col("id") % 7).cast("string").alias("set_key"),
-        (F.col("id") % 50).cast("string").alias("address"),
-        (F.col("id") * 13 % 997).alias("price"), F.col("id").cast("string").alias("pid"))
-    rank = [F.col("price"), F.col("pid")]
-    limited = pairs.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("set_key").orderBy(*rank))
-    ).where("_r <= 40")
-    plan = plan_of(limited)
-    partial = plan.index("WindowGroupLimit")
-    assert plan.count("WindowGroupLimit") == 2 and partial < plan.rindex("Exchange")
+def test_only_the_first_few_pairs_are_shuffled(spark):
+    """Pairs are ranked where the join leaves them, whether it broadcasts the criteria or not."""
+    src = data_dir("sf0.001")
+    curated = curation.curated_rows(spark, src, M.MATCH_COLUMNS)
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            plan = plan_of(M.ranked_shortlists(advisor.requests(spark, src), curated, ["price", "pid"], ["pid", "price"]))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        top_down = re.findall(r"(Window \[row_number|Exchange hashpartitioning\((?:set_key|part|facts)\S*|(?:SortMerge|BroadcastHash)Join \[part)", plan)
+        join = next(i for i, step in enumerate(top_down) if "Join" in step)
+        ranked = [i for i, step in enumerate(top_down[:join]) if "Window" in step]
+        assert len(ranked) == 4 and not any("Exchange" in step for step in top_down[ranked[2]:join])
+
+
+def test_counting_reads_no_long_texts(spark):
+    src = data_dir("sf0.001")
+    for job in (advisor.request_match_counts, advisor.approx_request_match_counts, curation.town_vocabulary):
+        plan = plan_of(job(spark, src))
+        assert "description" not in plan and plan.count("FileScan") <= 4
 
 
 def test_python_runs_only_for_strict_json(spark):
