@@ -18,3 +18,8 @@ def snapshot_day(text: Column) -> Column:
     '08/02/2025', '', '0000-00-00' and impossible days such as '2025-02-30' give NULL.
     """
     return F.regexp_extract(text, _DAY_PREFIX, 1).try_cast("date")
+
+
+def utc_day(moment: Column) -> Column:
+    """Calendar day in UTC of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift.functions import schools as S
-from homesift.functions.dates import snapshot_day
+from homesift.functions.dates import snapshot_day, utc_day
 from homesift.sources.tables import LISTING_COLUMNS
 
 CURATED_COLUMNS = LISTING_COLUMNS + ["max_rating", "min_distance", "min_distance_num"]
@@ -223,3 +223,14 @@ def price_changes(listings_daily: DataFrame) -> DataFrame:
         .select("pid", "day", "previous_day", "previous_price", "price",
                 (F.col("price") - F.col("previous_price")).alias("change"))
     )
+
+
+def active_listings(curated: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Curated listings that no notice withdrew on or after the UTC day of their snapshot.
+
+    A home listed again on a later day stays. Where a listing has no day, any notice counts.
+    """
+    last = withdrawals.where(F.col("pid").isNotNull()).groupBy("pid").agg(
+        F.max(utc_day(F.col("withdrawn_at"))).alias("_withdrawn"))
+    on_market = F.col("_withdrawn").isNull() | F.coalesce(F.col("_withdrawn") < F.col("date"), F.lit(False))
+    return curated.join(last, "pid", "left").where(on_market).select(*curated.columns)

@@ -19,7 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homesift.functions.formatting import UNKNOWN_ADDRESS
+
 TURN_KEY = ("session_id", "turn_no")
+BEFORE_ALL = -(2 ** 31)  # number of no real turn, lower than all
 
 ROUTED_SCHEMA = (
     "session_id bigint, turn_no int, action string, state_turn_before int, "
@@ -46,6 +49,9 @@ def _route_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ):
             if sid != session:
                 session, state_lc, state_addr, state_turn = sid, [], [], None
+            if typed is None:  # the shortlist that the session begins with
+                state_lc, state_addr, state_turn = list(cand_lc), list(cand_addr), int(tno)
+                continue
             hit = -1
             for i, address in enumerate(state_lc):
                 if address is not None and address.startswith(typed):
@@ -88,11 +94,14 @@ def candidate_arrays(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
 
 def route(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
     """Route every distinct turn (see module doc). ``turn_lists`` holds, per turn, the
-    shortlist a search at that turn produces (session_id, turn_no, position, address, ...)."""
+    shortlist a search at that turn produces (session_id, turn_no, position, address, ...).
+    Lists of the turn ``BEFORE_ALL`` are those that their sessions begin with."""
     from homesift.sources.tables import ship_package
 
     ship_package(turns.sparkSession)
-    arrays = candidate_arrays(turns, turn_lists)
+    begun = turn_lists.where(F.col("turn_no") == BEFORE_ALL).select(
+        *TURN_KEY, F.lit(None).cast("string").alias("utterance")).distinct()
+    arrays = candidate_arrays(turns.select(*TURN_KEY, "utterance").union(begun), turn_lists)
     return (
         arrays.repartition("session_id")
         .sortWithinPartitions(*TURN_KEY)
@@ -100,11 +109,9 @@ def route(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
     )
 
 
-def route_responses(routed: DataFrame, turns: DataFrame, turn_lists: DataFrame,
-                    search_texts: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """The reply of each routed turn: a search's composed answer or a lookup's detail text.
+def detail_texts(routed: DataFrame, turn_lists: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """(session_id, turn_no, detail_text) of the turns that looked up an address.
 
-    ``search_texts`` holds (session_id, turn_no, response) for every turn as if it searched;
     ``descriptions`` (pid, description) is read only for the listings that lookups print, so
     shortlists need not carry long texts.
     """
@@ -119,7 +126,16 @@ def route_responses(routed: DataFrame, turns: DataFrame, turn_lists: DataFrame,
               ["session_id", "state_turn_before", "detail_position"])
         .join(descriptions, "pid", "left")
     )
-    detail = picked.select(*TURN_KEY, details_of(picked).alias("detail_text"))
+    return picked.select(*TURN_KEY, details_of(picked).alias("detail_text"))
+
+
+def route_responses(routed: DataFrame, turns: DataFrame, turn_lists: DataFrame,
+                    search_texts: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The reply of each routed turn: a search's composed answer or a lookup's detail text.
+
+    ``search_texts`` holds (session_id, turn_no, response) for every turn as if it searched.
+    """
+    detail = detail_texts(routed, turn_lists, descriptions)
     return (
         routed.join(turns.select(*TURN_KEY, "request_id"), list(TURN_KEY))
         .join(search_texts, list(TURN_KEY), "left")
@@ -208,3 +224,10 @@ def turns_until_quit(turns: DataFrame) -> DataFrame:
         .where(F.coalesce(F.col("_ended"), F.lit(0)) == 0)
         .select(*TURN_KEY, "utterance", "quits")
     )
+
+
+def describe_typed(routed: DataFrame, details: DataFrame) -> DataFrame:
+    """Every turn as a typed address: the listing's details, or a message that it is unknown."""
+    return routed.select(*TURN_KEY, (F.col("action") == "detail").alias("found")).join(
+        details, list(TURN_KEY), "left").select(
+        *TURN_KEY, "found", F.coalesce("detail_text", F.lit(UNKNOWN_ADDRESS)).alias("response"))

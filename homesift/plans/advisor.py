@@ -2,21 +2,26 @@
 
 Every job takes a Spark session and the folder of input tables. Buyer requests carry typed
 criteria; chat messages carry a stored model reply (or chunks of one) from which criteria
-are read. Curated listings are derived from the raw snapshots in the same plan.
+are read. Curated listings are derived from the raw snapshots in the same plan, unless the
+caller passes ``curated``, such as ``spark.table("listings.listings_curated")``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift import SHORTLIST_SIZE
+from homesift.functions.dates import utc_day
 from homesift.functions.formatting import UNKNOWN_ADDRESS
 from homesift.operators import curation as C
+from homesift.operators import history as H
 from homesift.operators import matching as M
 from homesift.operators import replies as R
 from homesift.operators import responses as P
-from homesift.plans.curation import curated_rows, listings
+from homesift.plans.curation import curated_rows, ingested_before, listings
 from homesift.sources import tables as T
 
 
@@ -37,6 +42,13 @@ def _workspace_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(T.replace_table(df, "spark_catalog", "advisor", name))
 
 
+def shown_listings(spark: SparkSession, source_dir: str, curated: DataFrame | None = None) -> DataFrame:
+    """What searches need of the ``curated`` listings; without any, they are curated once."""
+    if curated is not None:
+        return curated.select(*M.SHOWN_COLUMNS)
+    return T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
+
+
 # ---- requests against curated listings ---------------------------------------------------
 
 def match_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,9 +62,9 @@ def distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.distinct_address_matches(requests(spark, source_dir), cand)
 
 
-def request_shortlists(spark: SparkSession, source_dir: str, k: int = SHORTLIST_SIZE) -> DataFrame:
-    curated = T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
-    return M.curated_shortlists(requests(spark, source_dir), curated, k=k)
+def request_shortlists(spark: SparkSession, source_dir: str, k: int = SHORTLIST_SIZE,
+                       curated: DataFrame | None = None) -> DataFrame:
+    return M.curated_shortlists(requests(spark, source_dir), shown_listings(spark, source_dir, curated), k=k)
 
 
 def top_k_per_request(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,13 +137,61 @@ def compose_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.compose_responses(texts)
 
 
-def search_curated(spark: SparkSession, source_dir: str) -> DataFrame:
+def search_curated(spark: SparkSession, source_dir: str, curated: DataFrame | None = None) -> DataFrame:
     """First-generation answers: the listing text without the address invitation."""
-    texts = P.shortlist_text_for_all(requests(spark, source_dir), request_shortlists(spark, source_dir))
+    texts = P.shortlist_text_for_all(requests(spark, source_dir), request_shortlists(spark, source_dir, curated=curated))
     return P.compose_responses(texts, invite=False, keep=["lines"]).select(
         "request_id", F.col("lines").alias("matches"), "response")
 
 
+def search_published(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """``search_curated`` over an existing curated table, found by its catalog, schema and name."""
+    return search_curated(spark, source_dir, spark.table(table))
+
+
+# ---- after the first answer ---------------------------------------------------------------
+
+def saved_search_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Homes that begin to match a request after the day it was submitted, each reported once.
+
+    Requests meet the versions of the listings, not the listings of each day. A version that
+    already held on the day of the request means that its home is no news.
+    """
+    versions = T.materialize(H.curated_history(listings(spark, source_dir), M.MATCH_COLUMNS))
+    asked = requests(spark, source_dir).withColumn("asked_day", utc_day(F.col("submitted_at")))
+    pairs = M.match_pairs(asked, versions, ids=["request_id", "asked_day"]).where("valid_to is null or valid_to >= asked_day")
+    return pairs.groupBy("request_id", "pid", "asked_day").agg(
+        F.min(F.struct("valid_from", "address", "price")).alias("first")
+    ).where("first.valid_from > asked_day").select(
+        "request_id", "pid", F.col("first.valid_from").alias("alert_day"), "first.address", "first.price")
+
+
+def shortlist_refresh(spark: SparkSession, source_dir: str, day: str | dt.date = "2026-03-31") -> DataFrame:
+    """Answers sent by the end of ``day`` whose prices have changed since, with a new answer.
+
+    The shortlists as sent and their outdated listings are written as tables.
+    """
+    if isinstance(day, str):
+        day = dt.date.fromisoformat(day)
+    answered = requests(spark, source_dir).where(utc_day(F.col("submitted_at")) <= F.lit(day))
+    known = T.materialize(C.curate(listings(spark, source_dir).where(ingested_before(day)), M.SHOWN_COLUMNS))
+    sent = _workspace_table(M.curated_shortlists(answered, known).select("request_id", "position", "pid", "price"),
+                            "sent_shortlists")
+    latest = C.latest_listing_rows(listings(spark, source_dir), ["pid", "price"]).select(
+        "pid", F.col("price").alias("latest_price"))
+    stale = _workspace_table(sent.join(latest, "pid").where("price <> latest_price").select(
+        "request_id", "pid", F.col("price").alias("sent_price"), "latest_price"), "stale_shortlist_prices")
+    again = answered.join(stale, "request_id", "left_semi")
+    texts = P.shortlist_text_for_all(again, M.curated_shortlists(again, shown_listings(spark, source_dir)))
+    return (
+        answered.select("request_id")
+        .join(sent.groupBy("request_id").agg(F.count("*").cast("int").alias("sent")), "request_id", "left")
+        .join(stale.groupBy("request_id").agg(F.count("*").cast("int").alias("stale")), "request_id", "left")
+        .join(P.compose_responses(texts), "request_id", "left")
+        .select("request_id", F.coalesce("sent", F.lit(0)).alias("sent"), F.coalesce("stale", F.lit(0)).alias("stale"), "response")
+    )
+
+
 # ---- chat messages and their replies -------------------------------------------------------
 
 def build_prompts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,9 +272,9 @@ def free_standing(spark: SparkSession, source_dir: str) -> DataFrame:
     return messages(spark, source_dir).where(F.col("session_id").isNull()).select("request_id")
 
 
-def answer_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def answer_messages(spark: SparkSession, source_dir: str, curated: DataFrame | None = None) -> DataFrame:
     """Answers to free-standing messages; the responses and the rejected replies are written."""
-    curated = T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
+    curated = shown_listings(spark, source_dir, curated)
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
     _workspace_table(R.rejected_replies(read), "message_rejects")

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homesift.functions.dates import utc_day
 from homesift.operators import curation as C
+from homesift.operators import history as H
 from homesift.sources import tables as T
 
 
@@ -141,11 +143,6 @@ def curate_listings_as_of(spark: SparkSession, source_dir: str, day: str | dt.da
     return C.curate(listings(spark, source_dir).where(ingested_before(day)))
 
 
-def ingest_day():
-    """UTC calendar day of ``ingested_at``, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).cast("int"))
-
-
 def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets: int = 32,
                          days_per_merge: int = 1) -> DataFrame:
     """Merge ``raw`` into the store at ``root`` one UTC ingestion day at a time, in order.
@@ -158,7 +155,7 @@ def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets
     from homesift.operators.curated_store import CuratedStore
 
     store = CuratedStore(spark, root, buckets)
-    dated = raw.withColumn("_batch", F.concat(F.lit("day="), ingest_day().cast("string")))
+    dated = raw.withColumn("_batch", F.concat(F.lit("day="), utc_day(F.col("ingested_at")).cast("string")))
     # A day is done with the rows it had; when more of it arrives, it is merged again.
     counts = {r["_batch"]: f"{r['_batch']},rows={r['count']}" for r in dated.groupBy("_batch").count().orderBy("_batch").collect()}
     days = list(counts)
@@ -179,3 +176,20 @@ def curate_listings_incremental(spark: SparkSession, source_dir: str) -> DataFra
 def price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price moves between consecutive priced days of every property (price-drop alerts)."""
     return C.price_changes(listings(spark, source_dir))
+
+
+def curated_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each curated listing with the days on which it was valid."""
+    return H.curated_history(listings(spark, source_dir))
+
+
+def active_listings(spark: SparkSession, source_dir: str, names: CatalogNames = DEFAULT_NAMES,
+                    target_table: str = "listings_active") -> DataFrame:
+    """Publish the curated listings without the homes that were withdrawn from the market."""
+    active = C.active_listings(curated_rows(spark, source_dir), T.read_table(spark, source_dir, "withdrawals"))
+    return spark.table(T.replace_table(active, names.target_catalog, names.target_schema, target_table))
+
+
+def link_relisted_homes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The home behind each property id: ids that were listed at the same place are one home."""
+    return H.link_homes(listings(spark, source_dir))

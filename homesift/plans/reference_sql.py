@@ -318,3 +318,10 @@ ends AS (SELECT session_id, min(turn_no) AS end_turn FROM q WHERE quits GROUP BY
 SELECT q.session_id, q.turn_no, q.utterance, q.quits
 FROM q LEFT JOIN ends e ON e.session_id = q.session_id
 WHERE e.end_turn IS NULL OR q.turn_no <= e.end_turn"""
+
+ACTIVE_LISTINGS = f"""
+SELECT * FROM ({CURATED_LISTINGS}) c
+WHERE NOT EXISTS (
+  SELECT 1 FROM withdrawals w
+  WHERE w.pid = c.pid AND (c.date IS NULL OR CAST(w.withdrawn_at AT TIME ZONE 'UTC' AS DATE) >= c.date))
+"""

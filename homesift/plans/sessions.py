@@ -15,8 +15,7 @@ from homesift.operators import matching as M
 from homesift.operators import replies as R
 from homesift.operators import responses as P
 from homesift.operators import sessions as X
-from homesift.plans.advisor import answers, assembled, read_replies
-from homesift.plans.curation import curated_rows
+from homesift.plans.advisor import answers, assembled, read_replies, shown_listings
 from homesift.sources import tables as T
 from homesift.sources.tables import materialize
 
@@ -42,11 +41,11 @@ def turn_lists_of(turn_rows: DataFrame, prefs: DataFrame, curated: DataFrame) ->
 class Replay:
     """Routed turns and the shortlists behind them, computed once per job run."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, curated: DataFrame | None = None):
         self.turns = turns(spark, source_dir)
         prefs = R.preferences(read_replies(spark, source_dir), "lenient")
         crit = materialize(R.criteria_for_matching(turn_preferences(self.turns, prefs)))
-        curated = materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS))
+        curated = shown_listings(spark, source_dir, curated)
         self.descriptions = curated.select("pid", "description")
         self.lists = materialize(M.curated_shortlists(crit, curated, ids=TURN_KEY).drop("description"))
         self.routed = materialize(X.route(self.turns, self.lists))
@@ -102,7 +101,42 @@ def answer_sessions_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     prefs = R.preferences(read_replies(spark, source_dir), "strict")
     crit = materialize(turn_preferences(kept, prefs).withColumn(
         "request_id", F.concat_ws(":", "session_id", "turn_no")))
-    out = answers(crit.drop("session_id", "turn_no"), materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS)),
+    out = answers(crit.drop("session_id", "turn_no"), shown_listings(spark, source_dir),
                   strict=True)
     return crit.select(*TURN_KEY, "request_id").join(out, "request_id").select(
         *TURN_KEY, "parse_status", "shortlist_size", "response")
+
+
+def describe_typed_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each turn's words looked up as an address in the shortlist in force before it."""
+    r = Replay(spark, source_dir)
+    return X.describe_typed(r.routed, X.detail_texts(r.routed, r.lists, r.descriptions))
+
+
+def resume_sessions(spark: SparkSession, source_dir: str, state_table: str, next_state_table: str,
+                    curated: DataFrame | None = None) -> DataFrame:
+    """Answer new turns of earlier sessions from their stored shortlists, without a replay.
+
+    ``state_table`` holds the rows of ``session_final_state``. The state after the new turns, with
+    that of the sessions that got none, is written to ``next_state_table`` of the advisor schema.
+    """
+    new = materialize(X.distinct_turns(T.read_table(spark, source_dir, "returning_turns")))
+    state = spark.table(state_table)
+    curated = shown_listings(spark, source_dir, curated)
+    facts = curated.drop("description")
+    texts = new.select(F.struct(*TURN_KEY).alias("request_id"), F.col("reply").alias("reply_text"))
+    prefs = R.preferences(R.read_replies(texts)).select("request_id.*", "*").drop("request_id")
+    searched = M.curated_shortlists(materialize(R.criteria_for_matching(prefs)), curated, ids=TURN_KEY).drop("description")
+    begun = state.join(new.select("session_id").distinct(), "session_id", "left_semi").select(
+        "session_id", F.lit(X.BEFORE_ALL).alias("turn_no"), "position", "pid").join(facts, "pid", "left")
+    lists = materialize(searched.unionByName(begun))
+    routed = materialize(X.route(new, lists))
+
+    after = X.session_final_state(routed, lists)
+    untouched = state.join(new.select("session_id").distinct(), "session_id", "left_anti")
+    T.replace_table(after.unionByName(untouched), "spark_catalog", "advisor", next_state_table)
+
+    searches = P.compose_responses(P.shortlist_text_for_all(new, lists, ids=TURN_KEY), ids=TURN_KEY)
+    replies = X.route_responses(routed, new.withColumn("request_id", F.lit(None).cast("long")), lists,
+                                searches.select(*TURN_KEY, "response"), curated.select("pid", "description"))
+    return replies.select(*TURN_KEY, "action", "address", "shortlist_size", "response")

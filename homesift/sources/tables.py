@@ -50,6 +50,10 @@ SESSION_TURNS = _schema(
     "session_id BIGINT, turn_no INT, ts TIMESTAMP, utterance STRING, follow_up STRING, "
     "request_id BIGINT"
 )
+RETURNING_TURNS = _schema(
+    "session_id BIGINT, turn_no INT, ts TIMESTAMP, utterance STRING, reply STRING"
+)
+WITHDRAWALS = _schema("withdrawal_id BIGINT, pid STRING, withdrawn_at TIMESTAMP")
 
 SCHEMAS = {
     "listings_daily": LISTINGS_DAILY,
@@ -57,6 +61,8 @@ SCHEMAS = {
     "chat_messages": CHAT_MESSAGES,
     "reply_chunks": REPLY_CHUNKS,
     "session_turns": SESSION_TURNS,
+    "returning_turns": RETURNING_TURNS,
+    "withdrawals": WITHDRAWALS,
 }
 
 # The 15 listing columns the curation keeps, in their published order.

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("listings_daily", "buyer_requests", "chat_messages", "reply_chunks", "session_turns")
+TABLES = ("listings_daily", "buyer_requests", "chat_messages", "reply_chunks", "session_turns",
+          "returning_turns", "withdrawals")
 
 
 def data_dir(name: str) -> str:

@@ -165,6 +165,12 @@ def test_prompts_hold_the_utterance_verbatim(spark, src):
         assert "JSON" in before and r.system_message
 
 
+def test_typed_addresses_are_described_as_in_the_session(spark, src, routed):
+    got = {(r.session_id, r.turn_no): (r.found, r.response) for r in sessions.describe_typed_addresses(spark, src).collect()}
+    unknown = "Sorry, I don't have information on that address. Please check the address and try again."
+    assert got == {k: (True, r.response) if r.action == "detail" else (False, unknown) for k, r in routed.items()}
+
+
 def test_staging_twice_keeps_one_copy(spark, src):
     curation.stage_listings(spark, src)
     staged = curation.stage_listings(spark, src)

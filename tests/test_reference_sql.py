@@ -34,6 +34,7 @@ CASES = [
     ("strict", advisor.extract_json_strict, Q.STRICT_JSON_TEXTS),
     ("lenient", advisor.extract_json_lenient, Q.LENIENT_JSON_TEXTS),
     ("chunks", advisor.chunk_integrity, Q.CHUNK_INTEGRITY),
+    ("active", curation.active_listings, Q.ACTIVE_LISTINGS),
     ("quit", sessions.turns_until_quit, Q.TURNS_UNTIL_QUIT),
 ]
 
