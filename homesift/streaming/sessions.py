@@ -1,17 +1,17 @@
-"""Serve advisor sessions from a stream of turns, keeping each session's shortlist as state.
+"""Serve advisor sessions from a stream of turns, keeping each session's turns as state.
 
-Per request the candidate shortlist (what a search with that message's criteria lists),
-its answer text and its detail texts are computed once as a static table. The turn stream
-joins it, then ``applyInPandasWithState`` per session routes turns in ``turn_no`` order:
+Per request the shortlist that a search with that message's criteria gives is computed once as a
+static table. The turn stream joins it, then ``applyInPandasWithState`` routes each session:
 
-* state: the next turn_no to answer, the shortlist in force (at most k addresses and
-  pids) and turns that arrived ahead of a missing lower turn;
-* a turn at or below an answered turn_no is a redelivery and is dropped;
-* turns wait until every lower turn_no of the session has been answered.
+* turn numbers may start anywhere and have gaps, so no turn waits: it is answered from the lower
+  turns that have arrived;
+* a late turn may change answers already given to higher ones; those are answered again, with a
+  higher ``revision``, and ``read_answers`` keeps the last answer of each turn;
+* a turn that the state holds already is a redelivery and is dropped.
 
-A lookup's detail text is joined from the static curated listings by pid after routing,
-so state never holds long texts. The sink is a Parquet file sink whose commits are tied to the checkpoint, so a restart
-neither loses nor repeats an answered turn.
+State holds what later routing needs, at most k addresses and pids a turn. Answer texts are joined
+after routing, by request and by pid. The sink is a Parquet file sink whose commits are tied to the
+checkpoint, so a restart neither loses nor repeats an answer.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from homesift.operators import replies as R
 from homesift.operators import responses as P
-from homesift.operators.matching import curated_shortlists
+from homesift.operators.matching import SHOWN_COLUMNS, curated_shortlists
 from homesift.plans.advisor import read_replies
 from homesift.plans.curation import curated_rows
 from homesift.sources import tables as T
@@ -34,12 +34,9 @@ from homesift.streaming.common import StreamPaths, run_until_caught_up
 
 ROUTED_SCHEMA = (
     "session_id bigint, turn_no int, action string, request_id bigint, address string, "
-    "shortlist_size int, response string, detail_pid string"
-)
-STATE_SCHEMA = (
-    "next_turn int, addresses_lc array<string>, addresses array<string>, "
-    "pids array<string>, pending string"
+    "shortlist_size int, detail_pid string, revision int"
 )
+STATE_SCHEMA = "revision int, turns string"
 
 
 def search_outcomes(prefs: DataFrame, curated: DataFrame) -> DataFrame:
@@ -70,41 +67,34 @@ def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) ->
     return by_request, search_outcomes(nothing, curated).first()
 
 
+def _answers(turns: dict[int, dict]) -> dict[int, tuple]:
+    """(action, request_id, address, shortlist_size, detail_pid) of each turn, taken in order."""
+    shown, out = {"lower": [], "addresses": [], "pids": []}, {}
+    for number in sorted(turns):
+        turn = turns[number]
+        hit = next((i for i, a in enumerate(shown["lower"]) if a is not None and a.startswith(turn["typed"])), None)
+        if hit is None:
+            shown = turn
+            out[number] = ("search", turn["request_id"], None, len(shown["pids"]), None)
+        else:
+            out[number] = ("detail", None, shown["addresses"][hit], len(shown["pids"]), shown["pids"][hit])
+    return out
+
+
 def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (session_id,) = key
-    if state.exists:
-        next_turn, cur_lc, cur_addr, cur_pids, pending_text = state.get
-        cur_lc, cur_addr, cur_pids = list(cur_lc or []), list(cur_addr or []), list(cur_pids or [])
-        pending = {int(k): v for k, v in json.loads(pending_text or "{}").items()}
-    else:
-        next_turn, cur_lc, cur_addr, cur_pids, pending = 1, [], [], [], {}
+    revision, held = state.get if state.exists else (0, "{}")
+    turns = {int(number): turn for number, turn in json.loads(held).items()}
+    before = _answers(turns)
     for pdf in frames:
         for row in pdf.to_dict("records"):
-            turn = int(row["turn_no"])
-            if turn >= next_turn and turn not in pending:
-                pending[turn] = {
-                    "typed_lc": row["typed_lc"],
-                    "request_id": None if pd.isna(row["request_id"]) else int(row["request_id"]),
-                    "response": row["response"],
-                    "cand_lc": list(row["cand_lc"]) if row["cand_lc"] is not None else [],
-                    "cand_addr": list(row["cand_addr"]) if row["cand_addr"] is not None else [],
-                    "cand_pids": list(row["cand_pids"]) if row["cand_pids"] is not None else [],
-                }
-    out = []
-    while next_turn in pending:
-        turn = pending.pop(next_turn)
-        hit = next((i for i, a in enumerate(cur_lc) if a is not None and a.startswith(turn["typed_lc"])), -1)
-        if hit >= 0:
-            out.append((session_id, next_turn, "detail", None, cur_addr[hit], len(cur_lc), None,
-                        cur_pids[hit]))
-        else:
-            cur_lc, cur_addr, cur_pids = turn["cand_lc"], turn["cand_addr"], turn["cand_pids"]
-            out.append((session_id, next_turn, "search", turn["request_id"], None, len(cur_lc),
-                        turn["response"], None))
-        next_turn += 1
-    state.update((next_turn, cur_lc, cur_addr, cur_pids, json.dumps({str(k): v for k, v in pending.items()})))
+            turns.setdefault(int(row["turn_no"]), {
+                "typed": row["typed_lc"], "request_id": None if pd.isna(row["request_id"]) else int(row["request_id"]),
+                **{name: [] if row[cand] is None else list(row[cand])
+                   for name, cand in (("lower", "cand_lc"), ("addresses", "cand_addr"), ("pids", "cand_pids"))}})
+    out = [(key[0], number, *answer, revision + 1) for number, answer in _answers(turns).items() if before.get(number) != answer]
+    state.update((revision + 1, json.dumps(turns)))
     frame = pd.DataFrame(out, columns=["session_id", "turn_no", "action", "request_id", "address",
-                                       "shortlist_size", "response", "detail_pid"])
+                                       "shortlist_size", "detail_pid", "revision"])
     frame["request_id"] = frame["request_id"].astype("Int64")
     yield frame
 
@@ -115,8 +105,8 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     by_request, default = outcome_tables(spark, source_dir, curated)
     turns = T.read_stream(spark, source_dir, "session_turns", max_files)
     known = by_request.select(
-        "request_id", F.lit(True).alias("_known"), F.col("response").alias("_r"),
-        F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"), F.col("cand_pids").alias("_p"))
+        "request_id", F.lit(True).alias("_known"), F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"),
+        F.col("cand_pids").alias("_p"))
     joined = turns.select("session_id", "turn_no", "utterance", "request_id").join(known, "request_id", "left")
 
     def listed(name: str) -> Column:
@@ -127,7 +117,6 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     pick = F.coalesce(F.col("_known"), F.lit(False))
     routed_in = joined.select(
         "session_id", "turn_no", F.lower("utterance").alias("typed_lc"), "request_id",
-        F.when(pick, F.col("_r")).otherwise(F.lit(default["response"])).alias("response"),
         F.when(pick, F.col("_lc")).otherwise(listed("cand_lc")).alias("cand_lc"),
         F.when(pick, F.col("_a")).otherwise(listed("cand_addr")).alias("cand_addr"),
         F.when(pick, F.col("_p")).otherwise(listed("cand_pids")).alias("cand_pids"),
@@ -135,9 +124,11 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     routed = routed_in.groupBy("session_id").applyInPandasWithState(
         _route_session, ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     details = curated.select(F.col("pid").alias("detail_pid"), P.details_of(curated).alias("_details"))
-    answered = routed.join(details, "detail_pid", "left").select(
+    texts = by_request.select("request_id", "response")
+    searched = F.coalesce("response", F.lit(default["response"]))
+    answered = routed.join(details, "detail_pid", "left").join(texts, "request_id", "left").select(
         "session_id", "turn_no", "action", "request_id", "address", "shortlist_size",
-        F.coalesce("response", "_details").alias("response"))
+        F.when(F.col("action") == "search", searched).otherwise(F.col("_details")).alias("response"), "revision")
     return (
         answered.writeStream.format("parquet").outputMode("append")
         .option("path", paths.output)
@@ -147,9 +138,15 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     )
 
 
+def read_answers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The last answer of every turn."""
+    answers = spark.read.parquet(paths.output)
+    last = F.max_by(F.struct("action", "request_id", "address", "shortlist_size", "response"), "revision")
+    return answers.groupBy("session_id", "turn_no").agg(last.alias("last")).select("session_id", "turn_no", "last.*")
+
+
 def route_turns_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "turn-stream")
-    T.workspace_dir(spark)
-    curated = curated_rows(spark, source_dir).checkpoint(eager=True)
+    curated = T.materialize(curated_rows(spark, source_dir, SHOWN_COLUMNS))
     run_until_caught_up(start_turn_stream(spark, source_dir, paths, curated))
-    return spark.read.parquet(paths.output)
+    return read_answers(spark, paths)

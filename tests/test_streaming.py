@@ -14,7 +14,7 @@ from homesift.streaming.common import StreamPaths, run_until_caught_up
 from tests.support import TABLES, data_dir, diff, spark_rows
 
 
-def split_tables(spark, src, streamed, parts=6):
+def split_tables(spark, src, streamed, parts=6, change=lambda df: df):
     """Copy the tables to a new folder; ``streamed`` is cut into shuffled part-file folders.
 
     Returns (folder, list of (final part folder, staged files)) so a test can add the second
@@ -24,7 +24,7 @@ def split_tables(spark, src, streamed, parts=6):
     for t in TABLES:
         df = spark.read.parquet(f"{src}/{t}.parquet")
         if t == streamed:
-            df.orderBy(F.rand(7)).repartition(parts).write.parquet(f"{out}/_all_{t}")
+            change(df).orderBy(F.rand(7)).repartition(parts).write.parquet(f"{out}/_all_{t}")
         else:
             df.coalesce(1).write.parquet(f"{out}/{t}.parquet")
     import glob
@@ -42,14 +42,16 @@ def split_tables(spark, src, streamed, parts=6):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_route_turns_stream(spark, folder):
-    src, files, deliver = split_tables(spark, data_dir(folder), "session_turns")
+    """Turns arrive in any order; their numbers start at 8 and have gaps."""
+    src, files, deliver = split_tables(spark, data_dir(folder), "session_turns",
+                                       change=lambda df: df.withColumn("turn_no", (F.col("turn_no") * 3 + 5).cast("int")))
     paths = StreamPaths.fresh(spark, "test-turn-stream")
     curated = curation.curated_rows(spark, src).checkpoint(eager=True)
     deliver(files[: len(files) // 2])
     run_until_caught_up(S.start_turn_stream(spark, src, paths, curated, max_files=1))
     deliver(files[len(files) // 2:])
     run_until_caught_up(S.start_turn_stream(spark, src, paths, curated, max_files=1))
-    got = spark_rows(spark.read.parquet(paths.output))
+    got = spark_rows(S.read_answers(spark, paths))
     want = spark_rows(sessions.route_turns(spark, src))
     assert got == want, diff(got, want)
 
