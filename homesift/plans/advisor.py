@@ -312,11 +312,14 @@ def prompts_with_recorded_replies(spark: SparkSession, source_dir: str) -> DataF
 def complete_prompts(spark: SparkSession, source_dir: str, client_factory=None) -> DataFrame:
     """Ask the model for every message's prompt; the replies are written and read back.
 
-    Without a client factory, the recorded replies are replayed (offline mode).
+    Without a client factory, the recorded replies are replayed (offline mode). A prompt whose
+    call failed has no reply but the error.
     """
     from homesift.operators.inference import RecordedReplies, complete_prompts as ask
-    factory = client_factory or RecordedReplies
-    replies = ask(prompts_with_recorded_replies(spark, source_dir), factory)
+    if client_factory:
+        replies = ask(build_prompts(spark, source_dir), client_factory)
+    else:
+        replies = ask(prompts_with_recorded_replies(spark, source_dir), RecordedReplies)
     return _workspace_table(replies, "model_replies")
 
 

@@ -201,18 +201,24 @@ def qualified(catalog: str, schema: str, table: str) -> str:
     return f"`{catalog}`.`{schema}`.`{table}`"
 
 
-def replace_table(df: DataFrame, catalog: str, schema: str, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the managed table ``catalog.schema.table``, replacing its contents.
+def replace_table(df: DataFrame, catalog: str, schema: str, table: str) -> str:
+    """Make ``df`` the contents of the table ``catalog.schema.table``; return its name.
 
-    A rerun replaces rather than appends, so the table never holds a row twice.
+    A rerun replaces rather than appends, so the table never holds a row twice. Every run writes a
+    new folder and points the table at it once it is complete. A failed run thus leaves the old
+    contents, and DataFrames that were read from the table before stay valid.
     """
     spark = df.sparkSession
     ensure_database(spark, catalog, schema)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    path = fresh_dir(spark, f"tables/{catalog}.{schema}.{table}")
+    df.write.parquet(path)
     name = qualified(catalog, schema, table)
-    writer.saveAsTable(name)
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet", df.schema)
+    spark.catalog.refreshTable(name)
     return name
 
 
