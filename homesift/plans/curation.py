@@ -143,6 +143,11 @@ def curate_listings_as_of(spark: SparkSession, source_dir: str, day: str | dt.da
     return C.curate(listings(spark, source_dir).where(ingested_before(day)))
 
 
+def ingest_day():
+    """UTC calendar day on which a snapshot was ingested."""
+    return utc_day(F.col("ingested_at"))
+
+
 def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets: int = 32,
                          days_per_merge: int = 1) -> DataFrame:
     """Merge ``raw`` into the store at ``root`` one UTC ingestion day at a time, in order.
@@ -155,7 +160,7 @@ def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets
     from homesift.operators.curated_store import CuratedStore
 
     store = CuratedStore(spark, root, buckets)
-    dated = raw.withColumn("_batch", F.concat(F.lit("day="), utc_day(F.col("ingested_at")).cast("string")))
+    dated = raw.withColumn("_batch", F.concat(F.lit("day="), ingest_day().cast("string")))
     # A day is done with the rows it had; when more of it arrives, it is merged again.
     counts = {r["_batch"]: f"{r['_batch']},rows={r['count']}" for r in dated.groupBy("_batch").count().orderBy("_batch").collect()}
     days = list(counts)
