@@ -2,8 +2,10 @@
 
 Common words ("the", "of", ...) occur all over running prose but seldom in menus, tables or
 lists. Each one, and the start of the text, anchors a chain of the next content words; the set
-of hashed chains is the fingerprint. Small edits leave most chains alone, so the likeness of two
-fingerprints (their Jaccard coefficient) tells near copies from unrelated texts.
+of hashed chains is the fingerprint. Where no common word is near, as in lists and in languages
+with others, content words picked by their hash are anchors too, so every word of any text is in
+some chain. Small edits leave most chains alone, so the likeness of two fingerprints (their
+Jaccard coefficient) tells near copies from unrelated texts.
 """
 
 from __future__ import annotations
@@ -23,27 +25,49 @@ auf das dem den der des die ein eine für im in ist mit und von zu
 au aux dans de des du en est et la le les par pour que qui sur un une
 con de del el en es la las los no para por que se un una y
 """.split())
-CHAIN = 2  # content words in a signature
+CHAIN = 2  # content words that follow the anchor in a signature
 _WORD = re.compile(r"\w+")
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _picked(content: np.ndarray) -> np.ndarray:
+    """Which content words can be anchors: the least of any ``CHAIN`` + 1 in a row.
+
+    So no more than ``CHAIN`` words lie between two of them, and those are in the first one's chain.
+    """
+    width = min(CHAIN + 1, len(content))
+    picked = np.zeros(len(content), bool)
+    if width:
+        rows = [slice(k, len(content) - width + 1 + k) for k in range(width)]
+        least = np.minimum.reduce([content[r] for r in rows])
+        for r in rows:
+            picked[r] |= content[r] == least
+    return picked
 
 
 def signatures(text: str) -> np.ndarray:
     """The hashed chains of a text, distinct and ascending; 64 bits each.
 
-    A text without any word is its own single chain; an empty text has none.
+    A text without any word counts as a single one; an empty text has no chain.
     """
-    words = _WORD.findall(text.lower())
+    words = _WORD.findall(text.lower()) or [text] * bool(text)
     if not words:
-        chains = {text} if text else set()
-    else:
-        content = [w for w in words if w not in ANCHORS]
-        chains, passed = {" ".join(["", *content[:CHAIN]])}, 0
-        for word in words:
-            if word in ANCHORS:
-                chains.add(" ".join([word, *content[passed:passed + CHAIN]]))
-            else:
-                passed += 1
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(c) for c in chains), np.uint64, len(chains)))
+        return np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    anchors = np.fromiter(map(ANCHORS.__contains__, words), bool, len(words))
+    content = hashes[~anchors]
+    passed = np.cumsum(~anchors)
+    # Content words in no chain so far; the first in a row is an anchor in any case.
+    missed = np.ones(len(content) + CHAIN, bool)
+    for k in range(CHAIN):
+        missed[np.append(passed[anchors], 0) + k] = False
+    missed = missed[:len(content)]
+    anchors[~anchors] = missed & (_picked(content) | ~np.append(False, missed)[:-1])
+    content = np.append(content, np.zeros(CHAIN, np.uint64))
+    chains, follows = np.append(hashes[anchors], np.uint64(0)), np.append(passed[anchors], 0)
+    for k in range(CHAIN):
+        chains = chains * _FACTOR + content[follows + k]
+    return np.unique(chains)
 
 
 def written(own: np.ndarray) -> str:
@@ -77,10 +101,12 @@ def compare_texts(text: Column, *others: Column) -> Column:
 
     @F.pandas_udf(f"fingerprint string, others array<{other}>")
     def compared(*texts: pd.Series) -> pd.DataFrame:
-        rows = []
+        rows, read = [], {}
         for row in zip(*texts):
-            own, *rest = map(signatures, row)
-            rows.append((written(own), [{"fingerprint": written(r), "likeness": jaccard(own, r)} for r in rest]))
+            # One row's other text is often the next row's own.
+            read = {t: read[t] if t in read else (own := signatures(t), written(own)) for t in row}
+            (own, fingerprint), *rest = [read[t] for t in row]
+            rows.append((fingerprint, [{"fingerprint": f, "likeness": jaccard(own, r)} for r, f in rest]))
         return pd.DataFrame(rows, columns=["fingerprint", "others"])
 
     return compared(*[F.coalesce(c, F.lit("")) for c in (text, *others)])

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,13 @@ def test_fingerprints_tell_edited_copies_from_other_texts(spark):
     one, other = spotsigs.signatures(text), spotsigs.signatures(text[:100])
     share = len(set(one) & set(other)) / len(set(one) | set(other))
     assert spotsigs.jaccard(one, other) == share and spotsigs.jaccard(one, other, 0.99) == 0
+
+
+@pytest.mark.parametrize("count", [3, 4, 10, 200])
+def test_every_word_of_a_list_enters_its_fingerprint(count):
+    words = [f"item{k}" for k in range(count)]
+    whole = spotsigs.signatures(" ".join(words)).tolist()
+    for k in range(count):
+        assert spotsigs.signatures(" ".join([*words[:k], "other", *words[k + 1:]])).tolist() != whole
+    half = spotsigs.signatures(" ".join([*words[:count // 2], *[f"new{k}" for k in range(count // 2)]]))
+    assert count < 200 or 0.2 < spotsigs.jaccard(np.array(whole, np.uint64), half) < 0.5
