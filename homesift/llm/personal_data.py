@@ -23,6 +23,8 @@ ROUNDS = 3  # of scoring patterns and strings
 SURE = 0.8  # confidence from which a string is added
 SUPPORT = 3.0  # seeds, or strings as good, that a pattern needs
 FEWEST_DIGITS = 5  # of an identifier that no rule knows and that has no @
+LONG_NUMBER = 10  # digits after which only a card number goes on behind a blank
+CARD_GROUPS = [(4, 4, 4, 4, 3), (4, 6, 5)]  # digits in the groups of a card number
 WINDOW = 200  # characters on either side in which the neighbouring words are looked for
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -31,6 +33,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OTHER = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+_GROUP = re.compile(r"[0-9().-]+")
+_JOINT = re.compile(r"\)?[ \xa0]\(?| [.-] ")
 _EDGES = "\"'`.,;:!?()[]{}<>*#$%&="
 
 
@@ -69,8 +73,8 @@ def known_entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Strings with an @ or several digits that no rule has claimed any part of."""
+def _unclaimed(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings without blanks, with an @ or a digit, that no rule has claimed any part of."""
     claimed = iter(sorted((a, b) for a, _, b in known))
     start, end = next(claimed, (len(text), len(text)))
     for m in _OTHER.finditer(text):
@@ -78,10 +82,36 @@ def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[
         b = m.start() + len(m[0].rstrip(_EDGES))
         while end <= a:
             start, end = next(claimed, (len(text) + 1, len(text) + 1))
-        if b <= start and a < b and ("@" in text[a:b] or len(_digits(text[a:b])) >= FEWEST_DIGITS):
+        if b <= start and a < b:
             yield a, b
 
 
+def _joined(text: str, strings: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The strings, with groups of digits that make up one number put together."""
+    start, end, groups = 0, 0, ()
+    for a, b in strings:
+        own = len(_digits(text[a:b])) if _GROUP.fullmatch(text, a, b) else 0
+        more = (*groups, own)
+        if own and groups and _JOINT.fullmatch(text, end, a) and (
+                sum(groups) < LONG_NUMBER or any(more == card[:len(more)] for card in CARD_GROUPS)):
+            end, groups = b, more
+            continue
+        if end:
+            yield start, end
+        start, end, groups = a, b, (own,) if own else ()
+    if end:
+        yield start, end
+
+
+def other_identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings with an @ or several digits, also in groups, that no rule has claimed any part of."""
+    for a, b in _joined(text, _unclaimed(text, known)):
+        if "@" in text[a:b] or len(_digits(text[a:b])) >= FEWEST_DIGITS:
+            # An opening bracket belongs to the string that closes it.
+            opened = text[a - 1:a] == "(" and text[a:b].count(")") > text[a:b].count("(")
+            yield a - opened, b
+
+
 def patterns(text: str, start: int, end: int) -> list[str]:
     """The contexts of a string: two words before it, or one before and one after."""
     before = text[max(0, start - WINDOW):start].lower().split()[-2:]

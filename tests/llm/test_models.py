@@ -100,12 +100,24 @@ def test_patterns_discover_what_no_rule_knows(spark):
     got = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
     assert [(s.kind, s.start, s.end) for s in got[100].added] == [("phone", 18, 30)]
     assert got[100].known == [] and got[101].added == [] and len(got[0].known) == 1
+    grouped = ["555 010 7777", "(555) 010 7777", "(555) 010-7777", "4111 1111 1111 1112"]
+    more = rows + [(200 + k, f"please call me at {number} today") for k, number in enumerate(grouped)]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, more)).collect()}
+    assert [[(s.start, s.end) for s in got[200 + k].added] for k in range(4)] == [[(18, 18 + len(n))] for n in grouped]
     odd = odd_documents(spark)
     assert personal_data.find_personal_data(odd).count() == odd.count()
     assert personal_data.find_personal_data(odd.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a" * 300_000, "@" * 100_000, "1" * 200_000, "+1" * 100_000, "a@" * 100_000])
+@pytest.mark.parametrize("text, found", [
+    ("id 555-010-7777 2024 x", ["555-010-7777"]), ("3782 822463 10006 12", ["3782 822463 10006"]),
+    ("1.2.3.4 55512", ["55512"]), ("in 1999. 2000 more", []), ("a (12345) b", ["12345"]), ("01234 567890", ["01234 567890"])])
+def test_groups_of_digits_are_one_identifier(text, found):
+    """Made-up numbers, next to others that are not part of them."""
+    assert [text[a:b] for a, b in personal_data.other_identifiers(text, personal_data.known_entities(text))] == found
+
+
+@pytest.mark.parametrize("text", ["a" * 300_000, "@" * 100_000, "1" * 200_000, "+1" * 100_000, "a@" * 100_000, "1 " * 100_000])
 def test_rules_read_long_runs_in_one_pass(text):
     assert personal_data.known_entities(text) == []
     list(personal_data.other_identifiers(text, []))
