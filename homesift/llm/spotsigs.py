@@ -10,14 +10,19 @@ Jaccard coefficient) tells near copies from unrelated texts.
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homesift.llm.columns import field
+from homesift.operators.components import connected
+from homesift.sources.tables import materialize, ship_package
+
 # Common words of English, German, French and Spanish.
 ANCHORS = frozenset("""
 a an and are as at be by for from in is it of on or that the this to was with
@@ -110,3 +115,60 @@ def compare_texts(text: Column, *others: Column) -> Column:
         return pd.DataFrame(rows, columns=["fingerprint", "others"])
 
     return compared(*[F.coalesce(c, F.lit("")) for c in (text, *others)])
+
+
+def _near_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """(one, other): all pairs of sets (set_id, own) whose likeness is ``least`` or more.
+
+    Two such sets share one of their rarest signatures, and their sizes lie in the same or in
+    neighbouring partitions, so only those meet.
+    """
+    size = F.size("own")
+    # A little wider than the greatest ratio of two sizes, so rounding never puts a partition between.
+    part = F.floor(F.log(size) / (math.log(1 / least) + 1e-6))
+    spread = sets.select("set_id", size.alias("n"), part.alias("part"), F.explode("own").alias("signature"))
+    counts = spread.groupBy("signature").agg(F.count("*").alias("busy"))
+    ranked = spread.join(counts, "signature").groupBy("set_id", "n", "part").agg(
+        F.array_sort(F.collect_list(F.struct("busy", "signature"))).alias("ranked"))
+    rarest = F.slice("ranked", F.lit(1), F.col("n") - F.ceil(F.col("n") * least - 1e-6).cast("int") + 1)
+    keys = materialize(ranked.select("set_id", "n", "part", F.inline(rarest)).where("busy > 1").drop("busy"))
+    larger = keys.select(F.col("set_id").alias("one"), F.col("n").alias("n_one"), "signature",
+                         F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    smaller = keys.select(F.col("set_id").alias("other"), F.col("n").alias("n_other"), "signature", "part")
+    pairs = larger.join(smaller, ["signature", "part"]).where(
+        (F.struct("n_other", "other") < F.struct("n_one", "one")) & (F.col("n_other") >= F.col("n_one") * least - 1e-6))
+
+    @F.pandas_udf("boolean")
+    def near(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([jaccard(a, b, least) > 0 for a, b in zip(one, other)], dtype=bool)
+
+    return pairs.select("one", "other").distinct().join(
+        sets.select(F.col("set_id").alias("one"), F.col("own").alias("own_one")), "one").join(
+        sets.select(F.col("set_id").alias("other"), F.col("own").alias("own_other")), "other").where(
+        near("own_one", "own_other")).select("one", "other")
+
+
+def group_near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """One row per document: its id and ``class_id``, the least id reached over texts near each other.
+
+    Texts are near if their fingerprints' likeness is ``least`` (above 0, below 1) or more. Null
+    and empty texts stay by themselves. The pairs compared grow with the square of a group of
+    differing near copies.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("array<long>")
+    def read(texts: pd.Series) -> pd.Series:
+        return pd.Series([signatures(t).view(np.int64) for t in texts], dtype=object)
+
+    rows = materialize(docs.select(field(id_col).alias("id"), read(F.coalesce(field(text_col), F.lit(""))).alias("own")).select(
+        "id", "own", F.when(F.size("own") > 0, F.sha2(F.array_join("own", ","), 256)).alias("set_id")))
+    sets = materialize(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.first("own").alias("own"), F.min("id").alias("least_id")))
+    parts = connected(_near_pairs(sets, least)).withColumnRenamed("node", "set_id")
+    classes = sets.select("set_id", "least_id").join(parts, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    named = classes.groupBy("component").agg(F.min("least_id").alias("class_id"))
+    found = classes.join(named, "component").select("set_id", "class_id")
+    return rows.select("id", "set_id").join(found, "set_id", "left").select(
+        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))

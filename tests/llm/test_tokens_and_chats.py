@@ -1,6 +1,7 @@
 """Tokens, conversations and fingerprints: exact round trips and odd rows."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -97,3 +98,24 @@ def test_every_word_of_a_list_enters_its_fingerprint(count):
         assert spotsigs.signatures(" ".join([*words[:k], "other", *words[k + 1:]])).tolist() != whole
     half = spotsigs.signatures(" ".join([*words[:count // 2], *[f"new{k}" for k in range(count // 2)]]))
     assert count < 200 or 0.2 < spotsigs.jaccard(np.array(whole, np.uint64), half) < 0.5
+
+
+def test_near_texts_anywhere_in_a_table_share_a_class(spark):
+    """Made-up texts of several lengths with edited copies, against a comparison of all pairs."""
+    rng, texts = random.Random(5), {90: "", 91: None}
+    for base in range(8):
+        words = [rng.choice(["the", "of", f"w{rng.randrange(900)}"]) for _ in range(rng.choice([6, 40, 120]))]
+        for copy in range(6):
+            edited = [f"x{rng.random()}" if rng.random() < copy / 80 else w for w in words]
+            texts[copy * 8 + base] = " ".join(edited[:len(words) - rng.randrange(len(words) // 3)])
+    own = {i: spotsigs.signatures(t or "") for i, t in texts.items()}
+    want = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if len(own[a]) and len(own[b]) and spotsigs.jaccard(own[a], own[b]) >= 0.5:
+                low, high = sorted((want[a], want[b]))
+                want = {i: low if c == high else c for i, c in want.items()}
+    got = spotsigs.group_near_texts(documents(spark, list(texts.items()))).collect()
+    assert {r.doc_id: r.class_id for r in got} == want and 10 < len(set(want.values())) < len(want) - 10
+    odd = odd_documents(spark)
+    assert spotsigs.group_near_texts(odd).count() == odd.count()
