@@ -124,8 +124,9 @@ def _lines_to_drop(texts: DataFrame, most_bits: int) -> DataFrame:
     # Documents without an id come last, as one.
     first, last = F.min("id"), F.max("id")
     nameless = F.max(F.col("id").isNull())
-    repeated = suspects.groupBy("line").agg(first.alias("first"), last.alias("last"), nameless.alias("nameless")).where(
-        "first < last or nameless and first is not null").select("line", "first")
+    # Written, so that the join below deals the suspects out anew and can split a very common line.
+    repeated = materialize(suspects.groupBy("line").agg(first.alias("first"), last.alias("last"), nameless.alias("nameless")).where(
+        "first < last or nameless and first is not null").select("line", "first"))
     return suspects.join(repeated, "line").where(~F.col("id").eqNullSafe(F.col("first"))).groupBy("id").agg(
         F.collect_set("line").alias("gone"))
 
