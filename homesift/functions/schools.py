@@ -12,24 +12,32 @@ SCHOOL_FIELDS = {
     "rating": ("BIGINT", "int"),
     "distance": ("STRING", "string"),
 }
+_STRICT_QUOTES = {"allowSingleQuotes": "false"}
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def _elements(text: Column) -> Column:
     """The elements of a JSON array; NULL unless the whole text is one.
 
-    The reader stops after the first value, so the text is read inside brackets, where anything
-    that follows the array is an error or a second value.
+    Readers stop after the first value. Nothing but white space can follow a value that is alone
+    both in an array and in an object.
     """
-    inside = F.try_parse_json(F.concat(F.lit('{"texts":['), text, F.lit("]}")))
-    arrays = F.try_variant_get(inside, "$.texts", "array<array<variant>>")
-    return F.when(F.size(arrays) == 1, F.get(arrays, F.lit(0)))
+    inside = F.try_parse_json(F.concat(F.lit('{"text":'), text, F.lit("}")))
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        F.size(F.try_variant_get(inside, "$", "map<string, variant>")) == 1)
+    return F.when(alone, F.try_variant_get(inside, "$.text", "array<variant>"))
 
 
-def _school_field(school: Column, name: str) -> Column:
+def _loose_elements(text: Column) -> Column:
+    """As ``_elements``, each as text, by a reader that lets keys repeat in an object."""
+    inside = F.from_json(F.concat(F.lit('{"text":'), text, F.lit("}")), "map<string,string>", _STRICT_QUOTES)
+    alone = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (F.size(inside) == 1)
+    return F.when(alone, F.from_json(text, "array<string>", _STRICT_QUOTES))
+
+
+def _typed(value: Column, name: str) -> Column:
     json_type, sql_type = SCHOOL_FIELDS[name]
-    value = F.try_variant_get(school, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(school, f"$.{name}", sql_type)).alias(name)
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type)).alias(name)
 
 
 def parse_schools(text: Column, *fields: str) -> Column:
@@ -38,14 +46,23 @@ def parse_schools(text: Column, *fields: str) -> Column:
     NULL text, cut-off or non-JSON text and a bare object all give NULL; '[]' gives an empty
     array. Every element counts, whatever it is: '[{}]', '[null]' and '[1]' give one whose
     fields are NULL. A rating that is not a JSON integer ('NR', 7.5, "7") or a distance that is
-    not a JSON string reads as NULL without losing the element's other fields.
+    not a JSON string reads as NULL without losing the element's other fields. Of a key that an
+    object repeats, the last value counts.
     """
-    return F.transform(_elements(text), lambda s: F.struct(*[_school_field(s, f) for f in fields or SCHOOL_FIELDS]))
+    names = fields or tuple(SCHOOL_FIELDS)
+    strict = F.transform(_elements(text), lambda s: F.struct(*[_typed(F.try_variant_get(s, f"$.{f}", "variant"), f) for f in names]))
+    schema = ", ".join(f"{f} variant" for f in names)
+
+    def loose(school: Column) -> Column:
+        own = F.from_json(school, schema, _STRICT_QUOTES)
+        return F.struct(*[_typed(own[f], f) for f in names])
+
+    return F.coalesce(strict, F.transform(_loose_elements(text), loose))
 
 
 def has_elements(text: Column) -> Column:
     """True when the text is a JSON array with at least one element ('[{}]', '[null]' too)."""
-    return F.coalesce(F.size(_elements(text)) > 0, F.lit(False))
+    return F.coalesce(F.size(_elements(text)) > 0, F.size(_loose_elements(text)) > 0, F.lit(False))
 
 
 def schools_status(text: Column, schools: Column) -> Column:

@@ -42,3 +42,8 @@ def json_lenient(stripped: Column) -> Column:
 def starts_with_ignoring_case(text: Column, prefix: Column) -> Column:
     """Literal prefix test on lower-cased text: '%' and '_' are ordinary characters."""
     return F.startswith(F.lower(text), F.lower(prefix))
+
+
+def plain_text(text: Column) -> Column:
+    """Lower case, no white space at the ends, single spaces inside."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " "), "^ | $", "")

@@ -9,9 +9,13 @@ least the price floor. Unset criteria must not turn the match into a nested-loop
    once per mask in use (at most 16), with the keys outside the mask set to NULL.
 3. Sets and projected listings meet in a hash join on their ``facts`` (the mask and the
    keys under it); budget and area are residual conditions of that join.
-4. Listings are dealt into ``PARTS`` parts and every set visits each part. So the listings that
-   meet under one key, such as all of them for a request without equality criteria, are spread
-   over as many tasks.
+4. Where shortlists are ranked, listings that meet under one key are dealt into parts of about
+   ``PART_ROWS``, and every set with that key visits each part. So a request without equality
+   criteria doesn't send all listings to one task, and small tables are not split at all.
+
+Requests may also carry a ``day``. Candidates are then versions of listings, valid from
+``valid_from`` to ``valid_to``, and a request meets those valid on its day. Versions are put into
+spans of ``SPAN_DAYS``, so a request meets only the versions of its own span.
 
 Shortlists rank by price first, so a budget only cuts a prefix off a ranking: shortlists are
 computed per criteria set *without* the budget, and each request then keeps the prefix
@@ -28,8 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import PRICE_FLOOR, SHORTLIST_SIZE
+from homesift.sources.tables import materialize
 
-PARTS = 16  # tasks that share the listings under one key
+PART_ROWS = 1_000_000  # listings under one key that one task ranks
+SPAN_DAYS = 32
 EQUALITY_KEYS = ("state", "city", "beds", "baths")
 CRITERIA = ("budget", "state", "city", "beds", "baths", "sqft")
 MATCH_COLUMNS = ["pid", "address", "price", "sqft", *EQUALITY_KEYS]
@@ -47,10 +53,8 @@ def _mask() -> Column:
     return reduce(lambda a, b: a + b, bits)
 
 
-def _set_key(with_budget: bool) -> Column:
-    # to_json leaves NULL fields out, so equal criteria always give equal text.
-    fields = [c for c in CRITERIA if with_budget or c != "budget"]
-    return F.to_json(F.struct(*[F.col(c) for c in fields]))
+def _span(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / SPAN_DAYS).cast("int")
 
 
 def criteria_sets(requests: DataFrame, with_budget: bool) -> tuple[DataFrame, DataFrame]:
@@ -62,8 +66,9 @@ def criteria_sets(requests: DataFrame, with_budget: bool) -> tuple[DataFrame, Da
     req = normalize_criteria(requests)
     if "blocked" in requests.columns:
         req = req.where(~F.coalesce(F.col("blocked"), F.lit(False)))
-    req = req.withColumn("set_key", _set_key(with_budget))
-    fields = [c for c in CRITERIA if with_budget or c != "budget"]
+    fields = [c for c in CRITERIA if with_budget or c != "budget"] + (["day"] if "day" in requests.columns else [])
+    # to_json leaves NULL fields out, so equal criteria always give equal text.
+    req = req.withColumn("set_key", F.to_json(F.struct(*fields)))
     sets = (
         req.select("set_key", *fields)
         .dropDuplicates(["set_key"])
@@ -72,13 +77,22 @@ def criteria_sets(requests: DataFrame, with_budget: bool) -> tuple[DataFrame, Da
     return req, sets
 
 
+def _parts(dealt: DataFrame, candidates: DataFrame) -> DataFrame | None:
+    """(facts, parts) of the keys that more than ``PART_ROWS`` listings share; None if there can't be any."""
+    if candidates.count() <= PART_ROWS:
+        return None
+    return materialize(dealt.groupBy("facts").count().where(F.col("count") > PART_ROWS).select(
+        "facts", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")))
+
+
 def match_sets(sets: DataFrame, candidates: DataFrame, price_floor: int = PRICE_FLOOR,
                keep_places: bool = False) -> DataFrame:
     """All (set, candidate) pairs: ``set_key`` plus the candidate's columns.
 
     ``candidates`` must carry pid, address, price, sqft and the four equality keys. A NULL
     listing value never meets a set criterion; bounds are inclusive. With ``keep_places`` the
-    pairs also carry ``part`` and ``facts``, by which they are partitioned.
+    pairs also carry ``part`` and ``facts``, by which they are partitioned; the candidates are
+    counted first, so they should be a stored table.
     """
     masks = sorted(r[0] for r in sets.select("mask").distinct().collect())  # at most 16
     cand = candidates.where(F.col("price") >= F.lit(price_floor))
@@ -86,25 +100,32 @@ def match_sets(sets: DataFrame, candidates: DataFrame, price_floor: int = PRICE_
     # rewrites floating-point join keys, which would hide how the rows are partitioned: baths are
     # compared as text, in which adding 0.0 leaves no negative zero.
     values = {k: F.col(k) for k in EQUALITY_KEYS} | {"baths": (F.col("baths") + F.lit(0.0)).cast("string")}
-    facts = F.struct("mask", *[
-        F.when((F.col("mask").bitwiseAND(1 << i)) != 0, values[k]).alias(k) for i, k in enumerate(EQUALITY_KEYS)])
-    dealt = (
-        cand.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>")))
-        .withColumn("facts", facts)
-        .withColumn("part", F.pmod(F.xxhash64("pid", "address", "price"), F.lit(PARTS)).cast("int"))
-    )
-    if keep_places:
-        dealt = dealt.repartition("part", "facts")
-    asked = sets.select(
-        "set_key", facts.alias("_facts"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"),
-        F.col("sqft").alias("_sqft"),
-        (F.col("budget") if "budget" in sets.columns else F.lit(None).cast("bigint")).alias("_budget"),
-    )
+    keys = ["mask", *[F.when((F.col("mask").bitwiseAND(1 << i)) != 0, values[k]).alias(k) for i, k in enumerate(EQUALITY_KEYS)]]
     within = (F.col("_budget").isNull() | (F.col("price") <= F.col("_budget"))) & (
         F.col("_sqft").isNull() | (F.col("sqft") >= F.col("_sqft")))
-    places = ["part", "facts"] if keep_places else []
+    asked = sets
+    if "day" in sets.columns:
+        asked = sets.withColumn("_span", _span(F.col("day")))
+        cand = cand.withColumn("_span", F.explode(F.sequence(_span(F.col("valid_from")), _span(F.col("valid_to")))))
+        keys.append("_span")
+        within = within & F.col("_day").between(F.col("valid_from"), F.col("valid_to"))
+    facts = F.struct(*keys)
+    dealt = cand.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in masks]).cast("array<int>"))).withColumn("facts", facts)
+    asked = asked.select(
+        "set_key", facts.alias("facts"), F.col("sqft").alias("_sqft"),
+        (F.col("budget") if "budget" in sets.columns else F.lit(None).cast("bigint")).alias("_budget"),
+        *([F.col("day").alias("_day")] if "day" in sets.columns else []))
+    if not keep_places:
+        return dealt.join(asked, "facts").where(within).select("set_key", *candidates.columns)
+    large = _parts(dealt, candidates)
+    parts = F.lit(1)
+    if large is not None:
+        dealt, asked = dealt.join(large, "facts", "left"), asked.join(large, "facts", "left")
+        parts = F.coalesce("parts", F.lit(1))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("pid", "address", "price"), parts).cast("int")).repartition("part", "facts")
+    asked = asked.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumnRenamed("facts", "_facts").drop("parts")
     return dealt.join(asked, (F.col("part") == F.col("_part")) & (F.col("facts") == F.col("_facts")) & within).select(
-        "set_key", *places, *candidates.columns)
+        "set_key", "part", "facts", *candidates.columns)
 
 
 def match_pairs(requests: DataFrame, candidates: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
@@ -181,6 +202,18 @@ def curated_shortlists(requests: DataFrame, curated: DataFrame, ids: list[str] |
     )
 
 
+def shortlists_as_asked(requests: DataFrame, history: DataFrame, last_day: Column, ids: list[str] | tuple[str, ...] = ("request_id",),
+                        k: int = SHORTLIST_SIZE, price_floor: int = PRICE_FLOOR) -> DataFrame:
+    """Each request's shortlist among the listings known on its ``day``, ranked by price then pid.
+
+    ``history`` holds ``MATCH_COLUMNS`` of every version of the listings with ``valid_from`` and
+    ``valid_to``, which is NULL for those that still hold on ``last_day`` and ever after.
+    """
+    versions = materialize(history.where(F.col("price") >= F.lit(price_floor)).withColumn("valid_to", F.coalesce("valid_to", last_day)))
+    asked = requests.withColumn("day", F.least("day", last_day))
+    return ranked_shortlists(asked, versions, ["price", "pid"], MATCH_COLUMNS, ids=ids, k=k, price_floor=price_floor)
+
+
 def snapshot_candidates(snapshots: DataFrame) -> DataFrame:
     """Match columns of raw snapshots, one row per snapshot_id (copies are identical).
 
@@ -211,7 +244,7 @@ def snapshot_shortlists(requests: DataFrame, snapshots: DataFrame,
     snapshots kept."""
     order = ["price", "pid?", "-snapshot_id"]
     top = ranked_shortlists(
-        requests, best_snapshots(snapshots.where(F.col("price") >= F.lit(price_floor))),
+        requests, materialize(best_snapshots(snapshots.where(F.col("price") >= F.lit(price_floor)))),
         order, ["snapshot_id", "price"], ids=ids, k=k, price_floor=price_floor,
     )
     kept = top.select("snapshot_id").distinct()
@@ -254,6 +287,14 @@ def match_counts(requests: DataFrame, candidates: DataFrame, k: int = SHORTLIST_
     )
 
 
+def pair_counts(requests: DataFrame, candidates: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
+                price_floor: int = PRICE_FLOOR) -> DataFrame:
+    """(ids, pairs) of the requests that match something: how many candidates they match."""
+    req, sets = criteria_sets(requests, with_budget=True)
+    per_set = match_sets(sets, candidates, price_floor).groupBy("set_key").agg(F.count("*").alias("pairs"))
+    return req.select(*ids, "set_key").join(per_set, "set_key").select(*ids, "pairs")
+
+
 def approx_match_counts(requests: DataFrame, candidates: DataFrame, ids: list[str] | tuple[str, ...] = ("request_id",),
                         log_size: int = 14, price_floor: int = PRICE_FLOOR) -> DataFrame:
     """Estimated distinct matching addresses per request, from one pass over the listings.

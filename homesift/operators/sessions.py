@@ -49,12 +49,12 @@ def _route_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ):
             if sid != session:
                 session, state_lc, state_addr, state_turn = sid, [], [], None
-            if typed is None:  # the shortlist that the session begins with
+            if tno == BEFORE_ALL:  # the shortlist that the session begins with
                 state_lc, state_addr, state_turn = list(cand_lc), list(cand_addr), int(tno)
                 continue
             hit = -1
             for i, address in enumerate(state_lc):
-                if address is not None and address.startswith(typed):
+                if typed is not None and address is not None and address.startswith(typed):
                     hit = i
                     break
             before = state_turn
@@ -95,7 +95,8 @@ def candidate_arrays(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
 def route(turns: DataFrame, turn_lists: DataFrame) -> DataFrame:
     """Route every distinct turn (see module doc). ``turn_lists`` holds, per turn, the
     shortlist a search at that turn produces (session_id, turn_no, position, address, ...).
-    Lists of the turn ``BEFORE_ALL`` are those that their sessions begin with."""
+    Lists of the turn ``BEFORE_ALL`` are those that their sessions begin with. A turn without an
+    utterance names no address, so it is a search."""
     from homesift.sources.tables import ship_package
 
     ship_package(turns.sparkSession)

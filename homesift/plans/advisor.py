@@ -19,6 +19,7 @@ from homesift.functions.formatting import UNKNOWN_ADDRESS
 from homesift.operators import curation as C
 from homesift.operators import history as H
 from homesift.operators import matching as M
+from homesift.operators import relaxing as X
 from homesift.operators import replies as R
 from homesift.operators import responses as P
 from homesift.plans.curation import curated_rows, ingested_before, listings
@@ -87,6 +88,11 @@ def requests_without_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.requests_without_match(requests(spark, source_dir), cand)
 
 
+def relax_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every request without a match, the fewest criteria to give up."""
+    return X.relax_requests(requests(spark, source_dir), T.materialize(curated_rows(spark, source_dir, M.MATCH_COLUMNS)))
+
+
 def search_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.snapshot_shortlists(requests(spark, source_dir), listings(spark, source_dir))
 
@@ -260,9 +266,8 @@ def match_present_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.match_pairs(prefs, cand).select("request_id", "pid", "address", "price")
 
 
-def answers(prefs: DataFrame, curated: DataFrame, strict: bool) -> DataFrame:
-    """(request_id, parse_status, shortlist_size, response) for every row of ``prefs``."""
-    lists = message_shortlists_of(prefs, curated, strict=strict)
+def answers(prefs: DataFrame, lists: DataFrame, strict: bool) -> DataFrame:
+    """(request_id, parse_status, shortlist_size, response) for every row of ``prefs`` from their shortlists."""
     texts = P.shortlist_text_for_all(prefs, lists, keep=["parse_status"])
     return P.compose_responses(texts, invite=not strict, keep=["parse_status", "lines"]).select(
         "request_id", "parse_status", F.col("lines").alias("shortlist_size"), "response")
@@ -278,15 +283,32 @@ def answer_messages(spark: SparkSession, source_dir: str, curated: DataFrame | N
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
     _workspace_table(R.rejected_replies(read), "message_rejects")
-    return _workspace_table(answers(R.preferences(read, "lenient"), curated, strict=False),
+    prefs = R.preferences(read, "lenient")
+    return _workspace_table(answers(prefs, message_shortlists_of(prefs, curated), strict=False),
                             "message_responses")
 
 
 def answer_messages_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     read = T.materialize(read_replies(spark, source_dir).join(
         free_standing(spark, source_dir), "request_id", "left_semi"))
-    return answers(R.preferences(read, "strict"), T.materialize(curated_rows(spark, source_dir, M.SHOWN_COLUMNS)),
-                   strict=True)
+    prefs = R.preferences(read, "strict")
+    return answers(prefs, message_shortlists_of(prefs, shown_listings(spark, source_dir), strict=True), strict=True)
+
+
+def answer_messages_as_asked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each free-standing message should have been answered on the day it was sent.
+
+    Messages meet the versions of the listings, so no day is curated again. Replies count as they
+    are stored, whenever they came.
+    """
+    raw = listings(spark, source_dir)
+    sent = messages(spark, source_dir).where("session_id is null").select("request_id", utc_day(F.col("sent_at")).alias("day"))
+    read = read_replies(spark, source_dir).join(sent.select("request_id"), "request_id", "left_semi")
+    prefs = T.materialize(R.preferences(read, "lenient").join(sent, "request_id"))
+    last = raw.agg(F.max("ingested_at").alias("t")).select(utc_day(F.col("t"))).first()[0]
+    lists = M.shortlists_as_asked(R.criteria_for_matching(prefs), H.curated_history(raw, M.MATCH_COLUMNS), F.lit(last).cast("date"))
+    return answers(prefs, lists, strict=False).join(sent, "request_id").select(
+        "request_id", "day", "parse_status", "shortlist_size", "response")
 
 
 # ---- reading criteria without a model ------------------------------------------------------

@@ -325,3 +325,26 @@ WHERE NOT EXISTS (
   SELECT 1 FROM withdrawals w
   WHERE w.pid = c.pid AND (c.date IS NULL OR CAST(w.withdrawn_at AT TIME ZONE 'UTC' AS DATE) >= c.date))
 """
+
+# Every set of criteria to drop is a number from 0 to 63, a bit for each name in alphabetical order.
+RELAXED_REQUESTS = f"""WITH {_SNAPSHOTS},
+asked AS (SELECT * REPLACE (nullif(city, 'null') AS city) FROM buyer_requests),
+bits AS (SELECT *, (baths IS NULL)::INT + 2 * (beds IS NULL)::INT + 4 * (budget IS NULL)::INT + 8 * (city IS NULL)::INT
+                   + 16 * (sqft IS NULL)::INT + 32 * (state IS NULL)::INT AS unset FROM asked),
+options AS (SELECT *, bit_count(m::INT) AS size FROM bits, range(64) t(m) WHERE m & unset = 0),
+counts AS (
+  SELECT q.request_id, q.m, q.size, count(c.pid) AS pairs
+  FROM options q LEFT JOIN curated c ON c.price >= 30000
+    AND (q.baths IS NULL OR q.m & 1 > 0 OR c.baths = q.baths)
+    AND (q.beds IS NULL OR q.m & 2 > 0 OR c.beds = q.beds)
+    AND (q.budget IS NULL OR q.m & 4 > 0 OR c.price <= q.budget)
+    AND (q.city IS NULL OR q.m & 8 > 0 OR c.city = q.city)
+    AND (q.sqft IS NULL OR q.m & 16 > 0 OR c.sqft >= q.sqft)
+    AND (q.state IS NULL OR q.m & 32 > 0 OR c.state = q.state)
+  GROUP BY ALL
+),
+helping AS (SELECT *, min(size) OVER (PARTITION BY request_id) AS least FROM counts WHERE pairs > 0)
+SELECT request_id, concat_ws(',', CASE WHEN m & 1 > 0 THEN 'baths' END, CASE WHEN m & 2 > 0 THEN 'beds' END,
+         CASE WHEN m & 4 > 0 THEN 'budget' END, CASE WHEN m & 8 > 0 THEN 'city' END,
+         CASE WHEN m & 16 > 0 THEN 'sqft' END, CASE WHEN m & 32 > 0 THEN 'state' END) AS dropped, pairs
+FROM helping WHERE size = least AND least > 0"""

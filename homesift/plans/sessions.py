@@ -15,7 +15,9 @@ from homesift.operators import matching as M
 from homesift.operators import replies as R
 from homesift.operators import responses as P
 from homesift.operators import sessions as X
-from homesift.plans.advisor import answers, assembled, read_replies, shown_listings
+from homesift.operators import typed as W
+from homesift.plans.advisor import answers, assembled, message_shortlists_of, read_replies, shown_listings
+from homesift.plans.curation import curated_rows
 from homesift.sources import tables as T
 from homesift.sources.tables import materialize
 
@@ -101,8 +103,8 @@ def answer_sessions_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     prefs = R.preferences(read_replies(spark, source_dir), "strict")
     crit = materialize(turn_preferences(kept, prefs).withColumn(
         "request_id", F.concat_ws(":", "session_id", "turn_no")))
-    out = answers(crit.drop("session_id", "turn_no"), shown_listings(spark, source_dir),
-                  strict=True)
+    prefs = crit.drop("session_id", "turn_no")
+    out = answers(prefs, message_shortlists_of(prefs, shown_listings(spark, source_dir), strict=True), strict=True)
     return crit.select(*TURN_KEY, "request_id").join(out, "request_id").select(
         *TURN_KEY, "parse_status", "shortlist_size", "response")
 
@@ -113,22 +115,28 @@ def describe_typed_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.describe_typed(r.routed, X.detail_texts(r.routed, r.lists, r.descriptions))
 
 
+def correct_typed_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed addresses at most two edits away from what a buyer typed, whatever was on the shortlist."""
+    return W.correct_typed_addresses(turns(spark, source_dir), curated_rows(spark, source_dir, ["address"]), TURN_KEY)
+
+
 def resume_sessions(spark: SparkSession, source_dir: str, state_table: str, next_state_table: str,
                     curated: DataFrame | None = None) -> DataFrame:
     """Answer new turns of earlier sessions from their stored shortlists, without a replay.
 
-    ``state_table`` holds the rows of ``session_final_state``. The state after the new turns, with
+    ``state_table`` holds the rows of ``session_final_state``: what a buyer was shown is still found
+    by its address and at its price, even if the home has left the listings since. The state after the new turns, with
     that of the sessions that got none, is written to ``next_state_table`` of the advisor schema.
     """
     new = materialize(X.distinct_turns(T.read_table(spark, source_dir, "returning_turns")))
     state = spark.table(state_table)
     curated = shown_listings(spark, source_dir, curated)
-    facts = curated.drop("description")
+    facts = curated.drop("address", "price", "description")
     texts = new.select(F.struct(*TURN_KEY).alias("request_id"), F.col("reply").alias("reply_text"))
     prefs = R.preferences(R.read_replies(texts)).select("request_id.*", "*").drop("request_id")
     searched = M.curated_shortlists(materialize(R.criteria_for_matching(prefs)), curated, ids=TURN_KEY).drop("description")
     begun = state.join(new.select("session_id").distinct(), "session_id", "left_semi").select(
-        "session_id", F.lit(X.BEFORE_ALL).alias("turn_no"), "position", "pid").join(facts, "pid", "left")
+        "session_id", F.lit(X.BEFORE_ALL).alias("turn_no"), "position", "pid", "address", "price").join(facts, "pid", "left")
     lists = materialize(searched.unionByName(begun))
     routed = materialize(X.route(new, lists))
 

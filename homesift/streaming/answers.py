@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.operators import replies as R
-from homesift.plans.advisor import answers
-from homesift.plans.curation import curated_rows
+from homesift.plans.advisor import answers, message_shortlists_of, shown_listings
 from homesift.sources import tables as T
 from homesift.streaming.common import StreamPaths, batch_sink, read_batches, run_until_caught_up
 
@@ -27,7 +26,8 @@ def start_answer_stream(spark: SparkSession, source_dir: str, paths: StreamPaths
     def answer(batch: DataFrame, _batch_id: int) -> DataFrame:
         fresh = batch.where(F.col("session_id").isNull())
         read = R.read_replies(R.assemble_replies(fresh, chunks))
-        return answers(R.preferences(read, "lenient"), curated, strict=False)
+        prefs = R.preferences(read, "lenient")
+        return answers(prefs, message_shortlists_of(prefs, curated), strict=False)
 
     stream = T.read_stream(spark, source_dir, "chat_messages", max_files)
     return (
@@ -44,7 +44,5 @@ def answers_from_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def answer_messages_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "answer-stream")
-    T.workspace_dir(spark)
-    curated = curated_rows(spark, source_dir).checkpoint(eager=True)
-    run_until_caught_up(start_answer_stream(spark, source_dir, paths, curated))
+    run_until_caught_up(start_answer_stream(spark, source_dir, paths, shown_listings(spark, source_dir)))
     return answers_from_stream(spark, paths)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homesift.operators import history as H
+from homesift.operators import sessions as X
 from homesift.operators.curation import CURATED_COLUMNS
 from homesift.plans import advisor, curation, sessions
 from homesift.sources.tables import replace_table
@@ -118,3 +119,21 @@ def test_resumed_sessions_go_on_from_their_stored_shortlist(spark, folder):
     assert got == want and {w[0] for w in want.values()} == {"detail", "search"}
     after = Counter((r.session_id, r.position, r.pid) for r in spark.table("advisor.state_after").collect())
     assert after == Counter((sid, i + 1, r["pid"]) for sid, rows in states.items() for i, r in enumerate(rows))
+
+
+def test_a_home_that_left_the_listings_is_still_found_by_its_address(spark):
+    src = data_dir("sf0.01")
+    stored = replace_table(sessions.session_final_state(spark, src), "spark_catalog", "advisor", "state_of_old")
+    typed = {(r.session_id, r.turn_no): r for r in sessions.resume_sessions(spark, src, stored, "state_of_new").collect()}
+    begun = {k: r for k, r in typed.items() if r.action == "detail" and k[1] == min(n for s, n in typed if s == k[0])}
+    assert begun
+    gone = spark.table(stored).where(F.col("address").isin([r.address for r in begun.values()])).select("pid").distinct()
+    left = curation.curated_rows(spark, src).join(gone, "pid", "left_anti")
+    again = {(r.session_id, r.turn_no): r for r in sessions.resume_sessions(spark, src, stored, "state_of_new", left).collect()}
+    assert all(again[k].action == "detail" and again[k].address == r.address for k, r in begun.items())
+
+
+def test_a_turn_without_words_is_a_search(spark):
+    turns = spark.createDataFrame([(1, 1, "all"), (1, 2, None), (1, 3, "1 a")], "session_id long, turn_no int, utterance string")
+    lists = spark.createDataFrame([(1, 1, 1, "1 A St"), (1, 2, 1, "1 A St")], "session_id long, turn_no int, position int, address string")
+    assert [r.action for r in X.route(turns, lists).orderBy("turn_no").collect()] == ["search", "search", "detail"]

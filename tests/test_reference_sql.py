@@ -22,6 +22,7 @@ CASES = [
     ("top_k", advisor.top_k_per_request, Q.REQUEST_SHORTLISTS),
     ("counts", advisor.request_match_counts, Q.REQUEST_MATCH_COUNTS),
     ("no_match", advisor.requests_without_match, Q.REQUESTS_WITHOUT_MATCH),
+    ("relaxed", advisor.relax_requests, Q.RELAXED_REQUESTS),
     ("lines", advisor.format_listing_lines, Q.LISTING_LINES),
     ("texts", advisor.shortlist_text, Q.SHORTLIST_TEXTS),
     ("responses", advisor.compose_responses, Q.REQUEST_RESPONSES),
