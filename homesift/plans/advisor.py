@@ -13,15 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift import SHORTLIST_SIZE
+from homesift import PRICE_FLOOR, SHORTLIST_SIZE
 from homesift.functions.dates import utc_day
 from homesift.functions.formatting import UNKNOWN_ADDRESS
 from homesift.operators import curation as C
 from homesift.operators import history as H
 from homesift.operators import matching as M
+from homesift.operators import neighbours as N
 from homesift.operators import relaxing as X
 from homesift.operators import replies as R
 from homesift.operators import responses as P
+from homesift.operators import tradeoffs as S
+from homesift.operators import wording as D
 from homesift.plans.curation import curated_rows, ingested_before, listings
 from homesift.sources import tables as T
 
@@ -93,6 +96,17 @@ def relax_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.relax_requests(requests(spark, source_dir), T.materialize(curated_rows(spark, source_dir, M.MATCH_COLUMNS)))
 
 
+def request_tradeoffs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every request's matches that no other beats in price, size and school distance at once."""
+    return S.request_tradeoffs(requests(spark, source_dir), curated_rows(spark, source_dir, [*M.MATCH_COLUMNS, "min_distance_num"]))
+
+
+def similar_homes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most similar homes of the same town, for every home."""
+    homes = curated_rows(spark, source_dir, M.MATCH_COLUMNS)
+    return N.similar_homes(homes.where(F.col("price") >= PRICE_FLOOR))
+
+
 def search_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.snapshot_shortlists(requests(spark, source_dir), listings(spark, source_dir))
 
@@ -311,6 +325,17 @@ def answer_messages_as_asked(spark: SparkSession, source_dir: str) -> DataFrame:
         "request_id", "day", "parse_status", "shortlist_size", "response")
 
 
+def search_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Homes whose descriptions hold the words of each free-standing message, the best first."""
+    homes = T.materialize(curated_rows(spark, source_dir, ["pid", "address", "price", "description"]).where(F.col("price") >= PRICE_FLOOR))
+    said = F.array_sort(F.array_distinct(D.words_of(F.col("utterance"))))
+    # Messages with the same words are one search.
+    asked = T.materialize(messages(spark, source_dir).where("session_id is null").select(
+        "request_id", said.alias("words")).withColumn("search", F.md5(F.array_join("words", " "))))
+    found = D.search_words(asked.dropDuplicates(["search"]).select("search", "words"), D.build_index(homes), homes.select("pid", "address"))
+    return asked.select("request_id", "search").join(found, "search").drop("search")
+
+
 # ---- reading criteria without a model ------------------------------------------------------
 
 def detect_cities(spark: SparkSession, source_dir: str) -> DataFrame:

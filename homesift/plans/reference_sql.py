@@ -348,3 +348,55 @@ SELECT request_id, concat_ws(',', CASE WHEN m & 1 > 0 THEN 'baths' END, CASE WHE
          CASE WHEN m & 4 > 0 THEN 'budget' END, CASE WHEN m & 8 > 0 THEN 'city' END,
          CASE WHEN m & 16 > 0 THEN 'sqft' END, CASE WHEN m & 32 > 0 THEN 'state' END) AS dropped, pairs
 FROM helping WHERE size = least AND least > 0"""
+
+REQUEST_TRADEOFFS = f"""WITH {_SNAPSHOTS},
+pairs AS (
+  SELECT q.request_id, c.pid, c.address, c.price, c.sqft, c.min_distance_num
+  FROM buyer_requests q JOIN curated c ON c.price >= 30000 AND (q.budget IS NULL OR c.price <= q.budget)
+    AND (q.state IS NULL OR c.state = q.state) AND (nullif(q.city, 'null') IS NULL OR c.city = q.city)
+    AND (q.beds IS NULL OR c.beds = q.beds) AND (q.baths IS NULL OR c.baths = q.baths)
+    AND (q.sqft IS NULL OR c.sqft >= q.sqft)
+  WHERE c.sqft IS NOT NULL AND c.min_distance_num IS NOT NULL
+)
+SELECT * FROM pairs p WHERE NOT EXISTS (
+  SELECT 1 FROM pairs b WHERE b.request_id = p.request_id
+    AND b.price <= p.price AND b.sqft >= p.sqft AND b.min_distance_num <= p.min_distance_num
+    AND (b.price < p.price OR b.sqft > p.sqft OR b.min_distance_num < p.min_distance_num))"""
+
+SIMILAR_HOMES = f"""WITH {_SNAPSHOTS},
+homes AS (
+  SELECT * FROM curated WHERE price >= 30000 AND beds IS NOT NULL AND baths IS NOT NULL AND sqft IS NOT NULL
+    AND city IS NOT NULL AND state IS NOT NULL
+),
+pairs AS (
+  SELECT h.pid, o.pid AS similar_pid, o.address AS similar_address,
+         CAST(abs(h.price - o.price) + 100 * abs(h.sqft - o.sqft) + 20000 * abs(h.beds - o.beds)
+              + 20000 * abs(h.baths - o.baths) AS DOUBLE) AS difference
+  FROM homes h JOIN homes o ON o.city = h.city AND o.state = h.state AND o.pid <> h.pid
+)
+SELECT pid, CAST(row_number() OVER (PARTITION BY pid ORDER BY difference, similar_pid) AS INTEGER) AS position,
+       similar_pid, similar_address, difference
+FROM pairs QUALIFY position <= 10"""
+
+DESCRIPTION_SEARCH = f"""WITH {_SNAPSHOTS},
+homes AS (
+  SELECT pid, address, list_transform(regexp_extract_all(description, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)) AS words
+  FROM curated WHERE price >= 30000 AND description IS NOT NULL
+),
+totals AS (SELECT count(*) AS n_homes, avg(len(words)) AS mean FROM homes),
+found AS (SELECT pid, len(words) AS size, word, count(*) AS f FROM (SELECT pid, words, unnest(words) AS word FROM homes) GROUP BY ALL),
+rarity AS (SELECT word, count(*) AS n FROM found GROUP BY word),
+asked AS (
+  SELECT DISTINCT request_id, lower(unnest(regexp_extract_all(utterance, '[\\p{{L}}\\p{{Nd}}]+'))) AS word
+  FROM chat_messages WHERE session_id IS NULL
+),
+scores AS (
+  SELECT request_id, pid, round(sum(ln(1 + (n_homes - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean))), 6) AS score
+  FROM asked JOIN found USING (word) JOIN rarity USING (word), totals GROUP BY ALL
+),
+best AS (
+  SELECT s.*, address FROM scores s JOIN homes USING (pid)
+  QUALIFY row_number() OVER (PARTITION BY request_id, address ORDER BY score DESC, pid) = 1
+)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, pid) AS INTEGER) AS position, pid, address, score
+FROM best QUALIFY position <= 20"""

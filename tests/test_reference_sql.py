@@ -23,6 +23,9 @@ CASES = [
     ("counts", advisor.request_match_counts, Q.REQUEST_MATCH_COUNTS),
     ("no_match", advisor.requests_without_match, Q.REQUESTS_WITHOUT_MATCH),
     ("relaxed", advisor.relax_requests, Q.RELAXED_REQUESTS),
+    ("tradeoffs", advisor.request_tradeoffs, Q.REQUEST_TRADEOFFS),
+    ("similar", advisor.similar_homes, Q.SIMILAR_HOMES),
+    ("descriptions", advisor.search_descriptions, Q.DESCRIPTION_SEARCH),
     ("lines", advisor.format_listing_lines, Q.LISTING_LINES),
     ("texts", advisor.shortlist_text, Q.SHORTLIST_TEXTS),
     ("responses", advisor.compose_responses, Q.REQUEST_RESPONSES),
