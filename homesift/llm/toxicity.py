@@ -1,13 +1,14 @@
 """Toxicity of a text by its nearest labelled examples.
 
-A text is described by the toxic words and word beginnings that it holds, weighted by TF-IDF.
-Which ones count is learned from labelled texts: those found in toxic texts more often than
-chance allows, given how many were tried. The nearest examples by cosine vote with their
-likeness as weight, and the labels of texts without any such word give the score of the rest.
-
-The labelled examples are searched through an inverted index in blocks. Every term keeps its
-greatest weight in each block, which bounds the cosine of all examples there, so blocks that
-cannot hold a nearer example are passed over and the result stays exact.
+A text is described by all its words that some example holds, weighted by TF-IDF. Words and word
+beginnings found in toxic examples more often than chance allows, given how many were tried, count
+beside them with a weight of their own, so that one insult in a long text is not drowned. The
+nearest examples by cosine vote with their likeness as weight. What a vote is worth is learned by
+asking each example's own neighbours about it.
+
+The examples are searched through an inverted index in blocks. Every term keeps its greatest
+weight in each block, which bounds the cosine of all examples there, so blocks that cannot hold a
+nearer example are passed over and the result stays exact.
 """
 
 from __future__ import annotations
@@ -16,10 +17,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -27,176 +26,238 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.llm.columns import field, read_documents, with_results
+from homesift.llm.near_dup import bands, shingles
 from homesift.sources.tables import materialize, ship_package, table_path
 
-EXAMPLES = 10_000  # labelled texts to learn from, about; bounds the model that is broadcast
-TERMS = 4_000  # terms kept, the surest first
-BEGINNINGS = range(4, 8)  # lengths of word beginnings that may be terms
+EXAMPLES = 4_000  # labelled texts to learn from, about; bounds the model that is broadcast
+BEGINNINGS = range(4, 8)  # lengths of word beginnings that may be sure terms
+CHANCE = 0.05  # that any sure term is one by chance
+SURE = 0.2  # weight of sure terms beside all other words, which together have length 1
+CAUTION = 5.0  # a text is marked where more than so many of those like it are toxic for each clean one
 NEIGHBOURS = 25
 BLOCK = 64  # examples in a block of the index
-BACKGROUND = 3.0  # weight of all other words together, beside which one chance find counts little
+FIRST = 8  # blocks that set the bar for the others
 RESULTS = ["score", "predicted", "evidence"]
 _BETWEEN = re.compile(r"[\W_]+")
 
 
-def _spaced(text: str) -> str:
-    return f" {_BETWEEN.sub(' ', text.lower())} "
+def text_words(text: str) -> Counter[str]:
+    """Runs of letters and digits in lower case, and how often each occurs."""
+    return Counter(_BETWEEN.sub(" ", text.lower()).split())
 
 
-def text_terms(text: str) -> list[str]:
-    """Whole words (between spaces) and word beginnings (after a space), each once."""
-    words = set(_spaced(text).split())
-    return [f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n})
+def _beginnings(word: str) -> list[str]:
+    """What may be a sure term of a word: the whole word, marked by a space at its end, and its beginnings."""
+    return [f"{word} ", *[word[:n] for n in BEGINNINGS if len(word) >= n]]
 
 
-@lru_cache(maxsize=2)
-def _finder(terms: tuple[str, ...]) -> ahocorasick.Automaton:
-    finder = ahocorasick.Automaton()
-    for k, term in enumerate(terms):
-        finder.add_word(term, k)
-    finder.make_automaton()
-    return finder
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def find_terms(texts: pd.Series, terms: tuple[str, ...]) -> Iterator[dict[int, int]]:
-    """How often each term, by number, stands in each of the texts."""
-    finder = _finder(terms) if terms else None
-    for text in texts:
-        yield dict(Counter(k for _, k in finder.iter(_spaced(text)))) if finder else {}
+class BlockMaxIndex:
+    """Vectors of the examples by term, and each term's greatest weight by block."""
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
+        self.size, self.n_blocks = len(vectors), math.ceil(len(vectors) / BLOCK)
+        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int64)
+        owners = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        order = np.lexsort((owners, terms))
+        self.owners = owners[order].astype(np.int32)
+        self.weights = (np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0))[order]
+        # A run holds the examples of one term in one block.
+        blocks = self.owners // BLOCK
+        opens = np.flatnonzero(np.append(True, (np.diff(terms[order]) != 0) | (np.diff(blocks) != 0))) if len(order) else order
+        self.run_starts, self.run_sizes = opens, np.diff(np.append(opens, len(order)))
+        self.run_blocks = blocks[opens]
+        self.run_most = np.maximum.reduceat(self.weights, opens) if len(opens) else self.weights
+        self.term_runs = np.searchsorted(terms[order][opens], np.arange(n_terms + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of greatest cosine above 0 and their cosines, nearest first; equal ones by number."""
+        sizes = self.term_runs[terms + 1] - self.term_runs[terms]
+        runs, asked = _spans(self.term_runs[terms], sizes), np.repeat(weights, sizes)
+        blocks = self.run_blocks[runs]
+        bounds = np.bincount(blocks, asked * self.run_most[runs], self.n_blocks) * (1 + 1e-9)
+        cosines = np.zeros(self.size)
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds)[:FIRST]] = True
+        bar = 0.0
+        for chosen in (first, ~first):
+            chosen = chosen & (bounds > 0) & (bounds >= bar)
+            own = chosen[blocks]
+            many = self.run_sizes[runs[own]]
+            places = _spans(self.run_starts[runs[own]], many)
+            cosines += np.bincount(self.owners[places], np.repeat(asked[own], many) * self.weights[places], self.size)
+            if self.size > k:
+                bar = np.partition(cosines, self.size - k)[self.size - k]
+        cosines = np.round(cosines, 9)
+        found = np.flatnonzero((cosines > 0) & (cosines >= round(bar, 9)))
+        found = found[np.argsort(-cosines[found], kind="stable")][:k]
+        return found, cosines[found]
 
 
-class BlockMaxIndex:
-    """Unit vectors of the examples: postings by term, and each term's greatest weight by block."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.size, self.blocks = len(vectors), math.ceil(len(vectors) / BLOCK)
-        self.greatest = np.zeros((n_terms, self.blocks), np.float32)
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        found: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                found.setdefault((term, i // BLOCK), []).append((i % BLOCK, weight))
-        for (term, block), own in found.items():
-            places, weights = zip(*own)
-            self.postings[term, block] = np.array(places), np.array(weights)
-            # Rounded up, so that the bound holds in single precision.
-            self.greatest[term, block] = np.nextafter(np.float32(max(weights)), np.float32(2))
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """The k examples of greatest cosine above 0, nearest first; equal ones by number."""
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.greatest[terms] * (1 + 1e-6)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0]:
-                break
-            cosines = np.zeros(BLOCK)
-            for term in terms:
-                if (term, block) in self.postings:
-                    places, weights = self.postings[term, block]
-                    cosines[places] += query[term] * weights
-            best += [(round(float(cosines[i]), 9), int(block) * BLOCK + int(i)) for i in np.flatnonzero(cosines)]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-
-@dataclass
 class ToxicityModel:
-    terms: tuple[str, ...]
-    weights: np.ndarray  # inverse document frequency of each term
-    index: BlockMaxIndex
-    labels: np.ndarray  # of the examples in the index
-    ids: np.ndarray
-    rate: float  # of toxic texts among all examples
-    rate_without: float  # of toxic texts among those without a term
-
-    def vector(self, found: dict[int, int]) -> dict[int, float]:
-        own = {k: (1 + math.log(n)) * self.weights[k] for k, n in found.items()} | {len(self.terms): BACKGROUND}
-        length = math.sqrt(sum(w * w for w in own.values()))
-        return {k: w / length for k, w in own.items()}
-
-    def score(self, found: dict[int, int]) -> tuple[float, list[int]]:
-        """Share of toxic examples nearby, weighted by cosine and drawn to the overall rate; their ids."""
-        near = self.index.nearest(self.vector(found), NEIGHBOURS) if found else []
-        if not near:
-            return self.rate_without, []
-        votes = sum(cosine * self.labels[i] for cosine, i in near)
-        return (votes + self.rate) / (sum(cosine for cosine, _ in near) + 1), [int(self.ids[i]) for _, i in near]
-
-
-def _sure_terms(texts: DataFrame, rate: float) -> list[str]:
+    """Labelled examples as vectors over their own words and the sure terms."""
+
+    def __init__(self, numbers: dict[str, int], sure: dict[str, int], rarity: np.ndarray, rate: float, id_type: str):
+        self.numbers, self.sure, self.rarity, self.rate, self.id_type = numbers, sure, rarity, rate, id_type
+        self.index, self.labels, self.ids, self.curve = BlockMaxIndex([], len(rarity)), np.zeros(0), [], (0.0, 0.0)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "sure_terms"}
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Terms by number and their weights, in a vector of length 1."""
+        if "sure_terms" not in self.__dict__:
+            self.sure_terms = lru_cache(1 << 18)(lambda word: [self.sure[t] for t in _beginnings(word) if t in self.sure])
+        words = text_words(text)
+        own = [(self.numbers[w], n) for w, n in words.items() if w in self.numbers]
+        found: Counter[int] = Counter()
+        for word, n in words.items():
+            for term in self.sure_terms(word):
+                found[term] += n
+        terms, counts = np.array(own + list(found.items()), np.int64).reshape(-1, 2).T
+        weights = (1 + np.log(counts)) * self.rarity[terms]
+        weights[:len(own)] /= math.sqrt((weights[:len(own)] ** 2).sum()) or 1.0
+        weights[len(own):] *= SURE
+        return terms, weights / (math.sqrt((weights ** 2).sum()) or 1.0)
+
+    def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic ones among the examples nearby, weighted by cosine and drawn to the overall rate."""
+        return float(cosines @ self.labels[near] + self.rate) / (float(cosines.sum()) + 1)
+
+    def score(self, text: str) -> tuple[float, list]:
+        """How likely the text is toxic, and the ids of the examples that say so."""
+        near, cosines = self.index.nearest(*self.vector(text), NEIGHBOURS)
+        if not len(near) or self.curve[1] <= 0:
+            return self.rate, [self.ids[i] for i in near]
+        return 1 / (1 + math.exp(-self.curve[0] - self.curve[1] * self.vote(near, cosines))), [self.ids[i] for i in near]
+
+
+def _distinct_examples(sample: pd.DataFrame) -> pd.DataFrame:
+    """One example for each group of near copies, which would count as so many proofs of their words.
+
+    It is toxic if half of the group is or more.
+    """
+    group, first = list(range(len(sample))), {}
+
+    def head(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    for i, text in enumerate(sample["text"]):
+        own = shingles(text)
+        for band in bands(own).tolist() if len(own) else [text]:
+            one, other = sorted((head(i), head(first.setdefault(band, i))))
+            group[other] = one
+    heads = np.array([head(i) for i in range(len(sample))], np.int64)
+    toxic = (sample["toxic"].groupby(heads).mean() >= 0.5).astype(int)
+    return sample.loc[toxic.index].assign(toxic=toxic).reset_index(drop=True)
+
+
+def _sure_terms(texts: pd.DataFrame, rate: float) -> list[str]:
     """Terms whose share of toxic texts is higher than chance allows.
 
     The chance of so many toxic texts among a term's n is at most exp(-n * d), d being the
-    relative entropy of its share to the overall rate. It must stay below one in all terms.
+    relative entropy of its share to the overall rate. It must stay below ``CHANCE`` in all terms.
     """
-    terms = F.pandas_udf(lambda s: s.map(text_terms), "array<string>")
-    counts = texts.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("k"))
-    counts = materialize(counts.where("n > 1"))
-    share = F.col("k") / F.col("n")
-    less = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
-    sure = F.col("n") * (share * F.log(share / rate) + less)
-    tried = max(counts.count(), 2)
-    found = counts.where(share > rate).withColumn("sure", sure).where(F.col("sure") > math.log(tried))
-    texts_with = {r["term"]: r["n"] for r in found.orderBy(F.desc("sure"), "term").limit(TERMS).collect()}
-    # A beginning found in the same texts as a longer one says nothing more.
-    repeated = {t[:k] for t, n in texts_with.items() for k in range(2, len(t)) if texts_with.get(t[:k]) == n}
-    return [t for t in texts_with if t not in repeated]
+    n, k = Counter(), Counter()
+    for text, toxic in zip(texts["text"], texts["toxic"]):
+        terms = {t for word in text_words(text) for t in _beginnings(word)}
+        n.update(terms)
+        if toxic:
+            k.update(terms)
+    limit = math.log(max(sum(m > 1 for m in n.values()), 1) / CHANCE)
+
+    def sureness(term: str) -> float:
+        share = k[term] / n[term]
+        less = (1 - share) * math.log((1 - share) / (1 - rate)) if share < 1 else 0.0
+        return n[term] * (share * math.log(share / rate) + less)
+
+    sure = {t for t in k if n[t] > 1 and k[t] > rate * n[t] and sureness(t) > limit}
+    # A beginning found in as many texts as a longer term says nothing more.
+    return sorted(sure - {t[:m] for t in sure for m in range(1, len(t)) if n[t[:m]] == n[t]})
+
+
+def _how_common(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """In how many texts each term occurs; the last figure counts the texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[int] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(model.vector(text)[0].tolist())
+                found[len(model.rarity)] += 1
+        yield pd.DataFrame(found.items(), columns=["term", "n"])
+
+    counts = np.zeros(len(model.rarity) + 1)
+    for row in texts.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        counts[row["term"]] = row["n"]
+    return counts
+
+
+def _curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The logistic curve through the examples' votes, by Newton's method; clean ones count ``CAUTION`` times."""
+    rows, weights = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
+    counts = np.where(labels > 0, 1.0, CAUTION)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-rows @ weights))
+        slope = rows.T @ (counts * (labels - p)) - 0.01 * weights
+        weights += np.linalg.solve((rows * (counts * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(2), slope)
+    return float(weights[0]), float(weights[1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Broadcast:
     """Learn from the texts that ``labels`` (id, toxic 0 or 1) marks; null labels are left out.
 
     About ``EXAMPLES`` texts are read at most, picked by a hash of the id. How common a term is
-    gets counted over all of ``docs``.
+    gets counted over all of ``docs``. Near copies are one example, that of the least id.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    marked = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("id"), "toxic").dropDuplicates(["id"])
+    marked = labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     share = min(1.0, EXAMPLES / max(marked.count(), 1))
     texts = docs.select(field(id_col).alias("id"), F.coalesce(field(text_col), F.lit("")).alias("text"))
     picked = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = materialize(texts.join(picked, "id").dropDuplicates(["text"]))
-    seen = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).first()
-    n, k = seen["n"], seen["k"] or 0
+    sample = _distinct_examples(texts.join(picked, "id").orderBy("id", "text").toPandas())
+    n, k = len(sample), int(sample["toxic"].sum())
     rate = (k + 1) / (n + 2)
-    terms = tuple(_sure_terms(sample, rate)) if 0 < k < n else ()
-    counts = np.zeros(len(terms))
-    found = F.pandas_udf(lambda s: pd.Series(list(find_terms(s, terms))), "map<int, int>")
-    if terms:
-        # Every text counts for the terms that it holds, and once for term -1.
-        held = F.array_append(F.map_keys(found("text")), F.lit(-1))
-        totals = {r["term"]: r["count"] for r in texts.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
-        counts = totals[-1] / np.array([totals.get(k, 1) for k in range(len(terms))])
-    weights = np.log1p(counts)
-    rows = sample.select("id", "toxic", found("text").alias("found")).orderBy("id").toPandas() if n else pd.DataFrame(
-        {"id": [], "toxic": [], "found": []})
-    model = ToxicityModel(terms, weights, None, None, None, rate, rate)
-    held = np.array([bool(f) for f in rows["found"]], bool)
-    vectors = [model.vector(dict(f)) for f in rows["found"] if f]
-    # Examples with the same main term lie together, which makes the bounds of blocks tight.
-    order = sorted(range(len(vectors)), key=lambda i: (max(list(vectors[i])[:-1], key=vectors[i].get), i))
-    with_terms, rest = rows[held], rows[~held]
-    model.index = BlockMaxIndex([vectors[i] for i in order], len(terms) + 1)
-    model.labels = with_terms["toxic"].to_numpy(float)[order]
-    model.ids = with_terms["id"].to_numpy()[order]
-    model.rate_without = (float(rest["toxic"].sum()) + rate) / (len(rest) + 1)
+    words = sorted({w for text in sample["text"] for w in text_words(text)})
+    sure = _sure_terms(sample, rate) if 0 < k < n else []
+    model = ToxicityModel({w: i for i, w in enumerate(words)}, {t: len(words) + i for i, t in enumerate(sure)},
+                          np.ones(len(words) + len(sure)), rate, texts.schema["id"].dataType.simpleString())
+    common = _how_common(texts, model)
+    model.rarity = np.log1p(common[-1] / np.maximum(common[:-1], 1))
+    vectors = [model.vector(text) for text in sample["text"]]
+    # Examples with the same main sure term, or else the same most usual word, lie together, which makes bounds tight.
+    mains = [(int(t[np.argmax(np.where(t >= len(words), w, 0))]) if (t >= len(words)).any() else -1,
+              int(t[np.argmax(common[t])]) if len(t) else -1) for t, w in vectors]
+    order = sorted(range(n), key=lambda i: (mains[i], i))
+    model.index = BlockMaxIndex([vectors[i] for i in order], len(model.rarity))
+    model.labels, model.ids = sample["toxic"].to_numpy(float)[order], [sample["id"][i] for i in order]
+    if sure:
+        # Each example is judged by its neighbours without itself.
+        votes = np.zeros(n)
+        for i, at in enumerate(order):
+            near, cosines = model.index.nearest(*vectors[at], NEIGHBOURS + 1)
+            votes[i] = model.vote(near[near != i][:NEIGHBOURS], cosines[near != i][:NEIGHBOURS])
+        model.curve = _curve(votes, model.labels)
     return spark.sparkContext.broadcast(model)
 
 
 def score_toxicity(docs: DataFrame, model: Broadcast, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``evidence``, the ids of the examples nearby.
 
-    A null text counts as empty; texts without a known term get the rate of toxic texts among
-    examples without one. Columns named like a result are replaced.
+    A null text counts as empty. Texts without a word of any example get the rate of toxic
+    examples and no evidence. Columns named like a result are replaced.
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("score double, predicted int, evidence array<long>")
+    @F.pandas_udf(f"score double, predicted int, evidence array<{model.value.id_type}>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        known = model.value
-        rows = [known.score(found) for found in find_terms(texts, known.terms)]
+        rows = [model.value.score(text) for text in texts]
         return pd.DataFrame({"score": [s for s, _ in rows], "predicted": [int(s >= 0.5) for s, _ in rows],
                              "evidence": [e for _, e in rows]})
 

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from homesift.llm import language, personal_data, toxicity
 from tests.llm.rows import documents, odd_documents
@@ -41,10 +42,12 @@ def test_block_index_finds_the_nearest_of_all():
         v = {t: rng.random() for t in rng.sample(range(30), rng.randrange(1, 6))}
         length = sum(w * w for w in v.values()) ** 0.5
         vectors.append({t: w / length for t, w in v.items()})
-    index = toxicity.BlockMaxIndex(vectors, 30)
-    for query in vectors[:60]:
+    arrays = [(np.array(list(v)), np.array(list(v.values()))) for v in vectors]
+    index = toxicity.BlockMaxIndex(arrays, 30)
+    for query, (terms, weights) in zip(vectors[:60], arrays):
         every = sorted((-round(sum(w * v.get(t, 0) for t, w in query.items()), 9), i) for i, v in enumerate(vectors))
-        assert index.nearest(query, 10) == [(-s, i) for s, i in every[:10] if s < 0]
+        found, cosines = index.nearest(terms, weights, 10)
+        assert list(zip((-cosines).tolist(), found.tolist())) == [x for x in every[:10] if x[0] < 0]
 
 
 def test_toxic_words_are_learned(spark):
@@ -61,9 +64,16 @@ def test_toxic_words_are_learned(spark):
     learned = toxicity.fit_toxicity(docs, spark.createDataFrame(labels[:300], "doc_id long, toxic int"))
     got = toxicity.score_toxicity(docs, learned).where("doc_id >= 300").collect()
     assert all(r.predicted == (r.doc_id % 4 == 0) for r in got)
-    assert all(e % 4 == 0 and e < 300 for r in got if r.predicted for e in r.evidence)
+    assert all(r.evidence[0] % 4 == 0 for r in got if r.predicted) and all(e < 300 for r in got for e in r.evidence)
     odd = odd_documents(spark)
     assert {r.predicted for r in toxicity.score_toxicity(odd, learned).collect()} == {0}
+    # Whoever shares a word with an example has evidence, and no one else.
+    known = {w for _, text in rows[:300] for w in text.split()}
+    assert all(bool(r.evidence) == bool(known & set(r.text.split())) for r in got if not r.predicted)
+    named = docs.withColumn("doc_id", F.concat(F.lit("text "), "doc_id"))
+    by_name = spark.createDataFrame([(f"text {i}", toxic) for i, toxic in labels[:300]], "doc_id string, toxic int")
+    again = toxicity.score_toxicity(named, toxicity.fit_toxicity(named, by_name)).where("predicted = 1").collect()
+    assert again and all(r.evidence[0].startswith("text ") for r in again)
     none = toxicity.fit_toxicity(odd, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(odd, none).count() == odd.count()
 
