@@ -8,7 +8,8 @@ asking each example's own neighbours about it.
 
 The examples are searched through an inverted index in blocks. Every term keeps its greatest
 weight in each block, which bounds the cosine of all examples there, so blocks that cannot hold a
-nearer example are passed over and the result stays exact.
+nearer example are passed over and the result stays exact. Terms that many examples hold have no
+lists but full columns, which are multiplied for a batch of texts at once.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,23 +29,25 @@ from pyspark.sql import functions as F
 
 from homesift.llm.columns import field, read_documents, with_results
 from homesift.llm.near_dup import bands, shingles
-from homesift.sources.tables import materialize, ship_package, table_path
+from homesift.sources.tables import ship_package, table_path
 
 EXAMPLES = 4_000  # labelled texts to learn from, about; bounds the model that is broadcast
 BEGINNINGS = range(4, 8)  # lengths of word beginnings that may be sure terms
 CHANCE = 0.05  # that any sure term is one by chance
 SURE = 0.2  # weight of sure terms beside all other words, which together have length 1
-CAUTION = 5.0  # a text is marked where more than so many of those like it are toxic for each clean one
+CAUTION = 3.0  # a text is marked where more than so many of those like it are toxic for each clean one
 NEIGHBOURS = 25
 BLOCK = 64  # examples in a block of the index
 FIRST = 8  # blocks that set the bar for the others
 RESULTS = ["score", "predicted", "evidence"]
-_BETWEEN = re.compile(r"[\W_]+")
+USUAL = 1 / 16  # share of the examples from which on a term has a full column
+BATCH = 256  # texts multiplied at once
+_WORD = re.compile(r"[^\W_]+")
 
 
 def text_words(text: str) -> Counter[str]:
     """Runs of letters and digits in lower case, and how often each occurs."""
-    return Counter(_BETWEEN.sub(" ", text.lower()).split())
+    return Counter(_WORD.findall(text.lower()))
 
 
 def _beginnings(word: str) -> list[str]:
@@ -62,10 +66,17 @@ class BlockMaxIndex:
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         self.size, self.n_blocks = len(vectors), math.ceil(len(vectors) / BLOCK)
         terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int64)
+        weights = np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0)
         owners = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        usual = np.bincount(terms, minlength=n_terms) >= max(2, USUAL * len(vectors))
+        self.columns = np.where(usual, np.cumsum(usual) - 1, -1)
+        self.full = np.zeros((int(usual.sum()), len(vectors)))
+        full = usual[terms]
+        self.full[self.columns[terms[full]], owners[full]] = weights[full]
+        terms, weights, owners = terms[~full], weights[~full], owners[~full]
         order = np.lexsort((owners, terms))
         self.owners = owners[order].astype(np.int32)
-        self.weights = (np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0))[order]
+        self.weights = weights[order]
         # A run holds the examples of one term in one block.
         blocks = self.owners // BLOCK
         opens = np.flatnonzero(np.append(True, (np.diff(terms[order]) != 0) | (np.diff(blocks) != 0))) if len(order) else order
@@ -74,22 +85,35 @@ class BlockMaxIndex:
         self.run_most = np.maximum.reduceat(self.weights, opens) if len(opens) else self.weights
         self.term_runs = np.searchsorted(terms[order][opens], np.arange(n_terms + 1))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of greatest cosine above 0 and their cosines, nearest first; equal ones by number."""
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the k examples of greatest cosine above 0 and their cosines, nearest first; equal ones by number."""
+        for start in range(0, len(vectors), BATCH):
+            part = vectors[start:start + BATCH]
+            asked = np.zeros((len(part), len(self.full)))
+            for i, (terms, weights) in enumerate(part):
+                columns = self.columns[terms]
+                asked[i, columns[columns >= 0]] = weights[columns >= 0]
+            for (terms, weights), cosines in zip(part, asked @ self.full):
+                rare = self.columns[terms] < 0
+                yield self._nearest(terms[rare], weights[rare], cosines, k)
+
+    def _nearest(self, terms: np.ndarray, weights: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``cosines`` come with what usual terms give."""
+        if not self.size:
+            return np.zeros(0, np.int64), cosines
         sizes = self.term_runs[terms + 1] - self.term_runs[terms]
         runs, asked = _spans(self.term_runs[terms], sizes), np.repeat(weights, sizes)
         blocks = self.run_blocks[runs]
-        bounds = np.bincount(blocks, asked * self.run_most[runs], self.n_blocks) * (1 + 1e-9)
-        cosines = np.zeros(self.size)
+        so_far = np.maximum.reduceat(cosines, np.arange(0, self.size, BLOCK))
+        bounds = (so_far + np.bincount(blocks, asked * self.run_most[runs], self.n_blocks)) * (1 + 1e-9)
         first = np.zeros(self.n_blocks, bool)
         first[np.argsort(-bounds)[:FIRST]] = True
         bar = 0.0
-        for chosen in (first, ~first):
-            chosen = chosen & (bounds > 0) & (bounds >= bar)
-            own = chosen[blocks]
+        for chosen in (first, ~first & (bounds > 0)):
+            own = (chosen & (bounds >= bar))[blocks]
             many = self.run_sizes[runs[own]]
             places = _spans(self.run_starts[runs[own]], many)
-            cosines += np.bincount(self.owners[places], np.repeat(asked[own], many) * self.weights[places], self.size)
+            cosines = cosines + np.bincount(self.owners[places], np.repeat(asked[own], many) * self.weights[places], self.size)
             if self.size > k:
                 bar = np.partition(cosines, self.size - k)[self.size - k]
         cosines = np.round(cosines, 9)
@@ -106,19 +130,26 @@ class ToxicityModel:
         self.index, self.labels, self.ids, self.curve = BlockMaxIndex([], len(rarity)), np.zeros(0), [], (0.0, 0.0)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "sure_terms"}
+        return {k: v for k, v in self.__dict__.items() if k != "terms_of"}
 
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Terms by number and their weights, in a vector of length 1."""
-        if "sure_terms" not in self.__dict__:
-            self.sure_terms = lru_cache(1 << 18)(lambda word: [self.sure[t] for t in _beginnings(word) if t in self.sure])
+    def _terms_of(self, word: str) -> list[int]:
+        return [self.sure[t] for t in _beginnings(word) if t in self.sure]
+
+    def found(self, text: str) -> tuple[dict[int, int], dict[int, int]]:
+        """How often the known words and the sure terms occur, by number."""
+        if "terms_of" not in self.__dict__:
+            self.terms_of = lru_cache(1 << 18)(self._terms_of)
         words = text_words(text)
-        own = [(self.numbers[w], n) for w, n in words.items() if w in self.numbers]
-        found: Counter[int] = Counter()
+        sure: dict[int, int] = {}
         for word, n in words.items():
-            for term in self.sure_terms(word):
-                found[term] += n
-        terms, counts = np.array(own + list(found.items()), np.int64).reshape(-1, 2).T
+            for term in self.terms_of(word):
+                sure[term] = sure.get(term, 0) + n
+        return {self.numbers[w]: n for w, n in words.items() if w in self.numbers}, sure
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Terms by number and their weights, in a vector of length 1."""
+        own, sure = self.found(text)
+        terms, counts = (np.fromiter(chain(*x), np.int64, len(own) + len(sure)) for x in ((own, sure), (own.values(), sure.values())))
         weights = (1 + np.log(counts)) * self.rarity[terms]
         weights[:len(own)] /= math.sqrt((weights[:len(own)] ** 2).sum()) or 1.0
         weights[len(own):] *= SURE
@@ -128,12 +159,12 @@ class ToxicityModel:
         """Share of toxic ones among the examples nearby, weighted by cosine and drawn to the overall rate."""
         return float(cosines @ self.labels[near] + self.rate) / (float(cosines.sum()) + 1)
 
-    def score(self, text: str) -> tuple[float, list]:
-        """How likely the text is toxic, and the ids of the examples that say so."""
-        near, cosines = self.index.nearest(*self.vector(text), NEIGHBOURS)
-        if not len(near) or self.curve[1] <= 0:
-            return self.rate, [self.ids[i] for i in near]
-        return 1 / (1 + math.exp(-self.curve[0] - self.curve[1] * self.vote(near, cosines))), [self.ids[i] for i in near]
+    def scores(self, texts: Iterable[str]) -> Iterator[tuple[float, list]]:
+        """How likely each text is toxic, and the ids of the examples that say so."""
+        for near, cosines in self.index.nearest([self.vector(text) for text in texts], NEIGHBOURS):
+            known = len(near) and self.curve[1] > 0
+            score = 1 / (1 + math.exp(-self.curve[0] - self.curve[1] * self.vote(near, cosines))) if known else self.rate
+            yield score, [self.ids[i] for i in near]
 
 
 def _distinct_examples(sample: pd.DataFrame) -> pd.DataFrame:
@@ -188,7 +219,8 @@ def _how_common(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
         found: Counter[int] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update(model.vector(text)[0].tolist())
+                for terms in model.found(text):
+                    found.update(terms.keys())
                 found[len(model.rarity)] += 1
         yield pd.DataFrame(found.items(), columns=["term", "n"])
 
@@ -240,8 +272,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if sure:
         # Each example is judged by its neighbours without itself.
         votes = np.zeros(n)
-        for i, at in enumerate(order):
-            near, cosines = model.index.nearest(*vectors[at], NEIGHBOURS + 1)
+        for i, (near, cosines) in enumerate(model.index.nearest([vectors[at] for at in order], NEIGHBOURS + 1)):
             votes[i] = model.vote(near[near != i][:NEIGHBOURS], cosines[near != i][:NEIGHBOURS])
         model.curve = _curve(votes, model.labels)
     return spark.sparkContext.broadcast(model)
@@ -257,7 +288,7 @@ def score_toxicity(docs: DataFrame, model: Broadcast, text_col: str = "text") ->
 
     @F.pandas_udf(f"score double, predicted int, evidence array<{model.value.id_type}>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        rows = [model.value.score(text) for text in texts]
+        rows = list(model.value.scores(texts))
         return pd.DataFrame({"score": [s for s, _ in rows], "predicted": [int(s >= 0.5) for s, _ in rows],
                              "evidence": [e for _, e in rows]})
 

@@ -35,7 +35,9 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in unlearned.collect()} == {"und", None}
 
 
-def test_block_index_finds_the_nearest_of_all():
+@pytest.mark.parametrize("usual", [0.0, toxicity.USUAL, 2.0])
+def test_block_index_finds_the_nearest_of_all(monkeypatch, usual):
+    monkeypatch.setattr(toxicity, "USUAL", usual)
     rng = random.Random(1)
     vectors = []
     for _ in range(500):
@@ -46,7 +48,7 @@ def test_block_index_finds_the_nearest_of_all():
     index = toxicity.BlockMaxIndex(arrays, 30)
     for query, (terms, weights) in zip(vectors[:60], arrays):
         every = sorted((-round(sum(w * v.get(t, 0) for t, w in query.items()), 9), i) for i, v in enumerate(vectors))
-        found, cosines = index.nearest(terms, weights, 10)
+        (found, cosines), = index.nearest([(terms, weights)], 10)
         assert list(zip((-cosines).tolist(), found.tolist())) == [x for x in every[:10] if x[0] < 0]
 
 
