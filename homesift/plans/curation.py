@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from homesift.functions.dates import utc_day
 from homesift.operators import curation as C
 from homesift.operators import history as H
+from homesift.operators import prices as P
 from homesift.sources import tables as T
 
 
@@ -34,6 +35,8 @@ class CatalogNames:
 
 
 DEFAULT_NAMES = CatalogNames()
+# A whole year, a spring and a month.
+PRICE_RANGES = (("2025-01-01", "2025-12-31"), ("2025-03-15", "2025-06-14"), ("2026-06-01", "2026-06-30"))
 
 
 def listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,3 +201,23 @@ def active_listings(spark: SparkSession, source_dir: str, names: CatalogNames =
 def link_relisted_homes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The home behind each property id: ids that were listed at the same place are one home."""
     return H.link_homes(listings(spark, source_dir))
+
+
+def town_price_ranges(spark: SparkSession, source_dir: str, ranges: tuple[tuple[str, str], ...] = PRICE_RANGES,
+                      names: CatalogNames = DEFAULT_NAMES, table: str = "daily_price_summaries") -> DataFrame:
+    """Typical asking prices of each town in ranges of days, from daily summaries stored as a table."""
+    stored = T.replace_table(P.daily_price_summaries(listings(spark, source_dir)), names.target_catalog, names.target_schema, table)
+    return P.town_price_ranges(spark.table(stored), [(dt.date.fromisoformat(a), dt.date.fromisoformat(b)) for a, b in ranges])
+
+
+def price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """House price index per state and month from homes priced repeatedly."""
+    T.ship_package(spark)
+    return P.price_index(priced_snapshots(spark, source_dir))
+
+
+def quarantine_mistyped_prices(listings_daily: DataFrame, names: CatalogNames = DEFAULT_NAMES,
+                               table: str = "mistyped_prices") -> DataFrame:
+    """Snapshots whose price was typed with a digit too many or too few, written as a table."""
+    found = T.replace_table(P.mistyped_prices(listings_daily), names.target_catalog, names.target_schema, table)
+    return listings_daily.sparkSession.table(found)

@@ -400,3 +400,11 @@ best AS (
 )
 SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, pid) AS INTEGER) AS position, pid, address, score
 FROM best QUALIFY position <= 20"""
+
+# Over a table of snapshots named by the placeholder.
+MISTYPED_PRICES = """WITH {}
+SELECT snapshot_id, pid, day, price, usual_price FROM (
+  SELECT *, median(price) OVER w AS usual_price, count(*) OVER w AS n
+  FROM priced WHERE pid IS NOT NULL AND day IS NOT NULL AND price > 0
+  WINDOW w AS (PARTITION BY pid ORDER BY day, snapshot_id ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING))
+WHERE n >= 3 AND (price >= 8 * usual_price OR 8 * price <= usual_price)""".format(_SNAPSHOTS_FROM)
