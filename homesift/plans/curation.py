@@ -133,10 +133,18 @@ def town_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.town_vocabulary(curated_rows(spark, source_dir, ["state", "city"]))
 
 
+def _midnight(day: dt.date):
+    return F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
+
+
 def ingested_before(day: dt.date):
     """Rows ingested before ``day`` + 1 at 00:00 UTC, independent of the session time zone."""
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    return F.col("ingested_at") < F.lit(end)
+    return F.col("ingested_at") < _midnight(day + dt.timedelta(days=1))
+
+
+def ingested_between(first: dt.date, last: dt.date):
+    """Rows ingested on the days from ``first`` to ``last`` in UTC; the scan skips files and row groups of others."""
+    return (F.col("ingested_at") >= _midnight(first)) & ingested_before(last)
 
 
 def curate_listings_as_of(spark: SparkSession, source_dir: str, day: str | dt.date = "2026-03-31") -> DataFrame:
@@ -165,10 +173,13 @@ def curate_incrementally(spark: SparkSession, raw: DataFrame, root: str, buckets
     store = CuratedStore(spark, root, buckets)
     dated = raw.withColumn("_batch", F.concat(F.lit("day="), ingest_day().cast("string")))
     # A day is done with the rows it had; when more of it arrives, it is merged again.
-    counts = {r["_batch"]: f"{r['_batch']},rows={r['count']}" for r in dated.groupBy("_batch").count().orderBy("_batch").collect()}
-    days = list(counts)
+    found = raw.groupBy(ingest_day().alias("day")).count().orderBy("day").collect()
+    batches = {r["day"]: f"day={r['day']}" for r in found}
+    counts = {batches[r["day"]]: f"{batches[r['day']]},rows={r['count']}" for r in found}
+    days = list(batches)
     for start in range(0, len(days), days_per_merge):
-        store.merge_many(dated, "_batch", days[start:start + days_per_merge], counts)
+        part = days[start:start + days_per_merge]
+        store.merge_many(dated.where(ingested_between(part[0], part[-1])), "_batch", [batches[d] for d in part], counts)
     return store.curated()
 
 

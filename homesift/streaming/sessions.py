@@ -57,9 +57,12 @@ def search_outcomes(prefs: DataFrame, curated: DataFrame) -> DataFrame:
 
 
 def outcome_tables(spark: SparkSession, source_dir: str, curated: DataFrame) -> tuple[DataFrame, Row]:
-    """(outcomes by request_id, the single outcome of a turn without a readable message)."""
+    """(outcomes by request_id, the single outcome of a turn without a readable message).
+
+    The outcomes are written once, so that no micro-batch matches listings again.
+    """
     prefs = R.preferences(read_replies(spark, source_dir), "lenient")
-    by_request = search_outcomes(prefs, curated)
+    by_request = T.materialize(search_outcomes(T.materialize(prefs), curated))
     nothing = spark.createDataFrame(
         [(0, None, None, None, None, None, None, [], "no_reply")],
         "request_id bigint, budget bigint, state string, city string, beds int, baths double, "
@@ -72,7 +75,7 @@ def _answers(turns: dict[int, dict]) -> dict[int, tuple]:
     shown, out = {"lower": [], "addresses": [], "pids": []}, {}
     for number in sorted(turns):
         turn = turns[number]
-        hit = next((i for i, a in enumerate(shown["lower"]) if a is not None and a.startswith(turn["typed"])), None)
+        hit = next((i for i, a in enumerate(shown["lower"]) if None not in (a, turn["typed"]) and a.startswith(turn["typed"])), None)
         if hit is None:
             shown = turn
             out[number] = ("search", turn["request_id"], None, len(shown["pids"]), None)

@@ -1,11 +1,13 @@
 """Physical plan shapes the jobs rely on to scale."""
 
+import datetime as dt
 import re
 
 from homesift.operators import curation as C
 from homesift.operators import matching as M
 from homesift.operators import replies as R
 from homesift.plans import advisor, curation
+from homesift.streaming import sessions as session_stream
 from tests.support import data_dir
 
 
@@ -61,3 +63,20 @@ def test_python_runs_only_for_strict_json(spark):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
     assert "EvalPython" not in plan_of(advisor.assembled(spark, src))
     assert "EvalPython" not in plan_of(C.curate(curation.listings(spark, src)))
+
+
+def test_a_day_is_merged_from_the_files_of_that_day(spark):
+    day = dt.date(2025, 6, 1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        pushed = plan_of(curation.listings(spark, data_dir("sf0.001")).where(curation.ingested_between(day, day)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(ingested_at,2025-06-01" in pushed and "LessThan(ingested_at,2025-06-02" in pushed
+
+
+def test_no_micro_batch_of_sessions_matches_listings(spark):
+    src = data_dir("sf0.001")
+    outcomes, _ = session_stream.outcome_tables(spark, src, advisor.shown_listings(spark, src))
+    plan = plan_of(outcomes)
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
