@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from homesift.functions.dates import utc_day
 from homesift.operators import curation as C
 from homesift.operators import history as H
+from homesift.operators import periods as D
 from homesift.operators import prices as P
 from homesift.sources import tables as T
 
@@ -227,6 +228,11 @@ def price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.price_index(priced_snapshots(spark, source_dir))
 
 
+def days_on_market(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast homes leave the market in each state."""
+    return D.days_on_market(D.listing_periods(listings(spark, source_dir), T.read_table(spark, source_dir, "withdrawals")))
+
+
 def quarantine_mistyped_prices(listings_daily: DataFrame, names: CatalogNames = DEFAULT_NAMES,
                                table: str = "mistyped_prices") -> DataFrame:
     """Snapshots whose price was typed with a digit too many or too few, written as a table."""

@@ -408,3 +408,23 @@ SELECT snapshot_id, pid, day, price, usual_price FROM (
   FROM priced WHERE pid IS NOT NULL AND day IS NOT NULL AND price > 0
   WINDOW w AS (PARTITION BY pid ORDER BY day, snapshot_id ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING))
 WHERE n >= 3 AND (price >= 8 * usual_price OR 8 * price <= usual_price)""".format(_SNAPSHOTS_FROM)
+
+DAYS_ON_MARKET = f"""WITH {_SNAPSHOTS},
+gone AS (SELECT DISTINCT pid, CAST(withdrawn_at AT TIME ZONE 'UTC' AS DATE) AS w FROM withdrawals WHERE pid IS NOT NULL),
+seen AS (
+  SELECT *, (SELECT min(w) FROM gone g WHERE g.pid = s.pid AND g.w >= s.day) AS next
+  FROM snaps s WHERE pid IS NOT NULL AND day IS NOT NULL
+),
+periods AS (
+  SELECT pid, next, coalesce(next, max(day)) - min(day) AS days,
+         upper(trim(arg_min(struct_pack(s := state), struct_pack(d := day, i := -snapshot_id)).s)) AS state
+  FROM seen GROUP BY pid, next
+),
+rows AS (
+  SELECT state, days, count(next) AS withdrawn,
+         CAST(sum(count(*)) OVER (PARTITION BY state ORDER BY days DESC) AS BIGINT) AS listed
+  FROM periods GROUP BY state, days
+)
+SELECT state, CAST(days AS INTEGER) AS days, listed, withdrawn,
+       product(1 - withdrawn / listed) OVER (PARTITION BY state ORDER BY days) AS still_listed
+FROM rows WHERE withdrawn > 0"""

@@ -39,6 +39,7 @@ CASES = [
     ("lenient", advisor.extract_json_lenient, Q.LENIENT_JSON_TEXTS),
     ("chunks", advisor.chunk_integrity, Q.CHUNK_INTEGRITY),
     ("active", curation.active_listings, Q.ACTIVE_LISTINGS),
+    ("days_on_market", curation.days_on_market, Q.DAYS_ON_MARKET),
     ("quit", sessions.turns_until_quit, Q.TURNS_UNTIL_QUIT),
 ]
 
