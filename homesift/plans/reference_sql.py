@@ -428,3 +428,13 @@ rows AS (
 SELECT state, CAST(days AS INTEGER) AS days, listed, withdrawn,
        product(1 - withdrawn / listed) OVER (PARTITION BY state ORDER BY days) AS still_listed
 FROM rows WHERE withdrawn > 0"""
+
+OVERDUE_REPLIES = """WITH received AS (
+  SELECT m.request_id, m.sent_at + INTERVAL 5 MINUTE AS deadline, count(DISTINCT c.chunk_no) AS chunks,
+         min(c.chunk_no) AS least, max(c.chunk_no) AS greatest
+  FROM chat_messages m
+  LEFT JOIN reply_chunks c ON c.request_id = m.request_id AND c.received_at <= m.sent_at + INTERVAL 5 MINUTE
+  WHERE m.reply IS NULL
+  GROUP BY ALL)
+SELECT request_id, deadline, chunks::INT AS chunks, CASE WHEN chunks = 0 THEN 'missing' ELSE 'incomplete' END AS reason
+FROM received WHERE chunks = 0 OR least <> 0 OR greatest <> chunks - 1"""

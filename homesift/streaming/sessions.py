@@ -84,16 +84,20 @@ def _answers(turns: dict[int, dict]) -> dict[int, tuple]:
     return out
 
 
+def _held(row: dict) -> dict:
+    """What later routing needs of a turn."""
+    return {"typed": row["typed_lc"], "request_id": None if pd.isna(row["request_id"]) else int(row["request_id"]),
+            **{name: [] if row[cand] is None else list(row[cand])
+               for name, cand in (("lower", "cand_lc"), ("addresses", "cand_addr"), ("pids", "cand_pids"))}}
+
+
 def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     revision, held = state.get if state.exists else (0, "{}")
     turns = {int(number): turn for number, turn in json.loads(held).items()}
     before = _answers(turns)
     for pdf in frames:
         for row in pdf.to_dict("records"):
-            turns.setdefault(int(row["turn_no"]), {
-                "typed": row["typed_lc"], "request_id": None if pd.isna(row["request_id"]) else int(row["request_id"]),
-                **{name: [] if row[cand] is None else list(row[cand])
-                   for name, cand in (("lower", "cand_lc"), ("addresses", "cand_addr"), ("pids", "cand_pids"))}})
+            turns.setdefault(int(row["turn_no"]), _held(row))
     out = [(key[0], number, *answer, revision + 1) for number, answer in _answers(turns).items() if before.get(number) != answer]
     state.update((revision + 1, json.dumps(turns)))
     frame = pd.DataFrame(out, columns=["session_id", "turn_no", "action", "request_id", "address",
@@ -102,15 +106,14 @@ def _route_session(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     yield frame
 
 
-def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, curated: DataFrame,
-                      max_files: int | None = None):
-    T.ship_package(spark)
-    by_request, default = outcome_tables(spark, source_dir, curated)
+def arriving_turns(spark: SparkSession, source_dir: str, by_request: DataFrame, default: Row,
+                   max_files: int | None = None) -> DataFrame:
+    """The stream of turns, each with the shortlist that it gives if it is a search."""
     turns = T.read_stream(spark, source_dir, "session_turns", max_files)
     known = by_request.select(
         "request_id", F.lit(True).alias("_known"), F.col("cand_lc").alias("_lc"), F.col("cand_addr").alias("_a"),
         F.col("cand_pids").alias("_p"))
-    joined = turns.select("session_id", "turn_no", "utterance", "request_id").join(known, "request_id", "left")
+    joined = turns.select("session_id", "turn_no", "ts", "utterance", "request_id").join(known, "request_id", "left")
 
     def listed(name: str) -> Column:
         """The default's shortlist, a single one for all turns, as a constant."""
@@ -118,12 +121,19 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
         return values.cast("array<string>")
 
     pick = F.coalesce(F.col("_known"), F.lit(False))
-    routed_in = joined.select(
-        "session_id", "turn_no", F.lower("utterance").alias("typed_lc"), "request_id",
+    return joined.select(
+        "session_id", "turn_no", "ts", F.lower("utterance").alias("typed_lc"), "request_id",
         F.when(pick, F.col("_lc")).otherwise(listed("cand_lc")).alias("cand_lc"),
         F.when(pick, F.col("_a")).otherwise(listed("cand_addr")).alias("cand_addr"),
         F.when(pick, F.col("_p")).otherwise(listed("cand_pids")).alias("cand_pids"),
     )
+
+
+def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, curated: DataFrame,
+                      max_files: int | None = None):
+    T.ship_package(spark)
+    by_request, default = outcome_tables(spark, source_dir, curated)
+    routed_in = arriving_turns(spark, source_dir, by_request, default, max_files).drop("ts")
     routed = routed_in.groupBy("session_id").applyInPandasWithState(
         _route_session, ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     details = curated.select(F.col("pid").alias("detail_pid"), P.details_of(curated).alias("_details"))
