@@ -89,8 +89,14 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     ``formatted`` holds the turns one after the other with their markers; null roles and texts
     count as empty. ``loss_spans`` are the places (start, end exclusive, in characters) of the
     escaped texts of ``learned_role``, from which a model learns. A tree becomes one row, so it
-    must fit into a task's memory. An empty table gives no rows.
+    must fit into a task's memory. An empty table gives no rows. A message that was delivered more than once,
+    with the same tree and message id, counts once: the least by parent, score, role and text.
+    Messages without a tree id are one tree.
     """
+    # Inside a struct, a missing tree id equals another in joins.
+    once = messages.groupBy(F.struct("tree_id").alias("tree_id"), "message_id").agg(
+        F.min(F.struct("parent_id", "score", "role", "text")).alias("first"))
+    messages = materialize(once.select("tree_id", "message_id", "first.*"))
     text = F.concat(F.lit(START), escape(F.coalesce("role", F.lit(""))), F.lit(MIDDLE))
     turns = messages.select("tree_id", "message_id", text.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"),
                             F.coalesce(F.col("role") == learned_role, F.lit(False)).alias("learned"))
@@ -107,7 +113,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
 
     none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("found"))
     return talks.select(
-        "tree_id", "branch",
+        "tree_id.tree_id", "branch",
         F.concat_ws("", F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END)))).alias("formatted"),
         F.aggregate("turns", none, after)["found"].alias("loss_spans"))
 

@@ -68,6 +68,16 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert chat.format_conversations(messages.limit(0)).count() == 0
 
 
+def test_repeated_messages_and_missing_tree_ids(spark):
+    """Made-up replies, each delivered twice."""
+    rows = [(tree, i, i - 1 if i else None, "user", f"{tree} {i}", 0.0) for tree in ("t", None) for i in range(3)] * 2
+    messages = spark.createDataFrame(rows, "tree_id string, message_id int, parent_id int, role string, text string, score double")
+    out = chat.format_conversations(messages).select("tree_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert len(out) == 2
+    assert {r.tree_id: [t.text for t in r.turns] for r in out} == {
+        tree: [f"{tree} {i}" for i in range(3)] for tree in ("t", None)}
+
+
 def test_long_and_repeated_turns(spark):
     rows = [(1, i, "user" if i % 2 else "assistant", str(i)) for i in range(37)] + [(2, 0, None, None)] * 2
     out = chat.format_conversations(chat.reply_chains(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")))
