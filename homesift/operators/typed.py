@@ -5,6 +5,9 @@ index keeps every pair of pieces. A typed text looks up the pairs that it would
 addresses of similar length, each piece at most as far from its place as two edits can push it.
 Two pieces are half of an address, so a common street name or a town alone finds nothing. What is
 found is confirmed by the edit distance.
+
+The keys outnumber the texts that they come from many times. Spark judges them by the size of the
+texts' files, so the joins ask for a merge: no side is sent whole to every task.
 """
 
 from __future__ import annotations
@@ -52,7 +55,7 @@ def near_addresses(typed: DataFrame, addresses: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one character. Both tables have one column of their name.
     """
     index, asked = _keys(addresses, "address", [(0, 0, 0)]), _keys(typed, "typed", _pushes())
-    return asked.join(index, "key").select("typed", "address", F.levenshtein("typed", "address", EDITS).alias("edits")).where(
+    return asked.join(index.hint("merge"), "key").select("typed", "address", F.levenshtein("typed", "address", EDITS).alias("edits")).where(
         "edits >= 0").distinct()
 
 
@@ -64,5 +67,5 @@ def correct_typed_addresses(turns: DataFrame, addresses: DataFrame, ids: list[st
     listed = addresses.where("address is not null").select("address", plain_text(F.col("address")).alias("plain")).distinct()
     said = turns.where("utterance is not null").select(*ids, plain_text(F.col("utterance")).alias("typed"))
     near = near_addresses(said.select("typed").distinct(), listed.select(F.col("plain").alias("address")).distinct())
-    return said.join(near.withColumnRenamed("address", "plain"), "typed").join(listed, "plain").select(
+    return said.join(near.withColumnRenamed("address", "plain").hint("merge"), "typed").join(listed.hint("merge"), "plain").select(
         *ids, "address", F.col("edits").cast("int").alias("edits"))
