@@ -2,9 +2,9 @@
 
 For offline runs and cost control. Numbers and states are regular-expression extractions
 on the JVM. Towns come from a dictionary, the distinct towns of the curated listings: each
-utterance is cut into word n-grams, which meet the towns in a hash join (the dictionary is
-small, so adaptive execution broadcasts it after measuring it), and every candidate is then
-confirmed as a whole-word phrase on the case-folded text.
+utterance is cut into word n-grams, which meet the towns in a hash join, and every candidate is
+then confirmed as a whole-word phrase on the case-folded text. The dictionary is counted: up to
+``MOST_SENT`` towns are sent to every task. Whatever grows with the messages meets in merge joins.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from homesift.functions.states import STATE_CODES
-from homesift.sources.tables import ship_package
+from homesift.sources.tables import materialize, ship_package
 
+MOST_SENT = 100_000  # towns
 _WORD_CHAR = r"[\p{L}\p{N}]"
 _NON_WORD_RUN = r"[^\p{L}\p{N}]+"
 
@@ -46,13 +47,14 @@ def detect_cities(messages: DataFrame, town_table: DataFrame) -> DataFrame:
     stays out of the lookup and is joined to its few hits, to confirm their exact spelling.
     """
     ship_package(messages.sparkSession)
-    dictionary = (
+    dictionary = materialize(
         town_table.withColumn("folded", casefold(F.col("city")))
         .withColumn("gram", F.array_join(_words(F.col("folded")), " "))
         .withColumn("n", F.size(_words(F.col("folded"))))
         .where(F.col("n") > 0)
     )
-    lengths = sorted(r["n"] for r in dictionary.select("n").distinct().collect())  # a handful of small numbers
+    counts = dict(dictionary.groupBy("n").count().collect())  # a handful of small numbers
+    lengths = sorted(counts)
     words = messages.select("request_id", casefold(F.col("utterance")).alias("text")).withColumn(
         "w", _words(F.col("text")))
     def starts(n):
@@ -64,9 +66,10 @@ def detect_cities(messages: DataFrame, town_table: DataFrame) -> DataFrame:
     candidates = words.select("request_id", F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"))
     # Whole-word phrase: no letter or digit directly before or after the folded town.
     pattern = F.concat(F.lit(f"(?<!{_WORD_CHAR})\\Q"), F.col("folded"), F.lit(f"\\E(?!{_WORD_CHAR})"))
+    known = dictionary.select("gram", "city", "folded").hint("broadcast" if sum(counts.values()) <= MOST_SENT else "merge")
     return (
-        candidates.join(dictionary.select("gram", "city", "folded"), "gram").drop("gram")
-        .join(words.select("request_id", "text"), "request_id")
+        candidates.join(known, "gram").drop("gram")
+        .join(words.select("request_id", "text").hint("merge"), "request_id")
         .where(F.rlike(F.col("text"), pattern))
         .select("request_id", "city")
         .distinct()

@@ -1,6 +1,6 @@
 """Steps whose rows outgrow the files that they come from: what they may send to every task or shuffle."""
 
-from homesift.operators import typed
+from homesift.operators import offline, typed
 from homesift.sources.tables import materialize
 
 
@@ -18,3 +18,21 @@ def test_keys_of_typed_addresses_are_not_sent_to_every_task(spark, capsys):
     found = typed.correct_typed_addresses(said, listed, ["session_id", "turn_no"])
     assert joins(found, capsys) == ["SortMergeJoin"] * 3
     assert [tuple(r) for r in found.collect()] == [(1, 1, "12 Elm Street", 1)]
+
+
+def _messages_and_towns(spark):
+    messages = materialize(spark.createDataFrame(
+        [(1, "a home in New Tamsin or Fairhaven under 200k"), (2, "2 beds, Fairhavens")], "request_id long, utterance string"))
+    return messages, materialize(spark.createDataFrame([("Fairhaven",), ("New Tamsin",)], "city string"))
+
+
+def test_only_the_towns_are_sent_to_every_task(spark, capsys, monkeypatch):
+    messages, towns = _messages_and_towns(spark)
+    found = offline.detect_cities(messages, towns)
+    assert joins(found, capsys) == ["BroadcastHashJoin", "SortMergeJoin"]
+    expected = [(1, "Fairhaven"), (1, "New Tamsin")]
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    monkeypatch.setattr(offline, "MOST_SENT", 1)
+    found = offline.detect_cities(messages, towns)
+    assert joins(found, capsys) == ["SortMergeJoin"] * 2
+    assert sorted(tuple(r) for r in found.collect()) == expected
