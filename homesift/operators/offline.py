@@ -135,12 +135,12 @@ def extract_offline(messages: DataFrame, town_table: DataFrame) -> DataFrame:
         _number(utt, SQFT_PATTERN).try_cast("int").alias("sqft"),
     )
     named = detect_cities(messages, town_table).join(
-        messages.select("request_id", "utterance"), "request_id")
+        messages.select("request_id", "utterance").hint("merge"), "request_id")
     best_town = named.groupBy("request_id").agg(F.max_by(
         "city",
         F.struct((F.instr(F.col("utterance"), F.col("city")) > 0).alias("same_case"),
                  F.length("city").alias("length"),
                  (F.col("city") != F.lower("city")).alias("capitalised"), F.col("city")),
     ).alias("city"))
-    return numbers.join(best_town, "request_id", "left").select(
+    return numbers.join(best_town.hint("merge"), "request_id", "left").select(
         "request_id", "budget", "state", "city", "beds", "baths", "sqft")

@@ -36,3 +36,9 @@ def test_only_the_towns_are_sent_to_every_task(spark, capsys, monkeypatch):
     found = offline.detect_cities(messages, towns)
     assert joins(found, capsys) == ["SortMergeJoin"] * 2
     assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_offline_criteria_send_no_messages_to_every_task(spark, capsys):
+    read = offline.extract_offline(*_messages_and_towns(spark))
+    assert joins(read, capsys) == ["BroadcastHashJoin"] + ["SortMergeJoin"] * 3
+    assert {r.request_id: (r.budget, r.city, r.beds) for r in read.collect()} == {1: (200000, "New Tamsin", None), 2: (None, None, 2)}
