@@ -1,6 +1,6 @@
 """Steps whose rows outgrow the files that they come from: what they may send to every task or shuffle."""
 
-from homesift.operators import offline, typed
+from homesift.operators import neighbours, offline, typed
 from homesift.sources.tables import materialize
 
 
@@ -42,3 +42,11 @@ def test_offline_criteria_send_no_messages_to_every_task(spark, capsys):
     read = offline.extract_offline(*_messages_and_towns(spark))
     assert joins(read, capsys) == ["BroadcastHashJoin"] + ["SortMergeJoin"] * 3
     assert {r.request_id: (r.budget, r.city, r.beds) for r in read.collect()} == {1: (200000, "New Tamsin", None), 2: (None, None, 2)}
+
+
+def test_similar_homes_are_not_sent_to_every_task(spark, capsys):
+    rows = [(f"p{i}", f"{i} Elm Street", 100_000 + 1000 * i, 900, "KY", "Fairhaven", 2, 1.0) for i in range(4)]
+    homes = spark.createDataFrame(rows, "pid string, address string, price long, sqft int, state string, city string, beds int, baths double")
+    near = neighbours.similar_homes(homes, k=1)
+    assert joins(near, capsys) == ["SortMergeJoin"] * 2
+    assert sorted((r.pid, r.similar_pid) for r in near.collect()) == [("p0", "p1"), ("p1", "p0"), ("p2", "p1"), ("p3", "p2")]
