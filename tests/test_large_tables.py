@@ -1,6 +1,6 @@
 """Steps whose rows outgrow the files that they come from: what they may send to every task or shuffle."""
 
-from homesift.operators import neighbours, offline, typed
+from homesift.operators import matching, neighbours, offline, typed
 from homesift.sources.tables import materialize
 
 
@@ -50,3 +50,13 @@ def test_similar_homes_are_not_sent_to_every_task(spark, capsys):
     near = neighbours.similar_homes(homes, k=1)
     assert joins(near, capsys) == ["SortMergeJoin"] * 2
     assert sorted((r.pid, r.similar_pid) for r in near.collect()) == [("p0", "p1"), ("p1", "p0"), ("p2", "p1"), ("p3", "p2")]
+
+
+def test_pairs_stay_where_they_are_found(spark, capsys):
+    asked = spark.createDataFrame([(1, None, "KY", None, None, None, None), (2, 200_000, None, None, 2, None, 800)],
+                                  "request_id long, budget long, state string, city string, beds int, baths double, sqft int")
+    homes = spark.createDataFrame([("p1", "1 Elm Street", 150_000, 900, "KY", "Fairhaven", 2, 1.0)],
+                                  "pid string, address string, price long, sqft int, state string, city string, beds int, baths double")
+    pairs = matching.match_pairs(asked, homes)
+    assert len(joins(pairs, capsys)) == 1
+    assert sorted((r.request_id, r.pid) for r in pairs.collect()) == [(1, "p1"), (2, "p1")]
