@@ -1,5 +1,9 @@
 """Steps whose rows outgrow the files that they come from: what they may send to every task or shuffle."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from homesift.operators import matching, neighbours, offline, typed
 from homesift.sources.tables import materialize
 
@@ -60,3 +64,14 @@ def test_pairs_stay_where_they_are_found(spark, capsys):
     pairs = matching.match_pairs(asked, homes)
     assert len(joins(pairs, capsys)) == 1
     assert sorted((r.request_id, r.pid) for r in pairs.collect()) == [(1, "p1"), (2, "p1")]
+
+    day = dt.date
+    versions = homes.withColumn("valid_from", F.lit(day(2025, 1, 1))).withColumn("valid_to", F.lit(day(2025, 2, 9))).union(
+        homes.withColumn("price", F.lit(140_000)).withColumn("valid_from", F.lit(day(2025, 2, 10))).withColumn("valid_to", F.lit(None).cast("date")))
+    asked = asked.withColumn("budget", F.when(F.col("request_id") == 2, 145_000)).withColumn("asked_day", F.lit(day(2025, 1, 20)))
+    news = matching.first_matches_after(asked, versions)
+    # One shuffle gathers a home's versions, others may bring requests to homes; none comes after the join.
+    news.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert [tuple(r) for r in news.collect()] == [(2, "p1", day(2025, 2, 10), "1 Elm Street", 140_000)]
