@@ -75,3 +75,26 @@ def test_pairs_stay_where_they_are_found(spark, capsys):
     plan = capsys.readouterr().out
     assert "Exchange" not in plan[:plan.index("Join")]
     assert [tuple(r) for r in news.collect()] == [(2, "p1", day(2025, 2, 10), "1 Elm Street", 140_000)]
+
+
+def test_only_homes_that_can_be_shortlisted_meet_requests(spark):
+    # Invented homes: dearer ones are larger, some have no area, every third shares its address with another.
+    rows = [(f"p{i:03}", f"{i - i % 3 // 2} Elm Street", 100_000 + 500 * (i * 7 % 200), None if i % 11 == 0 else 600 + 5 * (i * 7 % 200), "KY", "Fairhaven", 2, 1.0)
+            for i in range(200)]
+    homes = matching.materialize(spark.createDataFrame(
+        rows, "pid string, address string, price long, sqft int, state string, city string, beds int, baths double"))
+    areas = [None, 700, 700, 1100, 5000]
+    asked = spark.createDataFrame([(i, None, "KY", None, None, None, a) for i, a in enumerate(areas)],
+                                  "request_id long, budget long, state string, city string, beds int, baths double, sqft int")
+    _, sets = matching.criteria_sets(asked, with_budget=False)
+    assert matching.match_sets(sets, homes, keep_places=True, best=([F.col("price"), F.col("pid")], 3)).count() <= 3 * (3 + 2 + 1)
+
+    expected = set()
+    for i, area in enumerate(areas):
+        seen = {}
+        for r in sorted(rows, key=lambda r: (r[2], r[0])):
+            if area is None or (r[3] is not None and r[3] >= area):
+                seen.setdefault(r[1], r[0])
+        expected |= {(i, place, pid) for place, pid in enumerate(list(seen.values())[:3], 1)}
+    got = matching.ranked_shortlists(asked, homes, ["price", "pid"], ["pid", "price"], k=3)
+    assert {(r.request_id, r.position, r.pid) for r in got.collect()} == expected
