@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from homesift.operators import matching, neighbours, offline, typed
 from homesift.sources.tables import materialize
 
+REQUESTS = "request_id long, budget long, state string, city string, beds int, baths double, sqft int"
+HOMES = "pid string, address string, price long, sqft int, state string, city string, beds int, baths double"
+
 
 def joins(df, capsys):
     """The kinds of joins in the plan of ``df``."""
@@ -98,3 +101,29 @@ def test_only_homes_that_can_be_shortlisted_meet_requests(spark):
         expected |= {(i, place, pid) for place, pid in enumerate(list(seen.values())[:3], 1)}
     got = matching.ranked_shortlists(asked, homes, ["price", "pid"], ["pid", "price"], k=3)
     assert {(r.request_id, r.position, r.pid) for r in got.collect()} == expected
+
+
+def test_only_versions_that_can_be_shortlisted_meet_requests_of_a_day(spark):
+    # Invented versions: every fourth home changes its price in the middle of the month, every third shares an address.
+    first, middle, last = dt.date(2025, 1, 1), dt.date(2025, 1, 15), dt.date(2025, 1, 31)
+    rows = []
+    for i in range(200):
+        home = (f"p{i:03}", f"{i - i % 3 // 2} Elm Street", 100_000 + 500 * (i * 7 % 200), None if i % 11 == 0 else 600 + 5 * (i * 7 % 200), "KY", "Fairhaven", 2, 1.0)
+        rows += [(*home, first, last)] if i % 4 else [(*home, first, middle), (*home[:2], home[2] - 20_000, *home[3:], middle + dt.timedelta(1), last)]
+    versions = matching.materialize(spark.createDataFrame(
+        rows, "pid string, address string, price long, sqft int, state string, city string, beds int, baths double, valid_from date, valid_to date"))
+    wishes = [(area, day) for area in (None, 700, 1100) for day in (dt.date(2025, 1, 3), middle, dt.date(2025, 1, 20))]
+    asked = spark.createDataFrame([(i, None, "KY", None, None, None, *wish) for i, wish in enumerate(wishes)],
+                                  "request_id long, budget long, state string, city string, beds int, baths double, sqft int, day date")
+    _, sets = matching.criteria_sets(asked, with_budget=False)
+    assert matching.match_sets(sets, versions, keep_places=True, best=([F.col("price"), F.col("pid")], 3)).count() < 400  # of 1,100
+
+    expected = set()
+    for i, (area, day) in enumerate(wishes):
+        seen = {}
+        for r in sorted(rows, key=lambda r: (r[2], r[0])):
+            if r[8] <= day <= r[9] and (area is None or (r[3] is not None and r[3] >= area)):
+                seen.setdefault(r[1], r[0])
+        expected |= {(i, place, pid) for place, pid in enumerate(list(seen.values())[:3], 1)}
+    got = matching.ranked_shortlists(asked, versions, ["price", "pid"], ["pid", "price"], k=3)
+    assert {(r.request_id, r.position, r.pid) for r in got.collect()} == expected
