@@ -127,3 +127,13 @@ def test_only_versions_that_can_be_shortlisted_meet_requests_of_a_day(spark):
         expected |= {(i, place, pid) for place, pid in enumerate(list(seen.values())[:3], 1)}
     got = matching.ranked_shortlists(asked, versions, ["price", "pid"], ["pid", "price"], k=3)
     assert {(r.request_id, r.position, r.pid) for r in got.collect()} == expected
+
+
+def test_snapshots_are_matched_once(spark, capsys):
+    asked = spark.createDataFrame([(1, None, "KY", None, None, None, None)], REQUESTS)
+    snapshots = materialize(spark.createDataFrame(
+        [(n, "p1", "1 Elm Street", 150_000 - n, 900, "KY", "Fairhaven", 2, 1.0, "A home") for n in (1, 2, 2)], f"snapshot_id long, {HOMES}, description string"))
+    found = matching.snapshot_shortlists(asked, snapshots)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert [(r.position, r.snapshot_id, r.description) for r in found.collect()] == [(1, 2, "A home")]
