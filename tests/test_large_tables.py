@@ -137,3 +137,15 @@ def test_snapshots_are_matched_once(spark, capsys):
     found.explain()
     assert "Window" not in capsys.readouterr().out
     assert [(r.position, r.snapshot_id, r.description) for r in found.collect()] == [(1, 2, "A home")]
+
+
+def test_addresses_are_gathered_before_they_meet_requests(spark, capsys):
+    asked = spark.createDataFrame([(1, None, "KY", None, None, None, None), (2, None, None, None, 2, None, 900), (3, 100_000, None, None, None, None, 900)], REQUESTS)
+    homes = materialize(spark.createDataFrame(
+        [("p1", "1 Elm Street", 90_000, None, "KY", "Fairhaven", 2, 1.0), ("p2", "1 Elm Street", 110_000, 950, "KY", "Fairhaven", 2, 1.0),
+         ("p3", "1 Elm Street", 120_000, 940, "KY", "Fairhaven", 2, 1.0), ("p4", None, 100_000, 900, "AL", "Fairhaven", 3, 1.0)], HOMES))
+    found = matching.distinct_address_matches(asked, homes)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert {tuple(r) for r in found.collect()} == {(1, "1 Elm Street", "p1", 90_000), (2, "1 Elm Street", "p2", 110_000), (3, None, "p4", 100_000)}
