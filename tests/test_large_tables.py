@@ -149,3 +149,18 @@ def test_addresses_are_gathered_before_they_meet_requests(spark, capsys):
     plan = capsys.readouterr().out
     assert "Exchange" not in plan[:plan.index("Join")]
     assert {tuple(r) for r in found.collect()} == {(1, "1 Elm Street", "p1", 90_000), (2, "1 Elm Street", "p2", 110_000), (3, None, "p4", 100_000)}
+
+
+def test_matches_are_counted_without_pairs(spark):
+    # Invented homes: two in five share an address, some have no area or no address.
+    rows = [(f"p{i:03}", None if i % 13 == 0 else f"{i - i % 5 // 4} Elm Street", 100_000 + 500 * (i * 7 % 200), None if i % 11 == 0 else 600 + 5 * (i * 3 % 200),
+             "KY", "Fairhaven", 2, 1.0) for i in range(200)]
+    homes = materialize(spark.createDataFrame(rows, HOMES))
+    wishes = [(budget, area) for budget in (None, 50_000, 120_000, 150_000) for area in (None, 700, 1100, 5000)]
+    asked = spark.createDataFrame([(i, budget, "KY", None, None, None, area) for i, (budget, area) in enumerate(wishes)], REQUESTS)
+    _, sets = matching.criteria_sets(asked, with_budget=True)
+    assert matching._counted_cells(sets, homes).count() <= len(wishes)
+
+    fits = [[r[1] for r in rows if (budget is None or r[2] <= budget) and (area is None or (r[3] is not None and r[3] >= area))] for budget, area in wishes]
+    assert {tuple(r) for r in matching.match_counts(asked, homes).collect()} == {
+        (i, len(found), len(set(found)), min(len(set(found)), 20)) for i, found in enumerate(fits)}
