@@ -164,3 +164,12 @@ def test_matches_are_counted_without_pairs(spark):
     fits = [[r[1] for r in rows if (budget is None or r[2] <= budget) and (area is None or (r[3] is not None and r[3] >= area))] for budget, area in wishes]
     assert {tuple(r) for r in matching.match_counts(asked, homes).collect()} == {
         (i, len(found), len(set(found)), min(len(set(found)), 20)) for i, found in enumerate(fits)}
+
+
+def test_sketches_are_made_where_listings_lie_by_their_facts(spark, capsys):
+    asked = spark.createDataFrame([(1, None, "KY", None, None, None, None), (2, 80_000, None, None, None, None, None)], REQUESTS)
+    homes = materialize(spark.createDataFrame([("p1", "1 Elm Street", 90_000, 900, "KY", "Fairhaven", 2, 1.0)], HOMES))
+    counts = matching.approx_match_counts(asked, homes)
+    counts.explain()
+    assert "Exchange hashpartitioning(part" in capsys.readouterr().out
+    assert {tuple(r) for r in counts.collect()} == {(1, 1), (2, 0)}
