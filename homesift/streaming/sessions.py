@@ -136,12 +136,14 @@ def start_turn_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     routed_in = arriving_turns(spark, source_dir, by_request, default, max_files).drop("ts")
     routed = routed_in.groupBy("session_id").applyInPandasWithState(
         _route_session, ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    # Spark cannot shuffle the rows of a state function as they are, only once a column has been computed from them.
+    routed = routed.withColumn("searched", F.col("action") == "search")
     details = curated.select(F.col("pid").alias("detail_pid"), P.details_of(curated).alias("_details"))
     texts = by_request.select("request_id", "response")
-    searched = F.coalesce("response", F.lit(default["response"]))
+    answer = F.coalesce("response", F.lit(default["response"]))
     answered = routed.join(details, "detail_pid", "left").join(texts, "request_id", "left").select(
         "session_id", "turn_no", "action", "request_id", "address", "shortlist_size",
-        F.when(F.col("action") == "search", searched).otherwise(F.col("_details")).alias("response"), "revision")
+        F.when(F.col("searched"), answer).otherwise(F.col("_details")).alias("response"), "revision")
     return (
         answered.writeStream.format("parquet").outputMode("append")
         .option("path", paths.output)

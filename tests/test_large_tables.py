@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from homesift.operators import matching, neighbours, offline, typed
-from homesift.sources.tables import materialize
+from homesift.sources.tables import SCHEMAS, materialize
+from homesift.streaming import sessions
+from homesift.streaming.common import StreamPaths, run_until_caught_up
 
 REQUESTS = "request_id long, budget long, state string, city string, beds int, baths double, sqft int"
 HOMES = "pid string, address string, price long, sqft int, state string, city string, beds int, baths double"
@@ -173,3 +175,22 @@ def test_sketches_are_made_where_listings_lie_by_their_facts(spark, capsys):
     counts.explain()
     assert "Exchange hashpartitioning(part" in capsys.readouterr().out
     assert {tuple(r) for r in counts.collect()} == {(1, 1), (2, 0)}
+
+
+def test_routed_turns_meet_large_tables(spark, tmp_path):
+    # Made-up session: a search, then a look at what it found. Nothing is small enough to be sent to every task.
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    tables = {"chat_messages": [(7, at, 1, "a home in KY", '{"state": "KY"}')], "reply_chunks": [],
+              "session_turns": [(1, 1, at, "a home in KY", "yes", 7), (1, 2, at, "1 elm", "yes", None)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    homes = materialize(spark.createDataFrame([("p1", "1 Elm Street", 90_000, 900, "KY", "Fairhaven", 2, 1.0, "A home")], f"{HOMES}, description string"))
+    paths = StreamPaths.fresh(spark, "test-large-turn-stream")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run_until_caught_up(sessions.start_turn_stream(spark, str(tmp_path), paths, homes))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    got = {(r.turn_no, r.action, r.address, "1 Elm Street" in r.response) for r in sessions.read_answers(spark, paths).collect()}
+    assert got == {(1, "search", None, True), (2, "detail", "1 Elm Street", True)}
