@@ -42,7 +42,7 @@ STATE_SCHEMA = "revision int, turns string"
 def search_outcomes(prefs: DataFrame, curated: DataFrame) -> DataFrame:
     """Per request: the addresses and pids its search lists, and its answer text."""
     crit = R.criteria_for_matching(prefs)
-    lists = curated_shortlists(crit, curated)
+    lists = T.materialize(curated_shortlists(crit, curated).drop("description"))
     texts = P.shortlist_text_for_all(crit, lists)
     answer = P.compose_responses(texts).select("request_id", "response")
     arrays = (
