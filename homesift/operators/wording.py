@@ -1,31 +1,34 @@
 """Homes found by words of their descriptions, ranked by BM25.
 
-An inverted index keeps for each word its listings and what the word adds to their scores. Common
-words have long lists but add little, so few lists are read in full:
+The index keeps for each listing its words and what each adds to the listing's score. Every search
+meets every listing, but never as a pair of rows: blocks of searches meet blocks of listings, and a task adds
+up the scores of one block of listings for each of its searches. Only the best addresses leave it.
+Searches that differ merely in words that no description has are one search.
 
-1. A search first scores the listings of its rarest words. The last of the ``k`` best addresses sets
-   a bar for all others.
-2. Words that cannot reach the bar even together make no listing a candidate.
-3. The candidates that can still reach the bar get what those words add.
-
-The result is the same as if every listing had been scored.
+The result is the same as if every listing had been scored by itself.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homesift import SHORTLIST_SIZE
-from homesift.sources.tables import materialize
+from homesift.sources.tables import materialize, ship_package
 
 SATURATION = 1.2  # how soon more finds of a word stop to count
 LENGTH_SHARE = 0.75  # how much long descriptions are held back
-FIRST_LOOK = 5  # times the places of a result: listings that set the bar, at least
 DECIMALS = 6
 SLACK = 10.0 ** -DECIMALS  # scores this close may come out equal
+LISTINGS_AT_ONCE = 16_384  # listings that a task scores, about
+SEARCHES_AT_ONCE = 16_384  # searches that it scores them for, about
+USUAL = 1 / 4  # share of a task's listings from which on a word has a full column
 
 
 def words_of(text: Column) -> Column:
@@ -35,33 +38,74 @@ def words_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class WordIndex:
-    postings: DataFrame  # word, pid, place (a hash of the address), adds
-    words: DataFrame  # word, n (its listings), most (that it adds to any)
+    listings: DataFrame  # pid, numbers (of its words), adds (what each of them adds)
+    words: DataFrame  # word, number
 
 
 def build_index(listings: DataFrame) -> WordIndex:
     """Index listings (pid, address, description); those without a description are left out."""
-    read = materialize(listings.where("description is not null").select(
-        "pid", F.xxhash64("address").alias("place"), words_of(F.col("description")).alias("words")))
+    read = materialize(listings.where("description is not null").select("pid", words_of(F.col("description")).alias("words")))
     size = read.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean")).first()
-    found = read.select("pid", "place", F.size("words").alias("size"), F.explode("words").alias("word")).groupBy(
-        "word", "pid", "place", "size").agg(F.count("*").alias("times"))
-    counts = found.groupBy("word").agg(F.count("*").alias("n"))
+    found = materialize(read.select("pid", F.size("words").alias("size"), F.explode("words").alias("word")).groupBy(
+        "pid", "size", "word").agg(F.count("*").alias("times")))
+    words = materialize(found.groupBy("word").agg(F.count("*").alias("n")).withColumn("number", F.monotonically_increasing_id()))
     rarity = F.log(1 + (size["n"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("size") / F.lit(size["mean"] or 1.0))
     adds = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + held_back)
-    postings = materialize(found.join(counts, "word").select("word", "pid", "place", adds.alias("adds")))
-    return WordIndex(postings, materialize(postings.groupBy("word").agg(F.count("*").alias("n"), F.max("adds").alias("most"))))
-
-
-def _bars(terms: DataFrame, index: WordIndex, k: int) -> DataFrame:
-    """(search, bar): what the rarest words alone give the last of the ``k`` best addresses, if there are so many."""
-    before = Window.partitionBy("search").orderBy("n", "word").rowsBetween(Window.unboundedPreceding, -1)
-    rarest = terms.withColumn("seen", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("seen") < FIRST_LOOK * k)
-    scores = rarest.select("search", "word").join(index.postings, "word").groupBy("search", "place", "pid").agg(F.sum("adds").alias("score"))
-    places = scores.groupBy("search", "place").agg(F.max("score").alias("score"))
-    ranked = places.withColumn("rank", F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score")))).where(F.col("rank") <= k)
-    return ranked.where(F.col("rank") == k).select("search", F.col("score").alias("bar"))
+    gathered = found.join(words, "word").groupBy("pid").agg(F.collect_list(F.struct("number", adds.alias("adds"))).alias("w"))
+    return WordIndex(materialize(gathered.select("pid", F.col("w.number").alias("numbers"), F.col("w.adds").alias("adds"))),
+                     words.select("word", "number"))
+
+
+class _Block:
+    """Some listings by word, to score all of them for one search after the other."""
+
+    def __init__(self, listings: pa.Table):
+        places = listings["address"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        rank = pc.rank(listings["pid"], tiebreaker="first").to_numpy()
+        order = np.argsort(places, kind="stable")  # the listings of an address lie together
+        self.listings, self.places, self.rank = listings.take(order), places[order], rank[order]
+        self.opens = np.flatnonzero(np.diff(self.places, prepend=-1))
+        numbers, adds = (self.listings[c].combine_chunks() for c in ("numbers", "adds"))
+        words = numbers.flatten().to_numpy()
+        by_word = np.argsort(words, kind="stable")
+        self.owners = np.repeat(np.arange(len(order)), pc.list_value_length(numbers).to_numpy())[by_word]
+        self.adds = adds.flatten().to_numpy()[by_word]
+        known, starts, sizes = np.unique(words[by_word], return_index=True, return_counts=True)
+        self.spans = {word: slice(start, start + n) for word, start, n in zip(known.tolist(), starts.tolist(), sizes.tolist())}
+        self.columns = {word: np.bincount(self.owners[self.spans[word]], self.adds[self.spans[word]], len(order))
+                        for word in known[sizes > USUAL * len(order)].tolist()}
+
+    def best(self, words: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best listing of each of the ``k`` best addresses, and their scores."""
+        scores = np.zeros(len(self.rank))
+        for word in words:
+            if word in self.columns:
+                scores += self.columns[word]
+            elif word in self.spans:
+                scores[self.owners[self.spans[word]]] += self.adds[self.spans[word]]
+        bar = 0.0
+        if len(self.opens) > k:
+            bar = np.partition(np.maximum.reduceat(scores, self.opens), -k)[-k]
+        found = np.flatnonzero((scores > 0) & (scores >= bar - SLACK))
+        rounded = np.round(scores[found], DECIMALS)
+        order = np.lexsort((self.rank[found], -rounded))
+        firsts = np.sort(np.unique(self.places[found[order]], return_index=True)[1])[:k]
+        return found[order[firsts]], rounded[order[firsts]]
+
+
+def _score_blocks(k: int):
+    def score(listings: pa.Table, searches: pa.Table) -> pa.Table:
+        results = []
+        if listings.num_rows:
+            block = _Block(listings)
+            listings = block.listings
+            results = [block.best(words, k) for words in searches["numbers"].to_pylist()]
+        rows = np.concatenate([np.zeros(0, np.int64), *[found for found, _ in results]])
+        wishes = np.repeat(np.arange(len(results)), [len(found) for found, _ in results])
+        return pa.table({"search": searches["search"].take(wishes), "pid": listings["pid"].take(rows), "address": listings["address"].take(rows),
+                         "score": np.concatenate([np.zeros(0), *[scores for _, scores in results]])})
+    return score
 
 
 def search_words(searches: DataFrame, index: WordIndex, addresses: DataFrame, k: int = SHORTLIST_SIZE) -> DataFrame:
@@ -70,18 +114,25 @@ def search_words(searches: DataFrame, index: WordIndex, addresses: DataFrame, k:
     Words repeated in a search count once. ``addresses`` has the listings' pid and address. A
     listing without any of the words is never found; listings without an address share one.
     """
-    terms = materialize(searches.select("search", F.explode(F.array_distinct("words")).alias("word")).join(index.words, "word"))
-    upward = Window.partitionBy("search").orderBy("most", "word")
-    reach = F.sum("most").over(upward.rowsBetween(Window.unboundedPreceding, 0))
-    judged = materialize(terms.join(_bars(terms, index, k), "search", "left").withColumn("bar", F.coalesce("bar", F.lit(0.0))).withColumn(
-        "leads", reach >= F.col("bar") - SLACK))
-    rest = judged.groupBy("search", "bar").agg(F.sum(F.when(~F.col("leads"), F.col("most")).otherwise(0.0)).alias("rest"))
-    led = judged.where("leads").select("search", "word").join(index.postings, "word").groupBy("search", "pid").agg(F.sum("adds").alias("score"))
-    candidates = materialize(led.join(rest, "search").where(F.col("score") + F.col("rest") >= F.col("bar") - SLACK).select("search", "pid", "score"))
-    more = candidates.select("search", "pid").join(judged.where("not leads").select("search", "word"), "search").join(
-        index.postings.select("word", "pid", F.col("adds").alias("score")), ["word", "pid"]).select("search", "pid", "score")
-    scores = candidates.union(more).groupBy("search", "pid").agg(F.round(F.sum("score"), DECIMALS).alias("score")).join(addresses, "pid")
-    best = scores.groupBy("search", "address").agg(F.min(F.struct((-F.col("score")).alias("rank"), "pid")).alias("best"))
+    spark = searches.sparkSession
+    ship_package(spark)
+    asked = materialize(searches.select("search", F.explode(F.array_distinct("words")).alias("word")).join(index.words, "word").groupBy(
+        "search").agg(F.array_sort(F.collect_list("number")).alias("numbers")))
+    wishes = materialize(asked.groupBy("numbers").agg(F.min("search").alias("wish")))
+    rows = math.ceil(index.listings.count() / LISTINGS_AT_ONCE) or 1
+    # Few listings are scored for fewer searches at once, so that all cores take part.
+    columns = max(math.ceil(wishes.count() / SEARCHES_AT_ONCE), math.ceil(2 * spark.sparkContext.defaultParallelism / rows))
+    block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    listings = index.listings.join(addresses, "pid").select(
+        "pid", "address", "numbers", "adds", block("pid", rows).alias("row"), every(columns).alias("column"))
+    wanted = wishes.select(F.col("wish").alias("search"), "numbers", every(rows).alias("row"), block("wish", columns).alias("column"))
+    cells = [side.repartition(rows * columns, "row", "column").groupBy("row", "column") for side in (listings, wanted)]
+    kinds = {f.name: f.dataType.simpleString() for f in [*addresses.schema, *searches.schema]}
+    found = cells[0].cogroup(cells[1]).applyInArrow(
+        _score_blocks(k), f"search {kinds['search']}, pid {kinds['pid']}, address {kinds['address']}, score double")
+    best = found.groupBy("search", "address").agg(F.min(F.struct((-F.col("score")).alias("rank"), "pid")).alias("best"))
     order = Window.partitionBy("search").orderBy("best")
-    return best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
-        "search", "position", F.col("best.pid").alias("pid"), "address", (-F.col("best.rank")).alias("score"))
+    ranked = best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+        F.col("search").alias("wish"), "position", F.col("best.pid").alias("pid"), "address", (-F.col("best.rank")).alias("score"))
+    return asked.join(wishes, "numbers").select("search", "wish").join(ranked, "wish").drop("wish")

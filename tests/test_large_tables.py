@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from homesift.operators import matching, neighbours, offline, typed
+from homesift.operators import matching, neighbours, offline, typed, wording
 from homesift.sources.tables import SCHEMAS, materialize
 from homesift.streaming import sessions
 from homesift.streaming.common import StreamPaths, run_until_caught_up
@@ -194,3 +194,22 @@ def test_routed_turns_meet_large_tables(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     got = {(r.turn_no, r.action, r.address, "1 Elm Street" in r.response) for r in sessions.read_answers(spark, paths).collect()}
     assert got == {(1, "search", None, True), (2, "detail", "1 Elm Street", True)}
+
+
+def test_blocks_of_searches_meet_blocks_of_descriptions(spark, capsys, monkeypatch):
+    # Invented homes: each has the word that all share, every second address has two homes.
+    homes = spark.createDataFrame([(f"p{i:02}", None if i % 9 == 0 else f"{i - i % 3 // 2} Elm Street", f"home {'porch ' * (i % 4)}w{i % 5}") for i in range(60)],
+                                  "pid string, address string, description string")
+    asked = spark.createDataFrame([("a", ["home", "porch"]), ("b", ["home", "porch", "unheard"]), ("c", ["w1"]), ("d", ["unheard"])], "search string, words array<string>")
+    index = wording.build_index(homes)
+    find = lambda: wording.search_words(asked, index, homes.select("pid", "address"), k=4)
+    whole = {tuple(r) for r in find().collect()}
+    monkeypatch.setattr(wording, "LISTINGS_AT_ONCE", 7)
+    monkeypatch.setattr(wording, "SEARCHES_AT_ONCE", 1)
+    split = find()
+    split.explain()
+    plan = capsys.readouterr().out
+    assert {tuple(r) for r in split.collect()} == whole and len(whole) == 12
+    assert {r[1:] for r in whole if r[0] == "a"} == {r[1:] for r in whole if r[0] == "b"}
+    # No search is joined with the listings of its words: only the best of each block leave it.
+    assert "FlatMapCoGroupsInArrow" in plan
