@@ -8,7 +8,8 @@ asking each example's own neighbours about it.
 
 The examples are searched through an inverted index in blocks. Every term keeps its greatest
 weight in each block, which bounds the cosine of all examples there, so blocks that cannot hold a
-nearer example are passed over and the result stays exact. Terms that many examples hold have no
+nearer example are passed over and the result stays exact. Short lists are read in full, as bounds
+would cost more than they save. Terms that many examples hold have no
 lists but full columns, which are multiplied for a batch of texts at once.
 """
 
@@ -18,7 +19,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -39,15 +39,17 @@ CAUTION = 3.0  # a text is marked where more than so many of those like it are t
 NEIGHBOURS = 25
 BLOCK = 64  # examples in a block of the index
 FIRST = 8  # blocks that set the bar for the others
+SHORT = 8  # entries for each example, up to which the lists of a text are read in full
 RESULTS = ["score", "predicted", "evidence"]
 USUAL = 1 / 16  # share of the examples from which on a term has a full column
 BATCH = 256  # texts multiplied at once
-_WORD = re.compile(r"[^\W_]+")
+STEM = BEGINNINGS[0]  # letters that tell whether a word can have a sure term
+_WORD = re.compile(r"\w+")
 
 
 def text_words(text: str) -> Counter[str]:
     """Runs of letters and digits in lower case, and how often each occurs."""
-    return Counter(_WORD.findall(text.lower()))
+    return Counter(_WORD.findall(text.lower().replace("_", " ")))
 
 
 def _beginnings(word: str) -> list[str]:
@@ -84,6 +86,7 @@ class BlockMaxIndex:
         self.run_blocks = blocks[opens]
         self.run_most = np.maximum.reduceat(self.weights, opens) if len(opens) else self.weights
         self.term_runs = np.searchsorted(terms[order][opens], np.arange(n_terms + 1))
+        self.term_starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
 
     def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each vector the k examples of greatest cosine above 0 and their cosines, nearest first; equal ones by number."""
@@ -101,6 +104,10 @@ class BlockMaxIndex:
         """``cosines`` come with what usual terms give."""
         if not self.size:
             return np.zeros(0, np.int64), cosines
+        many = self.term_starts[terms + 1] - self.term_starts[terms]
+        if many.sum() <= SHORT * self.size:
+            cosines = cosines + self._adds(self.term_starts[terms], many, weights)
+            return self._first(cosines, self._bar(cosines, k), k)
         sizes = self.term_runs[terms + 1] - self.term_runs[terms]
         runs, asked = _spans(self.term_runs[terms], sizes), np.repeat(weights, sizes)
         blocks = self.run_blocks[runs]
@@ -111,11 +118,19 @@ class BlockMaxIndex:
         bar = 0.0
         for chosen in (first, ~first & (bounds > 0)):
             own = (chosen & (bounds >= bar))[blocks]
-            many = self.run_sizes[runs[own]]
-            places = _spans(self.run_starts[runs[own]], many)
-            cosines = cosines + np.bincount(self.owners[places], np.repeat(asked[own], many) * self.weights[places], self.size)
-            if self.size > k:
-                bar = np.partition(cosines, self.size - k)[self.size - k]
+            cosines = cosines + self._adds(self.run_starts[runs[own]], self.run_sizes[runs[own]], asked[own])
+            bar = self._bar(cosines, k)
+        return self._first(cosines, bar, k)
+
+    def _adds(self, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these parts of the lists, each with its weight in the text, add to the cosine of every example."""
+        places = _spans(starts, sizes)
+        return np.bincount(self.owners[places], np.repeat(weights, sizes) * self.weights[places], self.size)
+
+    def _bar(self, cosines: np.ndarray, k: int) -> float:
+        return np.partition(cosines, self.size - k)[self.size - k] if self.size > k else 0.0
+
+    def _first(self, cosines: np.ndarray, bar: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         cosines = np.round(cosines, 9)
         found = np.flatnonzero((cosines > 0) & (cosines >= round(bar, 9)))
         found = found[np.argsort(-cosines[found], kind="stable")][:k]
@@ -127,24 +142,19 @@ class ToxicityModel:
 
     def __init__(self, numbers: dict[str, int], sure: dict[str, int], rarity: np.ndarray, rate: float, id_type: str):
         self.numbers, self.sure, self.rarity, self.rate, self.id_type = numbers, sure, rarity, rate, id_type
+        self.stems = {term.rstrip(" ")[:STEM] for term in sure}
         self.index, self.labels, self.ids, self.curve = BlockMaxIndex([], len(rarity)), np.zeros(0), [], (0.0, 0.0)
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "terms_of"}
-
-    def _terms_of(self, word: str) -> list[int]:
-        return [self.sure[t] for t in _beginnings(word) if t in self.sure]
-
     def found(self, text: str) -> tuple[dict[int, int], dict[int, int]]:
         """How often the known words and the sure terms occur, by number."""
-        if "terms_of" not in self.__dict__:
-            self.terms_of = lru_cache(1 << 18)(self._terms_of)
-        words = text_words(text)
+        words, numbers, stems = text_words(text), self.numbers, self.stems
         sure: dict[int, int] = {}
-        for word, n in words.items():
-            for term in self.terms_of(word):
-                sure[term] = sure.get(term, 0) + n
-        return {self.numbers[w]: n for w, n in words.items() if w in self.numbers}, sure
+        # Texts have ever new words, but few of them begin like a sure term.
+        for word in [w for w in words if w[:STEM] in stems]:
+            for term in _beginnings(word):
+                if term in self.sure:
+                    sure[self.sure[term]] = sure.get(self.sure[term], 0) + words[word]
+        return {number: n for w, n in words.items() if (number := numbers.get(w)) is not None}, sure
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Terms by number and their weights, in a vector of length 1."""

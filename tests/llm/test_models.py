@@ -52,6 +52,24 @@ def test_block_index_finds_the_nearest_of_all(monkeypatch, usual):
         assert list(zip((-cosines).tolist(), found.tolist())) == [x for x in every[:10] if x[0] < 0]
 
 
+def test_short_lists_and_blocks_find_the_same(monkeypatch):
+    rng = np.random.default_rng(5)
+    arrays = [(np.sort(rng.choice(400, 9, replace=False)), rng.random(9)) for _ in range(700)]
+    index = toxicity.BlockMaxIndex(arrays, 400)
+    in_full = [(found.tolist(), cosines.tolist()) for found, cosines in index.nearest(arrays[:80], 10)]
+    monkeypatch.setattr(toxicity, "SHORT", -1)
+    assert [(found.tolist(), cosines.tolist()) for found, cosines in index.nearest(arrays[:80], 10)] == in_full
+
+
+def test_only_words_that_begin_like_a_sure_term_are_cut(monkeypatch):
+    """Made-up insults: one term is a beginning, the other a whole short word."""
+    model = toxicity.ToxicityModel({"you": 0, "zorgly": 1}, {"zorgl": 2, "ug ": 3}, np.ones(4), 0.1, "bigint")
+    cut, beginnings = [], toxicity._beginnings
+    monkeypatch.setattr(toxicity, "_beginnings", lambda word: cut.append(word) or beginnings(word))
+    assert model.found("You_ZORGLY zorgling, ug! ugly new words, you") == ({0: 2, 1: 1}, {2: 2, 3: 1})
+    assert sorted(cut) == ["ug", "zorgling", "zorgly"]
+
+
 def test_toxic_words_are_learned(spark):
     """Made-up texts: those labelled toxic hold one of two invented insults, with varied endings."""
     rng = random.Random(2)
