@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from homesift.operators import matching, neighbours, offline, typed, wording
 from homesift.sources.tables import SCHEMAS, materialize
-from homesift.streaming import sessions
+from homesift.streaming import alerts, sessions
 from homesift.streaming.common import StreamPaths, run_until_caught_up
 
 REQUESTS = "request_id long, budget long, state string, city string, beds int, baths double, sqft int"
@@ -82,6 +82,24 @@ def test_pairs_stay_where_they_are_found(spark, capsys):
     assert [tuple(r) for r in news.collect()] == [(2, "p1", day(2025, 2, 10), "1 Elm Street", 140_000)]
 
 
+def test_watched_homes_share_states(spark, tmp_path):
+    """Invented homes: all get cheaper on the third of May, but half of them were within the budget before."""
+    def at(day):
+        return dt.datetime(2025, 5, day, 12, tzinfo=dt.timezone.utc)
+
+    homes, school = alerts.HOME_GROUPS + 500, '[{"rating": 5, "distance": "1 mi"}]'
+    rows = [(i * 10 + day, f"p{i}", f"{i} Elm Street", 1.0, 2, "HOUSE", 900, price, None, "Fairhaven", "KY", "1", False, "", school, f"2025-05-0{day}", at(day))
+            for i in range(homes) for day, price in ((1, 300_000 if i % 2 else 190_000), (3, 180_000), (4, 170_000))]
+    spark.createDataFrame(rows, SCHEMAS["listings_daily"]).coalesce(1).write.parquet(f"{tmp_path}/listings_daily.parquet")
+    spark.createDataFrame([(1, at(2), 200_000, "KY", None, None, None, None)], SCHEMAS["buyer_requests"]).write.parquet(f"{tmp_path}/buyer_requests.parquet")
+    paths = StreamPaths.fresh(spark, "test-shared-states")
+    query = alerts.start_alert_stream(spark, str(tmp_path), paths)
+    run_until_caught_up(query)
+    assert 0 < max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= alerts.HOME_GROUPS
+    got = [tuple(r) for r in alerts.read_alerts(spark, paths).collect()]
+    assert sorted(got) == sorted((1, f"p{i}", dt.date(2025, 5, 3), f"{i} Elm Street", 180_000) for i in range(1, homes, 2))
+
+
 def test_only_homes_that_can_be_shortlisted_meet_requests(spark):
     # Invented homes: dearer ones are larger, some have no area, every third shares its address with another.
     rows = [(f"p{i:03}", f"{i - i % 3 // 2} Elm Street", 100_000 + 500 * (i * 7 % 200), None if i % 11 == 0 else 600 + 5 * (i * 7 % 200), "KY", "Fairhaven", 2, 1.0)
